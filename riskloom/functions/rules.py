@@ -2,8 +2,8 @@
 
 A rule reads one input column and has ordered tiers; the first tier whose
 strict comparison holds adds its points and its driver label.  A NULL input adds
-nothing.  Compiling every rule to a ``struct(points, label)`` keeps the whole
-score inside one projection.
+nothing.  Every rule compiles to a SQL ``CASE`` giving ``struct(points, label)``,
+so the whole score is one projection.
 """
 
 from __future__ import annotations
@@ -11,8 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from .sqltext import dbl, lit
 
 
 @dataclass(frozen=True)
@@ -29,13 +28,6 @@ class Rule:
     tiers: tuple[Tier, ...]
     column: str | None = None          # input column, compared with the tier bound
 
-    def condition(self, tier: Tier, cols: dict[str, Column]) -> Column:
-        if self.name == "solvency":
-            return cols["liabilities"] > cols["assets"]
-        if self.name == "anomaly":
-            return cols["anomaly_flag"] == F.lit(-1)
-        x = cols[self.column]
-        return x < F.lit(tier.bound) if tier.op == "<" else x > F.lit(tier.bound)
 
 
 # The scoring rules, in driver-label order, with their points and exact labels.
@@ -81,54 +73,48 @@ RULE_INPUTS = ("profit_margin", "revenue_growth", "debt_to_equity", "cash_flow",
                "assets", "revenue_volatility", "m_score")
 
 
-def rule_hit(rule: Rule, cols: dict[str, Column]) -> Column:
-    """struct(points int, label string) of the first matching tier, else NULL."""
-    expr = None
-    for tier in rule.tiers:
-        hit = F.struct(F.lit(tier.points).alias("points"), F.lit(tier.label).alias("label"))
-        cond = rule.condition(tier, cols)
-        expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    return expr
+def _condition_sql(rule: Rule, tier: Tier) -> str:
+    if rule.name == "solvency":
+        return "liabilities > assets"
+    if rule.name == "anomaly":
+        return "anomaly_flag = -1"
+    return f"{rule.column} {tier.op} {dbl(tier.bound)}"
 
 
-def rule_hits(rules: Sequence[Rule], cols: dict[str, Column] | None = None) -> Column:
-    """Array of the fired rules' struct(points, label), in rule order."""
-    if cols is None:
-        cols = {}
-    names = set(RULE_INPUTS) | {"anomaly_flag"}
-    lookup = {n: cols.get(n, F.col(n)) for n in names}
-    return F.array_compact(F.array(*[rule_hit(r, lookup) for r in rules]))
+def rule_hit_sql(rule: Rule) -> str:
+    """named_struct(points, label) of the first matching tier, else NULL."""
+    whens = " ".join(
+        f"WHEN {_condition_sql(rule, t)} THEN named_struct('points', {t.points}, "
+        f"'label', {lit(t.label)})" for t in rule.tiers)
+    return f"CASE {whens} END"
 
 
-def score_from_hits(hits: Column) -> Column:
-    total = F.aggregate(hits, F.lit(0), lambda acc, h: acc + h["points"])
-    return F.least(total, F.lit(SCORE_CAP)).cast("int")
+def rule_hits_sql(rules: Sequence[Rule]) -> str:
+    """Array of the fired rules' (points, label), in rule order."""
+    return "array_compact(array(" + ", ".join(rule_hit_sql(r) for r in rules) + "))"
 
 
-def drivers_from_hits(hits: Column) -> Column:
-    labels = F.transform(hits, lambda h: h["label"])
-    return F.when(F.size(labels) > 0, labels).otherwise(F.array(F.lit(NO_RISK_LABEL)))
+def score_sql(hits: str) -> str:
+    return f"CAST(least(aggregate({hits}, 0, (acc, h) -> acc + h.points), {SCORE_CAP}) AS INT)"
 
 
-def risk_level(score: Column) -> Column:
+def drivers_sql(hits: str) -> str:
+    return (f"CASE WHEN size({hits}) > 0 THEN transform({hits}, h -> h.label) "
+            f"ELSE array({lit(NO_RISK_LABEL)}) END")
+
+
+def risk_level_sql(score: str) -> str:
     """'High' from 70, 'Medium' from 40, else 'Low'."""
-    return (F.when(score >= 70, F.lit("High"))
-             .when(score >= 40, F.lit("Medium"))
-             .otherwise(F.lit("Low")))
+    return f"CASE WHEN {score} >= 70 THEN 'High' WHEN {score} >= 40 THEN 'Medium' ELSE 'Low' END"
 
 
-def label_points() -> Column:
+def label_points_sql() -> str:
     """Map from every driver label to the points its tier adds (0 for the no-risk label)."""
-    pairs = []
-    for rule in RULES_WITH_ANOMALY:
-        for tier in rule.tiers:
-            pairs += [F.lit(tier.label), F.lit(tier.points)]
-    pairs += [F.lit(NO_RISK_LABEL), F.lit(0)]
-    return F.create_map(*pairs)
+    pairs = [f"{lit(t.label)}, {t.points}" for r in RULES_WITH_ANOMALY for t in r.tiers]
+    pairs.append(f"{lit(NO_RISK_LABEL)}, 0")
+    return "map(" + ", ".join(pairs) + ")"
 
 
-def m_score_band(m: Column) -> Column:
+def m_score_band_sql(m: str) -> str:
     """'high' above 2.5, 'medium' above 1.5, else 'low' (a NULL score is 'low')."""
-    return (F.when(m > 2.5, F.lit("high"))
-             .when(m > 1.5, F.lit("medium"))
-             .otherwise(F.lit("low")))
+    return f"CASE WHEN {m} > 2.5D THEN 'high' WHEN {m} > 1.5D THEN 'medium' ELSE 'low' END"

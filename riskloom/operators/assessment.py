@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ..functions.columns import round2
-from ..functions.rules import (RULES_WITH_ANOMALY, RULES_WITHOUT_ANOMALY, drivers_from_hits,
-                               m_score_band, risk_level, rule_hits, score_from_hits)
+from ..functions.rules import (RULES_WITH_ANOMALY, RULES_WITHOUT_ANOMALY, drivers_sql,
+                               m_score_band_sql, risk_level_sql, rule_hits_sql, score_sql)
+from ..functions.sqltext import run_sql
 from .forest import Z_COLUMNS
-from .statements import ANOMALY_FEATURES, COMPANY
+from .statements import ANOMALY_FEATURES
+
+ASSESSMENT_COLUMNS = ("dataset_id", "cik", "company", "risk_score", "risk_level", "drivers",
+                      "is_anomaly", "anomaly_score", "m_score", "m_score_risk", "m_score_band",
+                      "rule_band", "anomaly_band", "agreement", "stability_score",
+                      "anomaly_strength", "confidence_score", "decision")
 
 
 def anomaly_inputs(filled_rows: DataFrame) -> DataFrame:
@@ -19,56 +23,43 @@ def anomaly_inputs(filled_rows: DataFrame) -> DataFrame:
     ``fsd_*`` (see ``statements.filled_moments``).  z = (x - mean) / sd, or
     x - mean for a constant feature; NULL for a feature absent from the dataset.
     """
-    cols = [F.col(c) for c in filled_rows.columns
+    keep = [f"`{c}`" for c in filled_rows.columns
             if not c.startswith(("med_", "fmean_", "fsd_")) and c not in ANOMALY_FEATURES]
-    feats, zs = [], []
-    for f in ANOMALY_FEATURES:
-        x = F.coalesce(F.col(f), F.col(f"med_{f}"))
-        mean, sd = F.col(f"fmean_{f}"), F.col(f"fsd_{f}")
-        z = F.when(sd == 0, x - mean).otherwise((x - mean) / sd)
-        feats.append(x.alias(f))
-        zs.append(z.alias(f"z_{f}"))
-    return filled_rows.select(*cols, *feats, *zs)
-
-
-def rule_score_columns(with_anomaly: bool) -> list[Column]:
-    hits = rule_hits(RULES_WITH_ANOMALY if with_anomaly else RULES_WITHOUT_ANOMALY)
-    score = score_from_hits(F.col("_hits"))
-    return [hits.alias("_hits"), score, drivers_from_hits(F.col("_hits"))]
+    feats = [f"coalesce({f}, med_{f}) AS {f}" for f in ANOMALY_FEATURES]
+    zs = [f"CASE WHEN fsd_{f} = 0 THEN coalesce({f}, med_{f}) - fmean_{f} "
+          f"ELSE (coalesce({f}, med_{f}) - fmean_{f}) / fsd_{f} END AS z_{f}"
+          for f in ANOMALY_FEATURES]
+    return run_sql(f"SELECT {', '.join(keep + feats + zs)} FROM {{r}}", r=filled_rows)
 
 
 def score_rules(rows: DataFrame, *, with_anomaly: bool = False) -> DataFrame:
     """Add ``risk_score``, ``risk_level`` and ``drivers`` to rows that carry the rule inputs."""
-    hits = rule_hits(RULES_WITH_ANOMALY if with_anomaly else RULES_WITHOUT_ANOMALY)
-    out = rows.withColumn("_hits", hits)
-    out = out.withColumn("risk_score", score_from_hits(F.col("_hits")))
-    out = out.withColumn("risk_level", risk_level(F.col("risk_score")))
-    return out.withColumn("drivers", drivers_from_hits(F.col("_hits"))).drop("_hits")
+    hits = rule_hits_sql(RULES_WITH_ANOMALY if with_anomaly else RULES_WITHOUT_ANOMALY)
+    text = f"""
+SELECT * EXCEPT (_hits), {risk_level_sql('risk_score')} AS risk_level
+FROM (
+  SELECT *, {score_sql('_hits')} AS risk_score, {drivers_sql('_hits')} AS drivers
+  FROM (SELECT *, {hits} AS _hits FROM {{r}})
+)"""
+    return run_sql(text, r=rows)
 
 
 def rule_risk_table(latest: DataFrame) -> DataFrame:
     """Rule score without the anomaly rule for each company's latest row."""
-    scored = score_rules(latest, with_anomaly=False)
-    return scored.select(*COMPANY, F.col("name").alias("company"), "risk_score", "risk_level",
-                         "drivers")
+    return score_rules(latest, with_anomaly=False).selectExpr(
+        "dataset_id", "cik", "name AS company", "risk_score", "risk_level", "drivers")
 
 
-def confidence(n: Column, agreement: Column, stability: Column, strength: Column) -> Column:
+def confidence_sql(n: str, agreement: str, stability: str, strength: str) -> str:
     """100 * (0.3*min(1, n/5) + 0.3*(1 or 0.5) + 0.2*stability + 0.2*(1 - min(strength, 1))), 2 dp."""
-    total = (F.lit(0.3) * F.least(F.lit(1.0), n.cast("double") / F.lit(5.0))
-             + F.lit(0.3) * F.when(agreement, F.lit(1.0)).otherwise(F.lit(0.5))
-             + F.lit(0.2) * stability
-             + F.lit(0.2) * (F.lit(1.0) - F.least(strength, F.lit(1.0))))
-    return round2(total * F.lit(100.0))
+    return (f"round((0.3D * least(1.0D, CAST({n} AS DOUBLE) / 5.0D)"
+            f" + 0.3D * CASE WHEN {agreement} THEN 1.0D ELSE 0.5D END"
+            f" + 0.2D * {stability} + 0.2D * (1.0D - least({strength}, 1.0D))) * 100.0D, 2)")
 
 
-def decision(rule_band: Column, anomaly_band: Column) -> Column:
-    rule_high = rule_band == "high"
-    anomaly_high = anomaly_band == "high"
-    return (F.when(rule_high & anomaly_high, F.lit("Confirmed Risk"))
-             .when(rule_high, F.lit("Financial Risk"))
-             .when(anomaly_high, F.lit("Hidden Risk"))
-             .otherwise(F.lit("Stable")))
+DECISION_SQL = ("CASE WHEN rule_band = 'high' AND anomaly_band = 'high' THEN 'Confirmed Risk' "
+                "WHEN rule_band = 'high' THEN 'Financial Risk' "
+                "WHEN anomaly_band = 'high' THEN 'Hidden Risk' ELSE 'Stable' END")
 
 
 def verdict_table(latest: DataFrame, signals: DataFrame) -> DataFrame:
@@ -79,28 +70,28 @@ def verdict_table(latest: DataFrame, signals: DataFrame) -> DataFrame:
     anomaly_flag)`` of that row.  The unrounded M-score is kept as
     ``m_score_raw``; ``m_score`` is rounded to two decimals.
     """
-    rows = latest.join(signals, list(COMPANY), "left")
-    rows = score_rules(rows, with_anomaly=True)
-    is_anomaly = F.when(F.col("anomaly_flag") == -1, F.lit(1)).otherwise(F.lit(0))
-    anomaly_band = F.when(F.col("is_anomaly") == 1, F.lit("high")).otherwise(F.lit("low"))
-    strength = F.greatest(F.lit(0.0), -F.col("anomaly_score"))
-    band = m_score_band(F.col("m_score_raw"))
-    out = (rows.withColumnRenamed("m_score", "m_score_raw")
-               .withColumn("is_anomaly", is_anomaly)
-               .withColumn("rule_band", F.lower(F.col("risk_level")))
-               .withColumn("anomaly_band", anomaly_band)
-               .withColumn("agreement", F.col("rule_band") == F.col("anomaly_band"))
-               .withColumn("anomaly_strength", strength))
-    return out.select(
-        "*",
-        F.col("name").alias("company"),
-        round2("m_score_raw").alias("m_score"),
-        F.initcap(band).alias("m_score_risk"),
-        band.alias("m_score_band"),
-        confidence(F.col("n"), F.col("agreement"), F.col("stability_score"),
-                   F.col("anomaly_strength")).alias("confidence_score"),
-        decision(F.col("rule_band"), F.col("anomaly_band")).alias("decision"),
-    )
+    rows = latest.join(signals, ["dataset_id", "cik"], "left")
+    scored = score_rules(rows, with_anomaly=True)
+    text = f"""
+SELECT *, {confidence_sql('n', 'agreement', 'stability_score', 'anomaly_strength')}
+         AS confidence_score,
+       {DECISION_SQL} AS decision
+FROM (
+  SELECT *, lower(risk_level) = anomaly_band AS agreement
+  FROM (
+    SELECT * EXCEPT (m_score), m_score AS m_score_raw,
+      CASE WHEN anomaly_flag = -1 THEN 1 ELSE 0 END AS is_anomaly,
+      lower(risk_level) AS rule_band,
+      CASE WHEN anomaly_flag = -1 THEN 'high' ELSE 'low' END AS anomaly_band,
+      greatest(0.0D, -anomaly_score) AS anomaly_strength,
+      name AS company,
+      round(m_score, 2) AS m_score,
+      initcap({m_score_band_sql('m_score')}) AS m_score_risk,
+      {m_score_band_sql('m_score')} AS m_score_band
+    FROM {{r}}
+  )
+)"""
+    return run_sql(text, r=scored)
 
 
 def assess(latest: DataFrame, signals: DataFrame) -> DataFrame:
@@ -108,10 +99,5 @@ def assess(latest: DataFrame, signals: DataFrame) -> DataFrame:
     return verdict_table(latest, signals).select(*ASSESSMENT_COLUMNS)
 
 
-ASSESSMENT_COLUMNS = ("dataset_id", "cik", "company", "risk_score", "risk_level", "drivers",
-                      "is_anomaly", "anomaly_score", "m_score", "m_score_risk", "m_score_band",
-                      "rule_band", "anomaly_band", "agreement", "stability_score",
-                      "anomaly_strength", "confidence_score", "decision")
-
-__all__ = ["anomaly_inputs", "assess", "verdict_table", "rule_risk_table", "score_rules", "confidence",
-           "decision", "Z_COLUMNS", "ASSESSMENT_COLUMNS"]
+__all__ = ["anomaly_inputs", "assess", "verdict_table", "rule_risk_table", "score_rules",
+           "confidence_sql", "Z_COLUMNS", "ASSESSMENT_COLUMNS"]

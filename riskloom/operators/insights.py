@@ -6,13 +6,11 @@ add no shuffle; portfolio summaries are one aggregation by dataset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ..functions.columns import round2
-from ..functions.rules import (RULES_WITHOUT_ANOMALY, label_points, drivers_from_hits,
-                               risk_level, rule_hits, score_from_hits)
-from .statements import COMPANY
+from ..functions.rules import (RULES_WITHOUT_ANOMALY, label_points_sql, risk_level_sql,
+                               rule_hits_sql, score_sql)
+from ..functions.sqltext import dbl, lit, run_sql
 
 RISK_LABELS = {"High": "High Risk \U0001F534", "Medium": "Medium Risk \U0001F7E1",
                "Low": "Low Risk \U0001F7E2"}
@@ -51,142 +49,135 @@ HEALTHY_CASH_FLOW = 0.10
 DEFAULT_THRESHOLD = 70
 
 
-def risk_label(score):
-    return (F.when(score >= 70, F.lit(RISK_LABELS["High"]))
-             .when(score >= 40, F.lit(RISK_LABELS["Medium"]))
-             .otherwise(F.lit(RISK_LABELS["Low"])))
+def risk_label_sql(score: str) -> str:
+    return (f"CASE WHEN {score} >= 70 THEN {lit(RISK_LABELS['High'])} "
+            f"WHEN {score} >= 40 THEN {lit(RISK_LABELS['Medium'])} "
+            f"ELSE {lit(RISK_LABELS['Low'])} END")
 
 
-def m_score_label(m):
-    return (F.when(m > 2.5, F.lit(M_SCORE_LABELS["high"]))
-             .when(m > 1.5, F.lit(M_SCORE_LABELS["medium"]))
-             .otherwise(F.lit(M_SCORE_LABELS["low"])))
+def m_score_label_sql(m: str) -> str:
+    return (f"CASE WHEN {m} > 2.5D THEN {lit(M_SCORE_LABELS['high'])} "
+            f"WHEN {m} > 1.5D THEN {lit(M_SCORE_LABELS['medium'])} "
+            f"ELSE {lit(M_SCORE_LABELS['low'])} END")
 
 
 def company_insights(verdicts: DataFrame) -> DataFrame:
     """``verdicts``: latest row joined with the assessment (see ``verdict_table``)."""
-    return verdicts.select(
-        *COMPANY, "revenue", "net_income", "profit_margin", "debt_to_equity", "risk_score",
-        risk_label(F.col("risk_score")).alias("risk_label"), "confidence_score",
-        round2("m_score_raw").alias("m_score_value"),
-        m_score_label(F.col("m_score_raw")).alias("m_score_label"),
-        F.col("drivers").alias("key_drivers"),
-        F.when(F.col("is_anomaly") == 1, F.lit(ANOMALY_TEXT[1]))
-         .otherwise(F.lit(ANOMALY_TEXT[0])).alias("anomaly"))
+    return verdicts.selectExpr(
+        "dataset_id", "cik", "revenue", "net_income", "profit_margin", "debt_to_equity",
+        "risk_score", f"{risk_label_sql('risk_score')} AS risk_label", "confidence_score",
+        "round(m_score_raw, 2) AS m_score_value",
+        f"{m_score_label_sql('m_score_raw')} AS m_score_label",
+        "drivers AS key_drivers",
+        f"CASE WHEN is_anomaly = 1 THEN {lit(ANOMALY_TEXT[1])} ELSE {lit(ANOMALY_TEXT[0])} END"
+        " AS anomaly")
 
 
-def interpretation_lines():
-    m = F.col("m_score_raw")
-    lines = F.array_compact(F.array(
-        F.when(F.col("profit_margin") < 0, F.lit(LOSS_LINE)),
-        F.when(F.col("debt_to_equity") > 2, F.lit(LEVERAGE_LINE)),
-        F.when(F.col("revenue_growth") < 0, F.lit(DECLINE_LINE)),
-        F.when(m > 2.5, F.lit(MANIPULATION_LINE)).when(m > 1.5, F.lit(QUALITY_LINE))))
-    return F.when(F.size(lines) > 0, lines).otherwise(F.array(F.lit(STABLE_LINE)))
+def interpretation_sql() -> str:
+    lines = (f"array_compact(array("
+             f"CASE WHEN profit_margin < 0 THEN {lit(LOSS_LINE)} END, "
+             f"CASE WHEN debt_to_equity > 2 THEN {lit(LEVERAGE_LINE)} END, "
+             f"CASE WHEN revenue_growth < 0 THEN {lit(DECLINE_LINE)} END, "
+             f"CASE WHEN m_score_raw > 2.5D THEN {lit(MANIPULATION_LINE)} "
+             f"WHEN m_score_raw > 1.5D THEN {lit(QUALITY_LINE)} END))")
+    return f"CASE WHEN size({lines}) > 0 THEN {lines} ELSE array({lit(STABLE_LINE)}) END"
 
 
-def recommendation(score):
-    return F.array(F.when(score >= 70, F.lit(REVIEW_TEXT))
-                    .when(score >= 40, F.lit(MONITOR_TEXT))
-                    .otherwise(F.lit(STABLE_TEXT)))
+def recommendation_sql(score: str) -> str:
+    return (f"array(CASE WHEN {score} >= 70 THEN {lit(REVIEW_TEXT)} "
+            f"WHEN {score} >= 40 THEN {lit(MONITOR_TEXT)} ELSE {lit(STABLE_TEXT)} END)")
 
 
 def insight_interpretation(verdicts: DataFrame) -> DataFrame:
-    return verdicts.select(*COMPANY, interpretation_lines().alias("interpretation"),
-                           recommendation(F.col("risk_score")).alias("recommendations"))
+    return verdicts.selectExpr("dataset_id", "cik", f"{interpretation_sql()} AS interpretation",
+                               f"{recommendation_sql('risk_score')} AS recommendations")
 
 
 def report_scorecard(verdicts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    below = F.col("risk_score") < F.lit(threshold)
-    return verdicts.select(
-        *COMPANY, "risk_score", "confidence_score", "decision",
-        round2("m_score_raw").alias("m_score"), m_score_label(F.col("m_score_raw"))
-         .alias("m_score_label"),
-        F.when(below, F.lit("below")).otherwise(F.lit("above")).alias("threshold_status"),
-        F.when(below, F.lit("WITHIN THRESHOLD")).otherwise(F.lit("ABOVE THRESHOLD"))
-         .alias("threshold_label"))
+    below = f"risk_score < {int(threshold)}"
+    return verdicts.selectExpr(
+        "dataset_id", "cik", "risk_score", "confidence_score", "decision",
+        "round(m_score_raw, 2) AS m_score", f"{m_score_label_sql('m_score_raw')} AS m_score_label",
+        f"CASE WHEN {below} THEN 'below' ELSE 'above' END AS threshold_status",
+        f"CASE WHEN {below} THEN 'WITHIN THRESHOLD' ELSE 'ABOVE THRESHOLD' END AS threshold_label")
 
 
 def trend_series(features: DataFrame) -> DataFrame:
-    return features.select(*COMPANY, "seq", "ddate", "revenue", "net_income").unpivot(
-        [*COMPANY, "seq", "ddate"], ["revenue", "net_income"], "metric", "value") \
-        .select(*COMPANY, "seq", "metric", "ddate", "value")
+    return run_sql("""
+SELECT dataset_id, cik, seq, metric, ddate, value
+FROM {f} LATERAL VIEW explode(array(named_struct('metric', 'revenue', 'value', revenue),
+                                    named_struct('metric', 'net_income', 'value', net_income))) t AS m
+  LATERAL VIEW inline(array(m)) u AS metric, value""", f=features)
 
 
 def recommended_actions(assessment: DataFrame) -> DataFrame:
-    lookup = F.create_map(*[x for level, acts in RECOMMENDED_ACTIONS.items()
-                            for x in (F.lit(level), F.array(*map(F.lit, acts)))])
-    return assessment.select(*COMPANY, "risk_level",
-                             F.posexplode(F.element_at(lookup, F.col("risk_level")))
-                              .alias("pos", "action")) \
-        .select(*COMPANY, (F.col("pos") + 1).alias("position"), "risk_level", "action")
+    lookup = "map(" + ", ".join(
+        f"{lit(level)}, array({', '.join(lit(a) for a in acts)})"
+        for level, acts in RECOMMENDED_ACTIONS.items()) + ")"
+    return run_sql(f"""
+SELECT dataset_id, cik, pos + 1 AS position, risk_level, action
+FROM {{a}} LATERAL VIEW posexplode(element_at({lookup}, risk_level)) t AS pos, action""",
+                   a=assessment)
 
 
 def riskiest_companies(rule_scores: DataFrame, top: int = 10) -> DataFrame:
     """Top companies per dataset by rule score (ties by cik); a per-group top-k
     that Spark limits before the shuffle."""
-    w = Window.partitionBy("dataset_id").orderBy(F.desc("risk_score"), F.asc("cik"))
-    ranked = rule_scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return ranked.select("dataset_id", "rank", "cik", "company", "risk_score", "risk_level",
-                         "drivers")
+    return run_sql(f"""
+SELECT dataset_id, rank, cik, company, risk_score, risk_level, drivers
+FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY risk_score DESC, cik ASC)
+                AS rank FROM {{r}})
+WHERE rank <= {int(top)}""", r=rule_scores)
 
 
 def portfolio_risk_mix(rule_scores: DataFrame) -> DataFrame:
-    per_level = rule_scores.groupBy("dataset_id", "risk_level").agg(
-        F.count(F.lit(1)).alias("companies"), F.avg("risk_score").alias("mean_score"))
-    total = F.sum("companies").over(Window.partitionBy("dataset_id"))
-    return per_level.select("dataset_id", "risk_level", "companies",
-                            (F.col("companies") / total).alias("share"), "mean_score")
+    return run_sql("""
+SELECT dataset_id, risk_level, companies,
+       companies / sum(companies) OVER (PARTITION BY dataset_id) AS share, mean_score
+FROM (SELECT dataset_id, risk_level, count(1) AS companies, avg(risk_score) AS mean_score
+      FROM {r} GROUP BY dataset_id, risk_level)""", r=rule_scores)
 
 
 def decision_summary(assessment: DataFrame) -> DataFrame:
-    def n_if(cond):
-        return F.count_if(cond)
-    return assessment.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("companies"),
-        n_if(F.col("risk_level") == "High").alias("high"),
-        n_if(F.col("risk_level") == "Medium").alias("medium"),
-        n_if(F.col("risk_level") == "Low").alias("low"),
-        n_if(F.col("decision") == "Confirmed Risk").alias("confirmed"),
-        n_if(F.col("decision") == "Financial Risk").alias("financial"),
-        n_if(F.col("decision") == "Hidden Risk").alias("hidden"),
-        n_if(F.col("decision") == "Stable").alias("stable"),
-        n_if(F.col("is_anomaly") == 1).alias("anomalous"),
-        F.avg("confidence_score").alias("mean_confidence"),
-        F.avg("risk_score").alias("mean_risk_score"))
+    return run_sql("""
+SELECT dataset_id, count(1) AS companies,
+  count_if(risk_level = 'High') AS high, count_if(risk_level = 'Medium') AS medium,
+  count_if(risk_level = 'Low') AS low,
+  count_if(decision = 'Confirmed Risk') AS confirmed, count_if(decision = 'Financial Risk') AS financial,
+  count_if(decision = 'Hidden Risk') AS hidden, count_if(decision = 'Stable') AS stable,
+  count_if(is_anomaly = 1) AS anomalous,
+  avg(confidence_score) AS mean_confidence, avg(risk_score) AS mean_risk_score
+FROM {a} GROUP BY dataset_id""", a=assessment)
 
 
 def benchmark_flags(latest: DataFrame) -> DataFrame:
     flags = {
-        "healthy_margin": F.col("profit_margin") > HEALTHY_MARGIN,
-        "healthy_growth": F.col("revenue_growth") > HEALTHY_GROWTH,
-        "healthy_leverage": F.col("debt_to_equity") < HEALTHY_LEVERAGE,
-        "healthy_cash_flow": F.col("cash_flow_ratio") > HEALTHY_CASH_FLOW,
+        "healthy_margin": f"profit_margin > {dbl(HEALTHY_MARGIN)}",
+        "healthy_growth": f"revenue_growth > {dbl(HEALTHY_GROWTH)}",
+        "healthy_leverage": f"debt_to_equity < {dbl(HEALTHY_LEVERAGE)}",
+        "healthy_cash_flow": f"cash_flow_ratio > {dbl(HEALTHY_CASH_FLOW)}",
     }
-    count = sum((F.coalesce(c, F.lit(False)).cast("int") for c in flags.values()), F.lit(0))
-    return latest.select(*COMPANY, *[c.alias(n) for n, c in flags.items()],
-                         count.cast("int").alias("healthy_count"))
+    count = " + ".join(f"CAST(coalesce({c}, false) AS INT)" for c in flags.values())
+    return latest.selectExpr("dataset_id", "cik", *[f"{c} AS {n}" for n, c in flags.items()],
+                             f"CAST({count} AS INT) AS healthy_count")
 
 
 def asset_coverage(features: DataFrame) -> DataFrame:
-    return features.select(*COMPANY, "seq", "ddate",
-                           F.try_divide(F.col("assets"), F.col("debt")).alias("asset_coverage"))
+    return features.selectExpr("dataset_id", "cik", "seq", "ddate",
+                               "try_divide(assets, debt) AS asset_coverage")
 
 
 def risk_drivers_long(rule_scores: DataFrame) -> DataFrame:
-    exploded = rule_scores.select(*COMPANY, F.posexplode("drivers").alias("pos", "driver"))
-    return exploded.select(*COMPANY, (F.col("pos") + 1).alias("position"), "driver",
-                           F.element_at(label_points(), F.col("driver")).cast("int")
-                            .alias("points"))
+    return run_sql(f"""
+SELECT dataset_id, cik, pos + 1 AS position, driver,
+       CAST(element_at({label_points_sql()}, driver) AS INT) AS points
+FROM {{r}} LATERAL VIEW posexplode(drivers) t AS pos, driver""", r=rule_scores)
 
 
 def risk_history(filled: DataFrame) -> DataFrame:
     """Rule score (without the anomaly rule) of every panel row as if it were the latest."""
-    hits = rule_hits(RULES_WITHOUT_ANOMALY)
-    scored = filled.withColumn("__hits", hits)
-    score = score_from_hits(F.col("__hits"))
-    return scored.select(*COMPANY, "seq", "ddate", score.alias("risk_score"),
-                         risk_level(score).alias("risk_level"))
-
-
-__all__ = ["drivers_from_hits"]
+    hits = rule_hits_sql(RULES_WITHOUT_ANOMALY)
+    return run_sql(f"""
+SELECT dataset_id, cik, seq, ddate, risk_score, {risk_level_sql('risk_score')} AS risk_level
+FROM (SELECT dataset_id, cik, seq, ddate, {score_sql('_hits')} AS risk_score
+      FROM (SELECT *, {hits} AS _hits FROM {{f}}))""", f=filled)

@@ -6,20 +6,19 @@ first), so ties on the period end are settled the same way under any
 partitioning and a later-loaded restatement comes last.
 
 ``feature_table`` computes everything that depends on a company's own history in
-one pass: one exchange by company and one sort; every window below shares that
+one pass: one exchange by company and one sort; every window shares that
 partitioning and ordering.  Statistics that span a whole dataset (medians,
-means, spreads) come from a single ``groupBy("dataset_id")`` aggregate with a
+means, spreads) come from a single ``GROUP BY dataset_id`` aggregate with a
 map-side partial phase, joined back through ``attach_dataset_stats``.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import EPS, finite, ratio
-from ..functions.rules import m_score_band
+from ..functions.sqltext import EPS_SQL, finite, ratio, run_sql
 from ..sources.tables import AMOUNTS
 
 COMPANY = ("dataset_id", "cik")
@@ -31,22 +30,28 @@ M_SCORE_WEIGHTS = {"dsri": 0.9, "gmi": 0.5, "sgi": 0.7, "tata": 1.2}
 # Broadcast a per-dataset statistics table only up to this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 
-_UNBOUNDED = Window.unboundedPreceding
-_FOLLOWING = Window.unboundedFollowing
+_PARTITION = "PARTITION BY dataset_id, cik"
+_ORDER = "ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in ROW_ORDER)
 
 
-def company_window(order: tuple[str, ...] = ROW_ORDER):
-    return Window.partitionBy(*COMPANY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+def _windows(lookback: int) -> str:
+    return (f"WINDOW w AS ({_PARTITION} {_ORDER}),\n"
+            f"  upto AS ({_PARTITION} {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),\n"
+            f"  recent AS ({_PARTITION} {_ORDER} ROWS BETWEEN {lookback - 1} PRECEDING "
+            f"AND CURRENT ROW),\n"
+            f"  whole AS ({_PARTITION} {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING "
+            f"AND UNBOUNDED FOLLOWING)")
 
 
 def sanitize_amounts(rows: DataFrame, amounts: tuple[str, ...] = AMOUNTS) -> DataFrame:
     """NaN and infinite amounts become NULL; every other column is copied unchanged."""
-    return rows.select(*[finite(c).alias(c) if c in amounts else F.col(c) for c in rows.columns])
+    cols = [f"{finite(f'`{c}`')} AS `{c}`" if c in amounts else f"`{c}`" for c in rows.columns]
+    return run_sql(f"SELECT {', '.join(cols)} FROM {{rows}}", rows=rows)
 
 
 def build_panel(rows: DataFrame) -> DataFrame:
     """Sanitised statement rows that can be placed in a company history."""
-    return sanitize_amounts(rows).where(F.col("cik").isNotNull() & F.col("ddate").isNotNull())
+    return sanitize_amounts(rows).where("cik IS NOT NULL AND ddate IS NOT NULL")
 
 
 def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True) -> DataFrame:
@@ -60,107 +65,95 @@ def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True) ->
     ``lookback`` rows, ``stability_score`` over the whole history, ``curr_gm``,
     ``prev_gm`` and the unfilled indices ``dsri``, ``gmi``, ``sgi``, ``tata``.
     """
-    w = company_window()
-    whole = w.rowsBetween(_UNBOUNDED, _FOLLOWING)
-    rev = F.col("revenue")
-    prev_rev = F.lag(rev).over(w)
-    rr = ratio("receivables", "revenue")
-    curr_gm = ratio(rev - F.col("cogs"), rev)
-    filled = (F.last(rev, ignorenulls=True).over(w.rowsBetween(_UNBOUNDED, 0))
-              if ffill else rev)
-
-    step1 = build_panel(rows).select(
-        "*",
-        F.row_number().over(w).alias("seq"),
-        F.count(F.lit(1)).over(whole).alias("n"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_latest"),
-        prev_rev.alias("prev_revenue"),
-        filled.alias("filled_revenue"),
-        curr_gm.alias("curr_gm"),
-        F.lag(curr_gm).over(w).alias("prev_gm"),
-        rr.alias("_rr"),
-        F.lag(rr).over(w).alias("_prev_rr"),
-    )
-    prev_filled = F.lag("filled_revenue").over(w)
-    step2 = step1.select(
-        "*",
-        (F.try_divide(F.col("filled_revenue"), prev_filled) - F.lit(1.0)).alias("pct"),
-        ((prev_filled == 0) & (F.col("filled_revenue") != 0)).alias("_zero_jump"),
-    )
-    frame = w.rowsBetween(1 - lookback, 0)
-    pct = F.col("pct")
-    whole_std = F.stddev_samp(pct).over(whole)
-    jumped = F.max(F.col("_zero_jump").cast("int")).over(whole) == 1
-    spread = F.when(jumped, F.lit(0.0)).otherwise(F.coalesce(whole_std, F.lit(0.0)))
-    step3 = step2.select(
-        "*",
-        F.stddev_samp(pct).over(frame).alias("revenue_volatility"),
-        F.avg(pct).over(frame).alias("revenue_trend"),
-        F.greatest(F.lit(0.0), F.lit(1.0) - spread).alias("stability_score"),
-    )
-    return step3.select(
-        *[c for c in step3.columns if not c.startswith("_")],
-        F.try_divide(rev - F.col("prev_revenue"), F.abs(F.col("prev_revenue")) + F.lit(EPS))
-         .alias("revenue_growth"),
-        ratio("net_income", "revenue").alias("profit_margin"),
-        ratio("debt", "equity").alias("debt_to_equity"),
-        ratio("cash_flow", "revenue").alias("cash_flow_ratio"),
-        ratio("liabilities", "assets").alias("liability_ratio"),
-        finite(F.try_divide(F.col("_rr"), F.col("_prev_rr") + F.lit(EPS))).alias("dsri"),
-        finite(F.try_divide(F.col("prev_gm"), F.col("curr_gm") + F.lit(EPS))).alias("gmi"),
-        finite(F.try_divide(rev, F.col("prev_revenue") + F.lit(EPS))).alias("sgi"),
-        finite(ratio(F.col("net_income") - F.col("cash_flow"), "assets")).alias("tata"),
-    )
-
-
-def m_score(cols: dict[str, Column] | None = None) -> Column:
+    base_cols = [c for c in rows.columns]
+    clean = ", ".join(f"{finite(c)} AS {c}" if c in AMOUNTS else c for c in base_cols)
+    filled = "last(revenue, true) OVER upto" if ffill else "revenue"
+    text = f"""
+WITH panel AS (
+  SELECT {clean} FROM {{rows}} WHERE cik IS NOT NULL AND ddate IS NOT NULL
+),
+step1 AS (
+  SELECT *,
+    row_number() OVER w AS seq,
+    count(1) OVER whole AS n,
+    (lead(1) OVER w) IS NULL AS is_latest,
+    lag(revenue) OVER w AS prev_revenue,
+    {filled} AS filled_revenue,
+    {ratio('revenue - cogs', 'revenue')} AS curr_gm,
+    lag({ratio('revenue - cogs', 'revenue')}) OVER w AS prev_gm,
+    {ratio('receivables', 'revenue')} AS rr,
+    lag({ratio('receivables', 'revenue')}) OVER w AS prev_rr
+  FROM panel
+  {_windows(lookback)}
+),
+step2 AS (
+  SELECT *,
+    try_divide(filled_revenue, lag(filled_revenue) OVER w) - 1.0D AS pct,
+    (lag(filled_revenue) OVER w = 0 AND filled_revenue != 0) AS zero_jump
+  FROM step1
+  {_windows(lookback)}
+),
+step3 AS (
+  SELECT *,
+    stddev_samp(pct) OVER recent AS revenue_volatility,
+    avg(pct) OVER recent AS revenue_trend,
+    greatest(0.0D, 1.0D - CASE WHEN max(CAST(zero_jump AS INT)) OVER whole = 1 THEN 0.0D
+                              ELSE coalesce(stddev_samp(pct) OVER whole, 0.0D) END)
+      AS stability_score
+  FROM step2
+  {_windows(lookback)}
+)
+SELECT {', '.join(base_cols)}, seq, n, is_latest, prev_revenue, filled_revenue, curr_gm, prev_gm,
+  pct, revenue_volatility, revenue_trend, stability_score,
+  try_divide(revenue - prev_revenue, abs(prev_revenue) + {EPS_SQL}) AS revenue_growth,
+  {ratio('net_income', 'revenue')} AS profit_margin,
+  {ratio('debt', 'equity')} AS debt_to_equity,
+  {ratio('cash_flow', 'revenue')} AS cash_flow_ratio,
+  {ratio('liabilities', 'assets')} AS liability_ratio,
+  {finite(ratio('rr', 'prev_rr'))} AS dsri,
+  {finite(ratio('prev_gm', 'curr_gm'))} AS gmi,
+  {finite(ratio('revenue', 'prev_revenue'))} AS sgi,
+  {finite(ratio('net_income - cash_flow', 'assets'))} AS tata
+FROM step3"""
+    return run_sql(text, rows=rows)
+
+
+def m_score_sql(prefix: str = "") -> str:
     """0.9*dsri + 0.5*gmi + 0.7*sgi + 1.2*tata, NULL when any index is NULL."""
-    cols = cols or {}
-    terms = [F.lit(wt) * cols.get(k, F.col(k)) for k, wt in M_SCORE_WEIGHTS.items()]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+    return " + ".join(f"{w!r}D * {prefix}{k}" for k, w in M_SCORE_WEIGHTS.items())
 
 
 def dataset_stats(features: DataFrame, *, approx: bool = False,
                   accuracy: int = 10000) -> DataFrame:
     """Per dataset, for each anomaly feature before filling: median, count, mean,
-    population variance, min and max, plus the dataset row count.
-
-    The median fills NULLs; the other moments give the mean and population
-    spread of the filled column without a second pass over the rows.
-    """
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    population variance, min and max, plus the dataset row count."""
+    aggs = ["count(1) AS rows"]
     for f in ANOMALY_FEATURES:
-        x = F.col(f)
-        med = F.percentile_approx(x, 0.5, accuracy) if approx else F.median(x)
-        aggs += [med.alias(f"med_{f}"), F.count(x).alias(f"k_{f}"), F.avg(x).alias(f"mean_{f}"),
-                 F.var_pop(x).alias(f"var_{f}"), F.min(x).alias(f"min_{f}"),
-                 F.max(x).alias(f"max_{f}")]
-    return features.groupBy("dataset_id").agg(*aggs)
+        med = f"percentile_approx({f}, 0.5D, {accuracy})" if approx else f"median({f})"
+        aggs += [f"{med} AS med_{f}", f"count({f}) AS k_{f}", f"avg({f}) AS mean_{f}",
+                 f"var_pop({f}) AS var_{f}", f"min({f}) AS min_{f}", f"max({f}) AS max_{f}"]
+    return run_sql(f"SELECT dataset_id, {', '.join(aggs)} FROM {{f}} GROUP BY dataset_id",
+                   f=features)
 
 
 def filled_moments(stats: DataFrame) -> DataFrame:
-    """Mean and population standard deviation of each median-filled feature.
+    """Median, mean and population standard deviation of each median-filled feature.
 
     Combines the non-NULL moments with ``rows - k`` copies of the median
     (Chan's parallel variance update), so no second pass is needed.
     """
-    cols = [F.col("dataset_id"), F.col("rows")]
-    n = F.col("rows").cast("double")
+    cols = ["dataset_id", "rows"]
     for f in ANOMALY_FEATURES:
-        k = F.col(f"k_{f}").cast("double")
-        med, mean_k, var_k = F.col(f"med_{f}"), F.col(f"mean_{f}"), F.col(f"var_{f}")
-        fill = n - k
-        mean = (k * mean_k + fill * med) / n
-        delta = med - mean_k
-        m2 = k * var_k + delta * delta * k * fill / n
-        constant = F.least(F.col(f"min_{f}"), med) == F.greatest(F.col(f"max_{f}"), med)
-        sd = F.when(constant, F.lit(0.0)).otherwise(F.sqrt(m2 / n))
-        cols += [med.alias(f"med_{f}"), F.when(k > 0, mean).alias(f"fmean_{f}"),
-                 F.when(k > 0, sd).alias(f"fsd_{f}")]
-    return stats.select(*cols)
+        k, n = f"CAST(k_{f} AS DOUBLE)", "CAST(rows AS DOUBLE)"
+        mean = f"(({k} * mean_{f} + ({n} - {k}) * med_{f}) / {n})"
+        m2 = (f"({k} * var_{f} + (med_{f} - mean_{f}) * (med_{f} - mean_{f}) * {k} * ({n} - {k})"
+              f" / {n})")
+        const = f"least(min_{f}, med_{f}) = greatest(max_{f}, med_{f})"
+        cols += [f"med_{f}",
+                 f"CASE WHEN k_{f} > 0 THEN {mean} END AS fmean_{f}",
+                 f"CASE WHEN k_{f} = 0 THEN NULL WHEN {const} THEN 0.0D "
+                 f"ELSE sqrt({m2} / {n}) END AS fsd_{f}"]
+    return run_sql(f"SELECT {', '.join(cols)} FROM {{s}}", s=stats)
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -177,16 +170,11 @@ def attach_dataset_stats(features: DataFrame, stats: DataFrame) -> DataFrame:
 def fill_indices(df: DataFrame) -> DataFrame:
     """Replace NULL indices by the dataset medians (columns ``med_*`` must be present)
     and add the M-score of the filled indices."""
-    out = df.select(*[F.coalesce(F.col(c), F.col(f"med_{c}")).alias(c) if c in INDICES
-                      else F.col(c) for c in df.columns])
-    return out.withColumn("m_score", m_score())
+    cols = [f"coalesce({c}, med_{c}) AS {c}" if c in INDICES else f"`{c}`" for c in df.columns]
+    filled = run_sql(f"SELECT {', '.join(cols)} FROM {{d}}", d=df)
+    return filled.selectExpr("*", f"{m_score_sql()} AS m_score")
 
 
 def manipulation_table(features: DataFrame, stats: DataFrame) -> DataFrame:
     """Indices filled with dataset medians and the M-score, per panel row."""
     return fill_indices(attach_dataset_stats(features, stats))
-
-
-def add_m_score_bands(df: DataFrame) -> DataFrame:
-    band = m_score_band(F.col("m_score"))
-    return df.withColumn("m_score_band", band).withColumn("m_score_risk", F.initcap(band))

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import round2
-from ..functions.rules import m_score_band
+from ..functions.rules import m_score_band_sql
 from ..operators import calls as call_ops
 from ..operators import forest as forest_ops
 from ..operators import insights as insight_ops
@@ -20,7 +19,6 @@ from ..operators import narrative as narrative_ops
 from ..operators import quality
 from ..operators import runs as run_ops
 from ..operators.assessment import ASSESSMENT_COLUMNS, anomaly_inputs, verdict_table
-from ..operators.insights import m_score_label
 from ..operators.statements import (ANOMALY_FEATURES, COMPANY, build_panel, feature_table,
                                     sanitize_amounts)
 from ..session import fresh_path
@@ -104,9 +102,9 @@ def risk_drivers_long(spark: SparkSession, base: str) -> DataFrame:
 
 def m_score_bands(spark: SparkSession, base: str) -> DataFrame:
     latest = pipeline(spark, base).latest
-    band = m_score_band(F.col("m_score"))
-    return latest.select(*COMPANY, "m_score", round2("m_score").alias("m_score_2dp"),
-                         band.alias("m_score_band"), F.initcap(band).alias("m_score_risk"))
+    band = m_score_band_sql("m_score")
+    return latest.selectExpr("dataset_id", "cik", "m_score", "round(m_score, 2) AS m_score_2dp",
+                             f"{band} AS m_score_band", f"initcap({band}) AS m_score_risk")
 
 
 def risk_history(spark: SparkSession, base: str) -> DataFrame:
@@ -384,4 +382,4 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     return write_json_records(summary, fresh_path(spark, "run_summary"))
 
 
-__all__ = ["build_panel", "m_score_label", "ASSESSMENT_COLUMNS"]
+__all__ = ["build_panel", "ASSESSMENT_COLUMNS"]
