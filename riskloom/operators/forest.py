@@ -41,7 +41,7 @@ MAX_SAMPLES = 256
 CONTAMINATION = 0.02
 SEED = 42
 POOL_FACTOR = 1.5
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 25_000
 _SCORE_CHUNK = 2048
 EULER_GAMMA = 0.5772156649
 
@@ -174,11 +174,26 @@ def sampling_pool(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MA
              .select("dataset_id", "cik", "seq", "rows", "u", *Z_COLUMNS))
 
 
+def _python_partitions(df: DataFrame) -> int:
+    """Task count for the Python stages: four tasks per shuffle partition slot.
+
+    The shuffles feeding them use an explicit ``repartition(n, keys)``, which
+    adaptive execution does not coalesce: the forest work is CPU-bound, so it
+    should spread over all cores even when the shuffled bytes are few, and
+    several small tasks per core even out datasets of unequal size.
+    """
+    spark = df.sparkSession
+    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                spark.sparkContext.defaultParallelism)
+    return 4 * slots
+
+
 def fit_forest(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
                seed: int = SEED) -> DataFrame:
     """One forest per dataset: a row per (dataset_id, tree_id)."""
     ship_package(z.sparkSession)
     pool = sampling_pool(z, n_trees=n_trees, max_samples=max_samples, seed=seed)
+    pool = pool.repartition(_python_partitions(z), "dataset_id")
     return pool.groupBy("dataset_id").applyInPandas(
         _fit_dataset_fn(n_trees, max_samples, seed), TREE_SCHEMA)
 
@@ -240,21 +255,23 @@ def _score_fn():
     return score
 
 
-def raw_scores(z: DataFrame, trees: DataFrame, *,
+def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Raw isolation score ``-2^(-E[h]/c(m))`` per row (NULL where the dataset has no trees).
 
-    ``z`` needs ``rows`` (the dataset's row count) to size the buckets.
+    ``z`` needs ``rows`` (the dataset's row count) to size the buckets;
+    ``dataset_rows`` is the small ``(dataset_id, rows)`` table (one row per dataset).
     """
     ship_package(z.sparkSession)
+    n = _python_partitions(z)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_bucket))).cast("int")
-    rows = (z.withColumn("_nb", buckets)
-             .withColumn("bucket", F.pmod(F.xxhash64("cik", "seq"), F.col("_nb")).cast("int"))
-             .select("dataset_id", "bucket", "cik", "seq", "is_latest", *Z_COLUMNS))
-    per_dataset = z.groupBy("dataset_id").agg(F.max(buckets).alias("_nb"))
-    replicated = (trees.join(small_side(per_dataset), "dataset_id")
+    rows = (z.withColumn("bucket", F.pmod(F.xxhash64("cik", "seq"), buckets).cast("int"))
+             .select("dataset_id", "bucket", "cik", "seq", "is_latest", *Z_COLUMNS)
+             .repartition(n, "dataset_id", "bucket"))
+    replicated = (trees.join(dataset_rows.select("dataset_id", buckets.alias("_nb")), "dataset_id")
                        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
-                       .drop("_nb"))
+                       .drop("_nb")
+                       .repartition(n, "dataset_id", "bucket"))
     return (rows.groupBy("dataset_id", "bucket")
                 .cogroup(replicated.groupBy("dataset_id", "bucket"))
                 .applyInPandas(_score_fn(), RAW_SCHEMA))

@@ -1 +1,5 @@
 """Batch assessment of many datasets (placeholder)."""
+
+
+def assess_datasets(spark, base):
+    raise NotImplementedError

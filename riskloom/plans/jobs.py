@@ -188,7 +188,7 @@ def assess_targets(spark: SparkSession, base: str) -> DataFrame:
     for f in ANOMALY_FEATURES:
         rows = rows.withColumn(f"med_{f}", F.coalesce(F.col(f"own_{f}"), F.col(f"med_{f}")))
     z = anomaly_inputs(rows.drop(*[f"own_{f}" for f in ANOMALY_FEATURES]))
-    raw = forest_ops.raw_scores(z, p.forest)
+    raw = forest_ops.raw_scores(z, p.forest, p.moments)
     scored = raw.join(p.offsets, "dataset_id", "left")
     score = F.coalesce(F.col("raw") - F.col("offset"), F.lit(0.0))
     signals = scored.where(F.col("is_latest")).select(

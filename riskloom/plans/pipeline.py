@@ -1,23 +1,26 @@
 """The assessment pipeline over a statement table, with shared intermediate results.
 
-``RiskPipeline`` builds each intermediate once and persists the ones that feed
-several branches: the feature table (one exchange and one sort by company), the
-per-dataset statistics and the fitted forests.
+``RiskPipeline`` builds each intermediate once.  Stages that feed several
+branches (the feature table, the fitted forests and the raw scores) are written
+as parquet tables below the session's checkpoint folder and read back: each is
+computed once, its lineage is cut, and a lost executor only costs re-reading.
+The per-dataset statistics are small; they are cached and broadcast after a
+row-count check.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import forest as forest_ops
 from ..operators.assessment import (ASSESSMENT_COLUMNS, anomaly_inputs, rule_risk_table,
                                      verdict_table)
-from ..operators.statements import (COMPANY, attach_dataset_stats, dataset_stats,
-                                    feature_table, fill_indices, filled_moments)
+from ..operators.statements import (COMPANY, dataset_stats, feature_table, fill_indices,
+                                    filled_moments, small_side)
+from ..session import delete_path, fresh_path
 
 
 class RiskPipeline:
@@ -38,12 +41,19 @@ class RiskPipeline:
         self.n_trees = n_trees
         self.max_samples = max_samples
         self.contamination = contamination
+        self._written: list[str] = []
+
+    def _materialize(self, df: DataFrame, stage: str) -> DataFrame:
+        path = fresh_path(df.sparkSession, f"pipeline/{stage}")
+        df.write.mode("overwrite").parquet(path)
+        self._written.append(path)
+        return df.sparkSession.read.parquet(path)
 
     @cached_property
     def features(self) -> DataFrame:
         """Feature table, persisted: it feeds the statistics, the forest and the rules."""
         df = feature_table(self.rows, lookback=self.lookback, ffill=self.ffill)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(df, "features")
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -51,12 +61,13 @@ class RiskPipeline:
 
     @cached_property
     def moments(self) -> DataFrame:
-        return filled_moments(self.stats)
+        """Per-dataset fill statistics: cached, counted and broadcast when small."""
+        return small_side(filled_moments(self.stats))
 
     @cached_property
     def filled(self) -> DataFrame:
         """Features with filled indices, M-score and per-dataset fill statistics."""
-        return fill_indices(attach_dataset_stats(self.features, self.moments))
+        return fill_indices(self.features.join(self.moments, "dataset_id", "left"))
 
     @cached_property
     def manipulation(self) -> DataFrame:
@@ -81,12 +92,12 @@ class RiskPipeline:
     def forest(self) -> DataFrame:
         trees = forest_ops.fit_forest(self.anomaly_rows, n_trees=self.n_trees,
                                       max_samples=self.max_samples, seed=self.seed)
-        return trees.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(trees, "forest")
 
     @cached_property
     def raw(self) -> DataFrame:
-        return forest_ops.raw_scores(self.anomaly_rows, self.forest).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(
+            forest_ops.raw_scores(self.anomaly_rows, self.forest, self.moments), "raw_scores")
 
     @cached_property
     def anomaly_scores(self) -> DataFrame:
@@ -112,6 +123,9 @@ class RiskPipeline:
         return self.verdicts.select(*ASSESSMENT_COLUMNS)
 
     def unpersist(self) -> None:
-        for name in ("features", "forest", "raw"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
+        """Drop cached statistics and delete the tables this pipeline wrote."""
+        if "moments" in self.__dict__:
+            self.__dict__["moments"].unpersist()
+        for path in self._written:
+            delete_path(self.rows.sparkSession, path)
+        self._written.clear()
