@@ -1,5 +1,89 @@
-"""Batch assessment of many datasets (placeholder)."""
+"""Batch assessment of every dataset: validate each, assess the valid ones, record failures.
 
+One Spark job serves the whole batch.  Panels and the uploads that pass
+validation are combined into one statement table keyed by ``dataset_id``; every
+window, median and forest of the assessment is per dataset, so datasets never
+mix and one failed dataset never stops the others.
 
-def assess_datasets(spark, base):
-    raise NotImplementedError
+Storage layout below ``store`` (one folder per batch; a new batch starts empty):
+
+* ``assessments`` - the assessment rows of every successful dataset with its ``run_id``
+* ``outcomes``    - one row per dataset: status, error, companies
+* ``failures``    - the failed datasets with their error
+* ``summary``     - JSON: total, succeeded, failed, start and end of the batch
+
+Every folder is written with ``overwrite``, so rerunning a stopped batch with the
+same ``batch_id`` repeats it completely and loses no dataset.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.quality import validate_uploads
+from ..session import work_path
+from ..sources import tables
+from ..sources.sinks import write_json_records, write_table
+from ..sources.uploads import REQUIRED_COLUMNS, ingest
+from .pipeline import RiskPipeline
+
+_EMPTY_UPLOAD_ERROR = "Missing columns: [" + ", ".join(f"'{c}'" for c in REQUIRED_COLUMNS) + "]"
+
+
+def dataset_outcomes(datasets: DataFrame, validation: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row per dataset: status, first error and the number of assessable companies."""
+    companies = (rows.where(F.col("cik").isNotNull() & F.col("ddate").isNotNull())
+                     .groupBy("dataset_id").agg(F.countDistinct("cik").alias("companies")))
+    joined = (datasets.select("dataset_id", "kind")
+                      .join(validation.select("dataset_id", "status", "errors"), "dataset_id", "left")
+                      .join(companies, "dataset_id", "left"))
+    is_panel = F.col("kind") == "panel"
+    status = F.when(is_panel, F.lit("success")).otherwise(F.coalesce("status", F.lit("failed")))
+    error = F.when(is_panel | (status == "success"), F.lit(None).cast("string")).otherwise(
+        F.coalesce(F.col("errors")[0], F.lit(_EMPTY_UPLOAD_ERROR)))
+    return joined.select("dataset_id", "kind", status.alias("status"), error.alias("error"),
+                         F.when(status == "success", F.coalesce("companies", F.lit(0)))
+                          .cast("long").alias("companies"))
+
+
+def assess_datasets(spark: SparkSession, base: str, batch_id: str | None = None,
+                    store: str | None = None) -> DataFrame:
+    """Run a batch over all datasets and return the per-dataset outcomes as stored."""
+    batch_id = batch_id or uuid.uuid4().hex
+    store = store or work_path(spark, "batches", batch_id)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+    lines = tables.upload_lines(spark, base)
+    validation = validate_uploads(lines)
+    passed = validation.where(F.col("status") == "success").select("dataset_id")
+    uploaded = (ingest(lines).join(passed, "dataset_id", "left_semi")
+                             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+    panels = tables.statement_rows(spark, base)
+    rows = panels.unionByName(uploaded.drop("line_no"))
+
+    outcomes = write_table(dataset_outcomes(tables.datasets(spark, base), validation, rows),
+                           f"{store}/outcomes")
+    pipeline = RiskPipeline(rows)
+    try:
+        assessed = pipeline.assessment.withColumn(
+            "run_id", F.concat(F.lit(batch_id + ":"), F.col("dataset_id")))
+        write_table(assessed, f"{store}/assessments")
+    finally:
+        pipeline.unpersist()
+    write_table(outcomes.where(F.col("status") == "failed")
+                        .select(F.lit(batch_id).alias("batch_id"), "dataset_id", "kind", "error"),
+                f"{store}/failures")
+    ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    summary = outcomes.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("status") == "success").alias("succeeded"),
+        F.count_if(F.col("status") == "failed").alias("failed")).select(
+        F.lit(batch_id).alias("batch_id"), "total", "succeeded", "failed",
+        F.lit(started).cast("timestamp_ntz").alias("started_at"),
+        F.lit(ended).cast("timestamp_ntz").alias("ended_at"))
+    write_json_records(summary, f"{store}/summary")
+    return outcomes
