@@ -133,7 +133,9 @@ def _fit_dataset_fn(n_trees: int, max_samples: int, seed: int):
                               "tree_id": pd.Series([], dtype="int32"),
                               "sample_size": pd.Series([], dtype="int32"),
                               "depth_limit": pd.Series([], dtype="int32"),
-                              "split_feature": [], "threshold": [], "leaf_size": []})
+                              "split_feature": pd.Series([], dtype=object),
+                              "threshold": pd.Series([], dtype=object),
+                              "leaf_size": pd.Series([], dtype=object)})
         if pdf.empty:
             return empty
         ds = pdf["dataset_id"].iat[0]
