@@ -1,59 +1,121 @@
-"""Per-group order statistics: exact interpolated quantiles, exact lower-rank
-quantiles and rank-bounded approximate quantiles.
-
-The exact forms use Spark's ``percentile`` / ``percentile_disc`` aggregates,
-which have a partial (map-side) phase that collapses repeated values into
-counts.  The approximate form uses ``percentile_approx`` (a mergeable sketch with
-bounded memory per group) and is the choice for groups too large to hold their
-distinct values in one task.
+"""Per-group order statistics: exact interpolated quantiles, exact lower quantiles and
+rank-bounded approximate quantiles, in a form that holds for very large groups.
+
+Spark's exact ``percentile`` aggregate merges a group's distinct values in one
+task.  That is fine for ordinary groups; for a group too large for one task the
+exact value is found by **bracketing**:
+
+1. one aggregation gives each group's size and a ``percentile_approx`` sketch
+   (bounded memory per group, mergeable map-side) at ``q -/+ 2/accuracy``;
+2. one pass over the values counts, per group and probability, the values below
+   the lower bracket and keeps the few values inside the bracket;
+3. the candidates (about ``4 k / accuracy`` per group) are ranked by a window,
+   which finds the values at the exact target ranks.
+
+A group whose bracket misses the target rank (possible only if the sketch
+exceeds its error bound) falls back to the exact aggregate.  ``exact_quantiles``
+picks the plain aggregate when every group is below ``group_limit`` values, so
+small data keeps a single pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # percentile_approx accuracy: rank error at most k / accuracy.
 DEFAULT_ACCURACY = 10000
+BRACKET_ACCURACY = 100_000
+# Largest group that the plain exact aggregate handles.
+GROUP_LIMIT = 2_000_000
 
 
-def quantile_exprs(value: Column, probs: Mapping[str, float], *, approx: bool = False,
-                   accuracy: int = DEFAULT_ACCURACY) -> list[Column]:
-    """Aggregate expressions giving one column per named probability.
-
-    Exact: linear interpolation at position ``q * (k - 1)`` of the ``k`` sorted
-    non-NULL values.  Approximate: an actual value whose rank is within
-    ``k / accuracy`` of that position.
-    """
-    names = list(probs)
-    qs = [float(probs[n]) for n in names]
-    if approx:
-        arr = F.percentile_approx(value, qs, accuracy)
-    else:
-        arr = F.percentile(value, F.array(*[F.lit(q) for q in qs]))
-    # One aggregate for all probabilities, unpacked by the caller's select.
-    return [arr.alias("__q")]
-
-
-def group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: Mapping[str, float], *, approx: bool = False,
-                    accuracy: int = DEFAULT_ACCURACY,
-                    extra: Sequence[Column] = ()) -> DataFrame:
-    """Quantiles of ``value`` per group of ``keys`` (NULL values ignored)."""
-    agg = df.groupBy(*keys).agg(*quantile_exprs(F.col(value), probs, approx=approx,
-                                                 accuracy=accuracy), *extra)
-    out = [F.col(k) for k in keys]
-    out += [F.col("__q")[i].alias(n) for i, n in enumerate(probs)]
-    out += [F.col(c) for c in agg.columns if c not in set(keys) | {"__q"}]
-    return agg.select(*out)
-
-
-def lower_quantile(column: str, q: float) -> Column:
+def lower_quantile(column: str, q: float):
     """Exact lower quantile: the sorted value at 0-based rank ``ceil(q * k) - 1``.
 
     At most a fraction ``q`` of the values lie strictly below it, which makes it
     the right cut for a contamination share.
     """
     return F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{column}`)")
+
+
+def _plain(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float],
+           lower: bool) -> DataFrame:
+    if lower:
+        aggs = [lower_quantile("value", q).alias(n) for n, q in probs.items()]
+        return long.groupBy(*keys).agg(*aggs)
+    arr = F.percentile(F.col("value"), F.array(*[F.lit(float(q)) for q in probs.values()]))
+    agg = long.groupBy(*keys).agg(arr.alias("__q"))
+    return agg.select(*keys, *[F.col("__q")[i].alias(n) for i, n in enumerate(probs)])
+
+
+def _bracketed(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], lower: bool,
+               accuracy: int) -> DataFrame:
+    names = list(probs)
+    eps = 2.0 / accuracy
+    edges = []
+    for n in names:
+        q = float(probs[n])
+        edges += [max(0.0, q - eps), min(1.0, q + eps)]
+    sketch = long.groupBy(*keys).agg(F.count("value").alias("k"),
+                                     F.percentile_approx("value", edges, accuracy).alias("b"))
+    per_prob = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("name"), F.lit(float(probs[n])).alias("q"),
+                 F.col("b")[2 * i].alias("lo"), F.col("b")[2 * i + 1].alias("hi"))
+        for i, n in enumerate(names)]))
+    brackets = sketch.select(*keys, "k", per_prob.alias("p")).select(*keys, "k", "p.*")
+    k = F.col("k").cast("double")
+    q = F.col("q")
+    pos = (F.ceil(q * k) - 1) if lower else (q * (k - 1))
+    brackets = brackets.select(*keys, "name", "q", "lo", "hi", "k",
+                               F.greatest(F.lit(0.0), pos.cast("double")).alias("pos"))
+    joined = long.join(brackets, list(keys), "inner")
+    below = joined.groupBy(*keys, "name").agg(
+        F.count_if(F.col("value") < F.col("lo")).alias("below"))
+    inside = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
+    w = Window.partitionBy(*keys, "name").orderBy("value")
+    ranked = (inside.withColumn("r", F.row_number().over(w) - 1)
+                    .join(below, [*keys, "name"], "inner")
+                    .withColumn("rank", F.col("r") + F.col("below")))
+    r0 = F.floor(F.col("pos")).cast("long")
+    r1 = F.ceil(F.col("pos")).cast("long")
+    picked = ranked.groupBy(*keys, "name", "pos").agg(
+        F.max(F.when(F.col("rank") == r0, F.col("value"))).alias("v0"),
+        F.max(F.when(F.col("rank") == r1, F.col("value"))).alias("v1"))
+    frac = F.col("pos") - F.floor(F.col("pos"))
+    value = F.col("v0") + (F.col("v1") - F.col("v0")) * frac
+    found = picked.where(F.col("v0").isNotNull() & F.col("v1").isNotNull())
+    wide = found.groupBy(*keys).pivot("name", names).agg(F.first(value))
+    # Groups whose bracket missed (sketch outside its bound): exact aggregate.
+    complete = F.lit(True)
+    for n in names:
+        complete = complete & F.col(f"`{n}`").isNotNull()
+    done = wide.where(complete)
+    rest = long.join(done.select(*keys), list(keys), "left_anti")
+    return done.unionByName(_plain(rest, keys, probs, lower))
+
+
+def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,
+                    lower: bool = False, group_limit: int = GROUP_LIMIT,
+                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+    """Exact quantiles of ``value`` per group of ``keys`` (NULL values ignored).
+
+    Interpolated at position ``q * (k - 1)`` of the ``k`` sorted values, or with
+    ``lower=True`` the value at rank ``ceil(q * k) - 1``.  Groups without values
+    are absent from the result.
+    """
+    long = long.select(*keys, "value").where(F.col("value").isNotNull())
+    biggest = long.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if biggest <= group_limit:
+        return _plain(long, keys, probs, lower)
+    return _bracketed(long, keys, probs, lower, accuracy)
+
+
+def approx_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,
+                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Actual values whose rank is within ``k / accuracy`` of ``q * (k - 1)``."""
+    arr = F.percentile_approx("value", [float(q) for q in probs.values()], accuracy)
+    agg = long.groupBy(*keys).agg(arr.alias("__q"))
+    return agg.select(*keys, *[F.col("__q")[i].alias(n) for i, n in enumerate(probs)])

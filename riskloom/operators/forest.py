@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import lower_quantile
+from ..functions.quantiles import exact_quantiles
 from ..session import ship_package
 from .statements import ANOMALY_FEATURES, small_side
 
@@ -280,8 +280,9 @@ def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
 
 
 def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Per dataset, the lower ``contamination`` quantile of the raw scores."""
-    return raw.groupBy("dataset_id").agg(lower_quantile("raw", contamination).alias("offset"))
+    """Per dataset, the exact lower ``contamination`` quantile of the raw scores."""
+    long = raw.select("dataset_id", F.col("raw").alias("value"))
+    return exact_quantiles(long, ["dataset_id"], {"offset": contamination}, lower=True)
 
 
 def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:

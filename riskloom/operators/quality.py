@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import finite, py_list_literal, unix_day_seconds
-from ..functions.quantiles import DEFAULT_ACCURACY
+from ..functions.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
 from ..sources.tables import AMOUNTS, NUMERIC_COLUMNS, STATEMENT_COLUMNS
 from ..sources.uploads import (REQUIRED_COLUMNS, header_columns, long_fields, parse_by_name,
                                parse_cik, parse_date, split_uploads, is_non_finite_word,
@@ -76,37 +76,41 @@ def _numeric_long(rows: DataFrame) -> DataFrame:
     return wide.unpivot(["dataset_id"], list(NUMERIC_COLUMNS), "column_name", "value")
 
 
+def _quantiles(long: DataFrame, keys, probs, approx: bool, accuracy: int) -> DataFrame:
+    if approx:
+        return approx_quantiles(long, keys, probs, accuracy=accuracy)
+    return exact_quantiles(long, keys, probs)
+
+
 def numeric_summary(rows: DataFrame, *, approx: bool = False,
                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per dataset and numeric column."""
     long = _numeric_long(rows)
     v = F.col("value")
-    qs = [0.25, 0.5, 0.75]
-    q = F.percentile_approx(v, qs, accuracy) if approx else F.percentile(v, F.array(*map(F.lit, qs)))
-    agg = long.groupBy("dataset_id", "column_name").agg(
+    keys = ["dataset_id", "column_name"]
+    moments = long.groupBy(*keys).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), q.alias("__q"), F.max(v).alias("max"))
-    return agg.select("dataset_id", "column_name", "count", "mean", "std", "min",
-                      F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"),
-                      F.col("__q")[2].alias("p75"), "max")
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    qs = _quantiles(long, keys, {"p25": 0.25, "p50": 0.5, "p75": 0.75}, approx, accuracy)
+    return moments.join(qs, keys, "left").select(*keys, "count", "mean", "std", "min", "p25",
+                                                  "p50", "p75", "max")
 
 
 def iqr_outliers(rows: DataFrame, *, k: float = 1.5, approx: bool = False,
                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quartile fences per dataset and numeric column and the count of values outside them."""
     long = _numeric_long(rows)
+    keys = ["dataset_id", "column_name"]
     v = F.col("value")
-    qs = [0.25, 0.75]
-    q = F.percentile_approx(v, qs, accuracy) if approx else F.percentile(v, F.array(*map(F.lit, qs)))
-    fences = (long.groupBy("dataset_id", "column_name").agg(q.alias("__q"))
-                  .select("dataset_id", "column_name", F.col("__q")[0].alias("p25"),
-                          F.col("__q")[1].alias("p75")))
+    fences = _quantiles(long, keys, {"p25": 0.25, "p75": 0.75}, approx, accuracy)
+    groups = long.select(*keys).distinct()
+    fences = groups.join(fences, keys, "left")
     iqr = F.col("p75") - F.col("p25")
     outside = (v < F.col("p25") - F.lit(k) * iqr) | (v > F.col("p75") + F.lit(k) * iqr)
-    counts = (long.join(small_side(fences), ["dataset_id", "column_name"], "inner")
-                  .groupBy("dataset_id", "column_name", "p25", "p75")
+    counts = (long.join(small_side(fences), keys, "inner")
+                  .groupBy(*keys, "p25", "p75")
                   .agg(F.count_if(F.coalesce(outside, F.lit(False))).alias("outliers")))
-    return counts.select("dataset_id", "column_name", "p25", "p75", "outliers")
+    return counts.select(*keys, "p25", "p75", "outliers")
 
 
 def categorical_summary(rows: DataFrame, column: str = "name") -> DataFrame:
@@ -126,14 +130,15 @@ def categorical_summary(rows: DataFrame, column: str = "name") -> DataFrame:
 
 def date_summary(rows: DataFrame, *, approx: bool = False) -> DataFrame:
     """count, mean, min, quartiles and max of the period-end dates, in epoch seconds."""
-    s = unix_day_seconds("ddate")
-    qs = [0.25, 0.5, 0.75]
-    q = F.percentile_approx(s, qs) if approx else F.percentile(s, F.array(*map(F.lit, qs)))
-    agg = rows.groupBy("dataset_id").agg(
-        F.count(s).alias("count"), F.avg(s).alias("mean_s"), F.min(s).alias("min_s"),
-        q.alias("__q"), F.max(s).alias("max_s"))
-    return agg.select("dataset_id", "count", "mean_s", "min_s", F.col("__q")[0].alias("p25_s"),
-                      F.col("__q")[1].alias("p50_s"), F.col("__q")[2].alias("p75_s"), "max_s")
+    long = rows.select("dataset_id", unix_day_seconds("ddate").alias("value"))
+    v = F.col("value")
+    moments = long.groupBy("dataset_id").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean_s"), F.min(v).alias("min_s"),
+        F.max(v).alias("max_s"))
+    qs = _quantiles(long, ["dataset_id"], {"p25_s": 0.25, "p50_s": 0.5, "p75_s": 0.75}, approx,
+                    DEFAULT_ACCURACY)
+    return moments.join(qs, "dataset_id", "left").select(
+        "dataset_id", "count", "mean_s", "min_s", "p25_s", "p50_s", "p75_s", "max_s")
 
 
 def approx_company_counts(rows: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import GROUP_LIMIT, exact_quantiles
 from ..functions.sqltext import EPS_SQL, finite, ratio, run_sql
 from ..sources.tables import AMOUNTS
 
@@ -123,17 +124,36 @@ def m_score_sql(prefix: str = "") -> str:
     return " + ".join(f"{w!r}D * {prefix}{k}" for k, w in M_SCORE_WEIGHTS.items())
 
 
-def dataset_stats(features: DataFrame, *, approx: bool = False,
-                  accuracy: int = 10000) -> DataFrame:
+def dataset_stats(features: DataFrame, *, approx: bool = False, accuracy: int = 10000,
+                  group_limit: int = GROUP_LIMIT) -> DataFrame:
     """Per dataset, for each anomaly feature before filling: median, count, mean,
-    population variance, min and max, plus the dataset row count."""
+    population variance, min and max, plus the dataset row count.
+
+    Medians are exact (interpolated) unless ``approx``.  When every dataset has at
+    most ``group_limit`` rows they come from the same single aggregation;
+    otherwise from the bracketed exact order statistic, joined by dataset.
+    """
     aggs = ["count(1) AS rows"]
     for f in ANOMALY_FEATURES:
-        med = f"percentile_approx({f}, 0.5D, {accuracy})" if approx else f"median({f})"
-        aggs += [f"{med} AS med_{f}", f"count({f}) AS k_{f}", f"avg({f}) AS mean_{f}",
-                 f"var_pop({f}) AS var_{f}", f"min({f}) AS min_{f}", f"max({f}) AS max_{f}"]
-    return run_sql(f"SELECT dataset_id, {', '.join(aggs)} FROM {{f}} GROUP BY dataset_id",
-                   f=features)
+        aggs += [f"count({f}) AS k_{f}", f"avg({f}) AS mean_{f}", f"var_pop({f}) AS var_{f}",
+                 f"min({f}) AS min_{f}", f"max({f}) AS max_{f}"]
+    if approx:
+        meds = [f"percentile_approx({f}, 0.5D, {accuracy}) AS med_{f}" for f in ANOMALY_FEATURES]
+        single = True
+    else:
+        biggest = features.groupBy("dataset_id").count().agg(F.max("count")).first()[0] or 0
+        single = biggest <= group_limit
+        meds = [f"median({f}) AS med_{f}" for f in ANOMALY_FEATURES] if single else []
+    stats = run_sql(f"SELECT dataset_id, {', '.join(aggs + meds)} FROM {{f}} GROUP BY dataset_id",
+                    f=features)
+    if single:
+        return stats
+    long = features.select("dataset_id", *ANOMALY_FEATURES).unpivot(
+        ["dataset_id"], list(ANOMALY_FEATURES), "feature", "value")
+    med = exact_quantiles(long, ["dataset_id", "feature"], {"med": 0.5}, group_limit=0)
+    wide = med.groupBy("dataset_id").pivot("feature", list(ANOMALY_FEATURES)).agg(F.first("med"))
+    wide = wide.select("dataset_id", *[F.col(f).alias(f"med_{f}") for f in ANOMALY_FEATURES])
+    return stats.join(wide, "dataset_id", "left")
 
 
 def filled_moments(stats: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import exact_quantiles
 from ..functions.rules import m_score_band_sql
 from ..operators import calls as call_ops
 from ..operators import forest as forest_ops
@@ -183,7 +184,11 @@ def assess_targets(spark: SparkSession, base: str) -> DataFrame:
     requests = tables.target_requests(spark, base)
     wanted = requests.select("dataset_id", "cik").where(F.col("cik").isNotNull()).distinct()
     rows = p.filled.join(wanted, list(COMPANY), "left_semi")
-    own = rows.groupBy(*COMPANY).agg(*[F.median(f).alias(f"own_{f}") for f in ANOMALY_FEATURES])
+    long = rows.select(*COMPANY, *ANOMALY_FEATURES).unpivot(
+        list(COMPANY), list(ANOMALY_FEATURES), "feature", "value")
+    own = (exact_quantiles(long, [*COMPANY, "feature"], {"med": 0.5})
+           .groupBy(*COMPANY).pivot("feature", list(ANOMALY_FEATURES)).agg(F.first("med")))
+    own = own.select(*COMPANY, *[F.col(f).alias(f"own_{f}") for f in ANOMALY_FEATURES])
     rows = rows.join(own, list(COMPANY), "left")
     for f in ANOMALY_FEATURES:
         rows = rows.withColumn(f"med_{f}", F.coalesce(F.col(f"own_{f}"), F.col(f"med_{f}")))
