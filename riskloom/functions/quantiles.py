@@ -99,15 +99,19 @@ def _bracketed(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float],
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,
                     lower: bool = False, group_limit: int = GROUP_LIMIT,
-                    accuracy: int = BRACKET_ACCURACY) -> DataFrame:
+                    accuracy: int = BRACKET_ACCURACY,
+                    largest_group: int | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (NULL values ignored).
 
     Interpolated at position ``q * (k - 1)`` of the ``k`` sorted values, or with
     ``lower=True`` the value at rank ``ceil(q * k) - 1``.  Groups without values
-    are absent from the result.
+    are absent from the result.  ``largest_group`` (an upper bound on any group's
+    size, when the caller knows one) saves the job that measures it.
     """
     long = long.select(*keys, "value").where(F.col("value").isNotNull())
-    biggest = long.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    biggest = largest_group
+    if biggest is None:
+        biggest = long.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     if biggest <= group_limit:
         return _plain(long, keys, probs, lower)
     return _bracketed(long, keys, probs, lower, accuracy)

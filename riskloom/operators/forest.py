@@ -279,15 +279,18 @@ def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
                 .applyInPandas(_score_fn(), RAW_SCHEMA))
 
 
-def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION,
+                  largest_dataset: int | None = None) -> DataFrame:
     """Per dataset, the exact lower ``contamination`` quantile of the raw scores."""
     long = raw.select("dataset_id", F.col("raw").alias("value"))
-    return exact_quantiles(long, ["dataset_id"], {"offset": contamination}, lower=True)
+    return exact_quantiles(long, ["dataset_id"], {"offset": contamination}, lower=True,
+                           largest_group=largest_dataset)
 
 
-def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION,
+                   largest_dataset: int | None = None) -> DataFrame:
     """``anomaly_score = raw - offset`` (0 without a model) and ``anomaly_flag`` (-1 below 0, else 1)."""
-    offsets = small_side(score_offsets(raw, contamination))
+    offsets = small_side(score_offsets(raw, contamination, largest_dataset))
     scored = raw.join(offsets, "dataset_id", "left")
     score = F.coalesce(F.col("raw") - F.col("offset"), F.lit(0.0))
     return scored.select("dataset_id", "cik", "seq", "is_latest", score.alias("anomaly_score"),

@@ -194,7 +194,7 @@ def assess_targets(spark: SparkSession, base: str) -> DataFrame:
         rows = rows.withColumn(f"med_{f}", F.coalesce(F.col(f"own_{f}"), F.col(f"med_{f}")))
     z = anomaly_inputs(rows.drop(*[f"own_{f}" for f in ANOMALY_FEATURES]))
     raw = forest_ops.raw_scores(z, p.forest, p.moments)
-    scored = raw.join(p.offsets, "dataset_id", "left")
+    scored = raw.join(p.offsets, "dataset_id", "left")  # offsets of the whole dataset
     score = F.coalesce(F.col("raw") - F.col("offset"), F.lit(0.0))
     signals = scored.where(F.col("is_latest")).select(
         *COMPANY, score.alias("anomaly_score"),
@@ -285,6 +285,8 @@ def approx_company_counts(spark: SparkSession, base: str) -> DataFrame:
 def ingest_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Typed statement rows from every upload, written partitioned by dataset."""
     typed = ingest(tables.upload_lines(spark, base))
+    # One file per upload, written by parallel tasks.
+    typed = typed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "dataset_id")
     out = write_table(typed, fresh_path(spark, "uploads"), partition_by="dataset_id")
     return out.select("dataset_id", "line_no", *tables.STATEMENT_COLUMNS)
 

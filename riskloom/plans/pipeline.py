@@ -85,8 +85,9 @@ class RiskPipeline:
 
     @cached_property
     def anomaly_rows(self) -> DataFrame:
-        """Filled and standardised anomaly features, with the dataset row count."""
-        return anomaly_inputs(self.filled)
+        """Filled and standardised anomaly features, with the dataset row count; written
+        once, read by the forest fit and by the scoring."""
+        return self._materialize(anomaly_inputs(self.filled), "anomaly_rows")
 
     @cached_property
     def forest(self) -> DataFrame:
@@ -99,13 +100,18 @@ class RiskPipeline:
         return self._materialize(
             forest_ops.raw_scores(self.anomaly_rows, self.forest, self.moments), "raw_scores")
 
+    @cached_property
+    def largest_dataset(self) -> int:
+        """Row count of the largest dataset, read from the cached statistics."""
+        return int(self.moments.agg(F.max("rows")).first()[0] or 0)
+
     @cached_property
     def anomaly_scores(self) -> DataFrame:
-        return forest_ops.anomaly_scores(self.raw, self.contamination)
+        return forest_ops.anomaly_scores(self.raw, self.contamination, self.largest_dataset)
 
     @cached_property
     def offsets(self) -> DataFrame:
-        return forest_ops.score_offsets(self.raw, self.contamination)
+        return forest_ops.score_offsets(self.raw, self.contamination, self.largest_dataset)
 
     @cached_property
     def signals(self) -> DataFrame:

@@ -28,8 +28,15 @@ def build_session(app_name: str = "riskloom", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Window and model stages are CPU-heavy for their bytes: do not let adaptive
+        # coalescing squeeze a small shuffle into one task.  At scale partitions are
+        # far above this size, so the setting only matters for small inputs.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Exact percentiles keep a value map per group; with many groups per task the
+        # default (128) switches to slow sort-based aggregation.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
