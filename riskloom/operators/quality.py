@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import finite, py_list_literal, unix_day_seconds
 from ..functions.quantiles import DEFAULT_ACCURACY, approx_quantiles, exact_quantiles
-from ..sources.tables import AMOUNTS, NUMERIC_COLUMNS, STATEMENT_COLUMNS
+from ..sources.tables import AMOUNTS, NUMERIC_COLUMNS, STATEMENT_COLUMNS, spread
 from ..sources.uploads import (REQUIRED_COLUMNS, header_columns, long_fields, parse_by_name,
                                parse_cik, parse_date, split_uploads, is_non_finite_word,
                                parse_amount)
@@ -71,7 +71,7 @@ def duplicate_rate(rows: DataFrame, limit: float = DUPLICATE_LIMIT) -> DataFrame
 
 
 def _numeric_long(rows: DataFrame) -> DataFrame:
-    wide = rows.select("dataset_id", *[finite(F.col(c).cast("double")).alias(c)
+    wide = spread(rows).select("dataset_id", *[finite(F.col(c).cast("double")).alias(c)
                                        for c in NUMERIC_COLUMNS])
     return wide.unpivot(["dataset_id"], list(NUMERIC_COLUMNS), "column_name", "value")
 

@@ -7,7 +7,7 @@ mix and one failed dataset never stops the others.
 
 Storage layout below ``store`` (one folder per batch; a new batch starts empty):
 
-* ``assessments`` - the assessment rows of every successful dataset with its ``run_id``
+* ``assessments`` - the assessment rows of every successful dataset, partitioned by ``run_id``
 * ``outcomes``    - one row per dataset: status, error, companies
 * ``failures``    - the failed datasets with their error
 * ``summary``     - JSON: total, succeeded, failed, start and end of the batch
@@ -71,7 +71,9 @@ def assess_datasets(spark: SparkSession, base: str, batch_id: str | None = None,
     try:
         assessed = pipeline.assessment.withColumn(
             "run_id", F.concat(F.lit(batch_id + ":"), F.col("dataset_id")))
-        write_table(assessed, f"{store}/assessments")
+        # One partition per run; a replayed run replaces exactly its own partition.
+        (assessed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("run_id").parquet(f"{store}/assessments"))
     finally:
         pipeline.unpersist()
     write_table(outcomes.where(F.col("status") == "failed")

@@ -41,3 +41,14 @@ def model_calls(spark: SparkSession, base: str) -> DataFrame:
 
 def run_events(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "run_events")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it has fewer partitions than the
+    cluster's parallelism (a small input read from one or two files), so that
+    CPU-heavy per-row work that follows uses every core.  Large inputs already
+    have many partitions and pass through unchanged, without a shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import finite
-from .tables import AMOUNTS, STATEMENT_COLUMNS
+from .tables import AMOUNTS, STATEMENT_COLUMNS, spread
 
 # One CSV field after a separating comma: a quoted field (with any trailing text) or plain text.
 _FIELD = r',("(?:[^"]++|"")*+"[^,]*|[^,]*)'
@@ -65,7 +65,8 @@ def split_fields(line: Column) -> Column:
 def split_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(headers, data): ``headers`` has ``dataset_id, header`` (array of names as
     written); ``data`` has ``dataset_id, line_no, fields`` for each non-empty data line."""
-    cleaned = lines.select("dataset_id", "line_no", clean_line(F.col("text")).alias("line"))
+    cleaned = spread(lines).select("dataset_id", "line_no",
+                                   clean_line(F.col("text")).alias("line"))
     headers = (cleaned.where(F.col("line_no") == 0)
                       .select("dataset_id", split_fields(F.col("line")).alias("header")))
     data = (cleaned.where((F.col("line_no") > 0) & (F.col("line") != ""))
