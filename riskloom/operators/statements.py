@@ -28,8 +28,9 @@ INDICES = ("dsri", "gmi", "sgi", "tata")
 ANOMALY_FEATURES = ("dsri", "gmi", "sgi", "tata", "debt_to_equity", "profit_margin")
 # Beneish-style proxy weights of the four indices, in index order.
 M_SCORE_WEIGHTS = {"dsri": 0.9, "gmi": 0.5, "sgi": 0.7, "tata": 1.2}
-# Broadcast a per-dataset statistics table only up to this many rows.
-MAX_BROADCAST_ROWS = 2_000_000
+# Broadcast a statistics table only up to this estimated size (16 bytes per cell).
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_CELL_BYTES = 16
 
 _PARTITION = "PARTITION BY dataset_id, cik"
 _ORDER = "ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in ROW_ORDER)
@@ -176,10 +177,12 @@ def filled_moments(stats: DataFrame) -> DataFrame:
     return run_sql(f"SELECT {', '.join(cols)} FROM {{s}}", s=stats)
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Cache a statistics table and mark it for broadcast when its row count is bounded."""
+def small_side(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Cache a statistics table and mark it for broadcast when its measured row count
+    times its width stays under ``max_bytes``; beyond that the join shuffles."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    estimate = df.count() * max(1, len(df.columns)) * _CELL_BYTES
+    return F.broadcast(df) if estimate <= max_bytes else df
 
 
 def attach_dataset_stats(features: DataFrame, stats: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import finite
+from ..functions.sqltext import lit
 from .tables import AMOUNTS, STATEMENT_COLUMNS, spread
 
 # One CSV field after a separating comma: a quoted field (with any trailing text) or plain text.
@@ -114,15 +115,48 @@ def parse_value(name: str, v: Column) -> Column:
     return parse_amount(v)
 
 
+def header_positions(headers: DataFrame) -> DataFrame:
+    """Per upload, the 1-based position of each statement column in its header (0 if absent)."""
+    return headers.selectExpr("dataset_id", "header", *[
+        f"CAST(array_position(header, {lit(c)}) AS INT) AS pos_{c}" for c in STATEMENT_COLUMNS])
+
+
 def typed_rows(bound: DataFrame) -> DataFrame:
-    """One typed statement row per data line of ``bind_fields`` output."""
-    cols = [parse_value(c, field_of(c)).alias(c) for c in STATEMENT_COLUMNS]
-    return bound.select("dataset_id", "line_no", *cols)
+    """One typed statement row per data line; ``bound`` carries ``fields`` and the
+    ``pos_*`` columns of ``header_positions``.
+
+    Staged projections evaluate each field's extraction, trimming, pattern test
+    and cast once (the optimizer keeps stages apart rather than repeat costly
+    expressions).
+    """
+    raw = bound.selectExpr("dataset_id", "line_no", *[
+        f"nullif(CASE WHEN pos_{c} > 0 THEN try_element_at(fields, pos_{c}) END, '') AS v_{c}"
+        for c in STATEMENT_COLUMNS])
+    trimmed = raw.selectExpr("dataset_id", "line_no", *[
+        f"regexp_replace(v_{c}, {lit(_OUTER_SPACE)}, '') AS v_{c}" if c in AMOUNTS else f"v_{c}"
+        for c in STATEMENT_COLUMNS])
+    cast = []
+    for c in STATEMENT_COLUMNS:
+        v = f"v_{c}"
+        if c == "cik":
+            cast.append(f"CASE WHEN {v} RLIKE {lit(_DIGITS)} THEN try_cast({v} AS BIGINT) END AS cik")
+        elif c == "ddate":
+            cast.append(f"coalesce(CASE WHEN {v} RLIKE {lit(_DAY_FIRST)} THEN "
+                        f"try_to_date({v}, 'd/M/yyyy') END, CASE WHEN {v} RLIKE {lit(_ISO_DATE)} "
+                        f"THEN try_to_date({v}, 'yyyy-MM-dd') END) AS ddate")
+        elif c == "name":
+            cast.append(f"{v} AS name")
+        else:
+            cast.append(f"CASE WHEN {v} RLIKE {lit(_NUMBER)} THEN try_cast({v} AS DOUBLE) END AS x_{c}")
+    typed = trimmed.selectExpr("dataset_id", "line_no", *cast)
+    return typed.selectExpr("dataset_id", "line_no", "cik", "ddate", *[
+        f"CASE WHEN NOT isnan(x_{a}) AND abs(x_{a}) != double('inf') THEN x_{a} END AS {a}"
+        for a in AMOUNTS], "name")
 
 
 def ingest(lines: DataFrame) -> DataFrame:
     headers, data = split_uploads(lines)
-    return typed_rows(bind_fields(data, headers))
+    return typed_rows(data.join(header_positions(headers), "dataset_id", "inner"))
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
