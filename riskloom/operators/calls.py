@@ -41,9 +41,15 @@ def approx_latency_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFra
                       F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
 
 
+def hour_start(ts):
+    """Start of the hour of a wall-clock timestamp, kept without a time zone."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
+
+
 def hourly_call_metrics(calls: DataFrame) -> DataFrame:
     """Calls, tokens and latency per hour window and model (input already de-duplicated)."""
-    window_start = F.date_trunc("hour", F.col("called_at")).alias("window_start")
+    window_start = hour_start(F.col("called_at")).alias("window_start")
     return calls.groupBy(window_start, "model").agg(
         F.count(F.lit(1)).alias("calls"),
         F.coalesce(F.sum(F.col("token_usage.total_tokens").cast("long")), F.lit(0))

@@ -42,7 +42,7 @@ CONTAMINATION = 0.02
 SEED = 42
 POOL_FACTOR = 1.5
 ROWS_PER_BUCKET = 25_000
-_SCORE_CHUNK = 2048
+_SCORE_CHUNK = 512
 EULER_GAMMA = 0.5772156649
 
 Z_COLUMNS = tuple(f"z_{f}" for f in ANOMALY_FEATURES)
@@ -212,7 +212,8 @@ def _walk_tables(feat: np.ndarray, thr: np.ndarray, size: np.ndarray):
     left = (np.where(leaf, ids[None, :], 2 * ids[None, :] + 1) + offs).ravel()
     depth = np.floor(np.log2(ids + 1.0))[None, :]
     path = (depth + average_path_length(size)).ravel()
-    return offs.T, split_feature, threshold, left, path
+    return (offs.T.astype(np.int32), split_feature.astype(np.int32), threshold,
+            left.astype(np.int32), path)
 
 
 def mean_path_lengths(X: np.ndarray, feat: np.ndarray, thr: np.ndarray,
@@ -226,7 +227,7 @@ def mean_path_lengths(X: np.ndarray, feat: np.ndarray, thr: np.ndarray,
         block = np.nan_to_num(X[start:start + _SCORE_CHUNK], nan=0.0)
         r, d = block.shape
         flat = block.ravel()
-        rowbase = (np.arange(r, dtype=np.int64) * d)[:, None]
+        rowbase = (np.arange(r, dtype=np.int32) * d)[:, None]
         idx = np.broadcast_to(offs, (r, T)).copy()
         for _ in range(steps):
             xv = flat.take(rowbase + split_feature.take(idx))

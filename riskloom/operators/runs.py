@@ -38,8 +38,8 @@ def outcome(has_failed, has_completed):
 
 
 def finish_durations(state: DataFrame) -> DataFrame:
-    duration = (F.unix_micros(F.col("ended_at").cast("timestamp"))
-                - F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1e6)
+    # Wall-clock difference of the two timestamps, independent of the session time zone.
+    duration = F.expr("timestampdiff(MICROSECOND, started_at, ended_at)") / F.lit(1e6)
     return state.select("run_id", "batch_id", "dataset_id", "started_at", "ended_at",
                         duration.cast("double").alias("duration_s"),
                         outcome(F.col("has_failed"), F.col("has_completed")).alias("outcome"),
