@@ -177,17 +177,14 @@ def sampling_pool(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MA
 
 
 def _python_partitions(df: DataFrame) -> int:
-    """Task count for the Python stages: four tasks per shuffle partition slot.
+    """Task count for the Python stages: four tasks per core of the cluster.
 
     The shuffles feeding them use an explicit ``repartition(n, keys)``, which
     adaptive execution does not coalesce: the forest work is CPU-bound, so it
     should spread over all cores even when the shuffled bytes are few, and
     several small tasks per core even out datasets of unequal size.
     """
-    spark = df.sparkSession
-    slots = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                spark.sparkContext.defaultParallelism)
-    return 4 * slots
+    return 4 * max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit_forest(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,

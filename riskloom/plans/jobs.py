@@ -285,8 +285,9 @@ def approx_company_counts(spark: SparkSession, base: str) -> DataFrame:
 def ingest_uploads(spark: SparkSession, base: str) -> DataFrame:
     """Typed statement rows from every upload, written partitioned by dataset."""
     typed = ingest(tables.upload_lines(spark, base))
-    # One file per upload, written by parallel tasks.
-    typed = typed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "dataset_id")
+    # Few files per upload, written by parallel tasks; adaptive execution splits a
+    # very large upload over several tasks instead of one.
+    typed = typed.hint("rebalance", "dataset_id")
     out = write_table(typed, fresh_path(spark, "uploads"), partition_by="dataset_id")
     return out.select("dataset_id", "line_no", *tables.STATEMENT_COLUMNS)
 
