@@ -1,5 +1,7 @@
 """Spark jobs agree with the reference SQL run by DuckDB on the same tables."""
 
+import os
+
 import pytest
 
 from riskloom.plans import jobs
@@ -35,8 +37,11 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, name, sql, key):
-    base = data_dir("sf0.001")
+def test_matches_reference_sql(spark, data_root, folder, name, sql, key):
+    base = data_dir(folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
     problems = compare(getattr(jobs, name)(spark, base), base, sql, key, rel=1e-7, abs_=1e-9)
     assert not problems, problems[:5]
