@@ -56,7 +56,33 @@ def build_panel(rows: DataFrame) -> DataFrame:
     return sanitize_amounts(rows).where("cik IS NOT NULL AND ddate IS NOT NULL")
 
 
-def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True) -> DataFrame:
+# A company history longer than this is treated as possibly hot (see ``feature_table``).
+HOT_COMPANY_ROWS = 1_000_000
+# Copies of one row expanded per task on the collapsed path.
+COPIES_PER_CHUNK = 100_000
+
+
+def largest_company(rows: DataFrame) -> int:
+    """Row count of the largest company history (a two-column scan and a partial aggregate)."""
+    sizes = rows.where("cik IS NOT NULL AND ddate IS NOT NULL").groupBy("dataset_id", "cik").count()
+    return int(sizes.agg(F.max("count")).first()[0] or 0)
+
+
+def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
+                  hot_company_rows: int | None = HOT_COMPANY_ROWS) -> DataFrame:
+    """Every panel row with its features, raw manipulation indices and company aggregates.
+
+    When some company history exceeds ``hot_company_rows`` (``None`` skips the
+    check), the history windows run over distinct rows with copy counts and the
+    copies are expanded afterwards (``collapsed_feature_table``), so a company
+    made of a huge group of repeated rows does not land in one task.
+    """
+    if hot_company_rows is not None and largest_company(rows) > hot_company_rows:
+        return collapsed_feature_table(rows, lookback=lookback, ffill=ffill)
+    return windowed_feature_table(rows, lookback=lookback, ffill=ffill)
+
+
+def windowed_feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True) -> DataFrame:
     """Every panel row with its features, raw manipulation indices and company aggregates.
 
     Added columns: ``seq`` (1-based position in the company history), ``n``
@@ -120,6 +146,121 @@ FROM step3"""
     return run_sql(text, rows=rows)
 
 
+def collapsed_feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
+                            copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """``windowed_feature_table`` computed over distinct rows with copy counts.
+
+    Exact copies of a row are adjacent in company order, so every per-row value
+    of the j-th copy follows from its distinct row: its previous row is the
+    previous distinct row for j = 1 and the row itself afterwards; its change of
+    filled revenue is the distinct row's change for j = 1 and ``f / f - 1``
+    afterwards; its trailing frame is the tail of the expanded sequence before
+    the distinct row followed by the copies so far.  The copies are grouped
+    map-side before the shuffle, and large copy groups are expanded in chunks
+    spread over tasks.  Results equal ``windowed_feature_table``.
+    """
+    L = int(lookback)
+    base_cols = list(rows.columns)
+
+    def last(arr: str, k: int) -> str:
+        return f"slice({arr}, greatest(size({arr}) - {k} + 1, 1), {k})"
+
+    clean = ", ".join(f"{finite(c)} AS {c}" if c in AMOUNTS else c for c in base_cols)
+    distinct = run_sql(f"""
+SELECT {', '.join(base_cols)}, count(1) AS copies
+FROM (SELECT {clean} FROM {{rows}} WHERE cik IS NOT NULL AND ddate IS NOT NULL)
+GROUP BY {', '.join(base_cols)}""", rows=rows)
+    filled = "last(revenue, true) OVER upto" if ffill else "revenue"
+    tail_len = max(L - 1, 0)
+    tail = (last(f"concat(array(p), array_repeat(z, CAST(least(copies, {L}) - 1 AS INT)))",
+                 tail_len) if tail_len else "CAST(array() AS ARRAY<DOUBLE>)")
+    before = (last(f"flatten(collect_list(own_tail) OVER (PARTITION BY dataset_id, cik {_ORDER} "
+                   f"ROWS BETWEEN {tail_len} PRECEDING AND 1 PRECEDING))", tail_len)
+              if tail_len else "CAST(array() AS ARRAY<DOUBLE>)")
+    per_distinct = run_sql(f"""
+WITH step1 AS (
+  SELECT *,
+    coalesce(sum(copies) OVER (PARTITION BY dataset_id, cik {_ORDER}
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before_n,
+    sum(copies) OVER whole AS n,
+    (lead(1) OVER w) IS NULL AS is_last,
+    lag(revenue) OVER w AS prev_revenue_d,
+    {filled} AS filled_revenue,
+    {ratio('revenue - cogs', 'revenue')} AS curr_gm,
+    lag({ratio('revenue - cogs', 'revenue')}) OVER w AS prev_gm_d,
+    {ratio('receivables', 'revenue')} AS rr,
+    lag({ratio('receivables', 'revenue')}) OVER w AS prev_rr_d
+  FROM {{d}}
+  {_windows(L)}
+),
+step2 AS (
+  SELECT *,
+    try_divide(filled_revenue, lag(filled_revenue) OVER w) - 1.0D AS p,
+    try_divide(filled_revenue, filled_revenue) - 1.0D AS z,
+    (lag(filled_revenue) OVER w = 0 AND filled_revenue != 0) AS zero_jump
+  FROM step1
+  {_windows(L)}
+),
+step3 AS (
+  SELECT *, {tail} AS own_tail FROM step2
+)
+SELECT *,
+  {before} AS tail_before,
+  count(p) OVER whole AS n_p, avg(p) OVER whole AS mean_p, var_pop(p) OVER whole AS var_p,
+  sum(CASE WHEN z IS NOT NULL THEN copies - 1 ELSE 0 END) OVER whole AS n_z,
+  max(CAST(zero_jump AS INT)) OVER whole AS any_jump
+FROM step3
+{_windows(L)}""", d=distinct)
+    small = per_distinct.where(f"copies <= {int(copies_per_chunk)}").selectExpr(
+        "*", "explode(sequence(1, CAST(copies AS INT))) AS j")
+    chunked = (per_distinct.where(f"copies > {int(copies_per_chunk)}")
+               .selectExpr("*", f"explode(sequence(0, CAST((copies - 1) DIV {int(copies_per_chunk)} "
+                                f"AS INT))) AS chunk")
+               .repartition("dataset_id", "cik", "before_n", "chunk")
+               .selectExpr("* EXCEPT (chunk)",
+                           f"explode(sequence(chunk * {int(copies_per_chunk)} + 1, CAST(least("
+                           f"(chunk + 1) * {int(copies_per_chunk)}, copies) AS INT))) AS j"))
+    expanded = small.unionByName(chunked)
+    frame = "filter(" + last(f"concat(tail_before, array(p), array_repeat(z, CAST(least(j - 1, "
+                             f"{L}) AS INT)))", L) + ", x -> x IS NOT NULL)"
+    total = "CAST(n_p + n_z AS DOUBLE)"
+    m2 = f"(n_p * var_p + mean_p * mean_p * n_p * try_divide(n_z, {total}))"
+    spread = (f"CASE WHEN any_jump = 1 THEN 0.0D WHEN n_p + n_z < 2 OR n_p = 0 THEN 0.0D "
+              f"ELSE sqrt(try_divide({m2}, {total} - 1.0D)) END")
+    out = run_sql(f"""
+SELECT *,
+  CASE WHEN size(vals) >= 2 THEN sqrt(aggregate(vals, 0.0D, (a, x) -> a + (x - mean_v) * (x - mean_v))
+                                      / (size(vals) - 1)) END AS revenue_volatility,
+  CASE WHEN size(vals) >= 1 THEN mean_v END AS revenue_trend
+FROM (
+  SELECT *, try_divide(aggregate(vals, 0.0D, (a, x) -> a + x), size(vals)) AS mean_v
+  FROM (
+    SELECT *, {frame} AS vals,
+      CAST(before_n + j AS INT) AS seq,
+      is_last AND j = copies AS is_latest,
+      CASE WHEN j = 1 THEN prev_revenue_d ELSE revenue END AS prev_revenue,
+      CASE WHEN j = 1 THEN prev_gm_d ELSE curr_gm END AS prev_gm,
+      CASE WHEN j = 1 THEN prev_rr_d ELSE rr END AS prev_rr,
+      CASE WHEN j = 1 THEN p ELSE z END AS pct,
+      greatest(0.0D, 1.0D - {spread}) AS stability_score
+    FROM {{e}}
+  )
+)""", e=expanded)
+    return run_sql(f"""
+SELECT {', '.join(base_cols)}, seq, n, is_latest, prev_revenue, filled_revenue, curr_gm, prev_gm,
+  pct, revenue_volatility, revenue_trend, stability_score,
+  try_divide(revenue - prev_revenue, abs(prev_revenue) + {EPS_SQL}) AS revenue_growth,
+  {ratio('net_income', 'revenue')} AS profit_margin,
+  {ratio('debt', 'equity')} AS debt_to_equity,
+  {ratio('cash_flow', 'revenue')} AS cash_flow_ratio,
+  {ratio('liabilities', 'assets')} AS liability_ratio,
+  {finite(ratio('rr', 'prev_rr'))} AS dsri,
+  {finite(ratio('prev_gm', 'curr_gm'))} AS gmi,
+  {finite(ratio('revenue', 'prev_revenue'))} AS sgi,
+  {finite(ratio('net_income - cash_flow', 'assets'))} AS tata
+FROM {{o}}""", o=out)
+
+
 def m_score_sql(prefix: str = "") -> str:
     """0.9*dsri + 0.5*gmi + 0.7*sgi + 1.2*tata, NULL when any index is NULL."""
     return " + ".join(f"{w!r}D * {prefix}{k}" for k, w in M_SCORE_WEIGHTS.items())
