@@ -359,9 +359,12 @@ def export_summaries_text(spark: SparkSession, base: str) -> DataFrame:
     and company; returns the files read back."""
     summaries = narrative_ops.latest_summaries(tables.model_calls(spark, base))
     path = fresh_path(spark, "summaries_text")
-    summaries.write.mode("overwrite").partitionBy("dataset_id", "cik").text(path)
+    # Companies spread over all cores, each file written by exactly one task.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    (summaries.repartition(tasks, "dataset_id", "cik")
+              .write.mode("overwrite").partitionBy("dataset_id", "cik").text(path))
     back = (spark.read.schema("value string, dataset_id string, cik bigint")
-                 .option("wholetext", "true").text(path))
+                 .text(path, wholetext=True))
     return back.select("dataset_id", "cik",
                        F.regexp_replace("value", "\n$", "").alias("summary"))
 

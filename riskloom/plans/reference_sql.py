@@ -369,3 +369,13 @@ SELECT f.run_id, f.batch_id, f.dataset_id, f.failed_at, f.error,
     AS validation_failed
 FROM firsts f WHERE r = 1
 """
+
+LATEST_SUMMARIES = """
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM model_calls WHERE stage = 'summary'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, cik ORDER BY called_at DESC, call_id DESC)
+    AS r
+  FROM calls
+)
+SELECT dataset_id, cik, coalesce(response, '') AS summary FROM ranked WHERE r = 1
+"""

@@ -34,6 +34,7 @@ CASES = [
     ("model_usage_daily", R.MODEL_USAGE_DAILY, ["day", "model", "stage"]),
     ("run_durations", R.RUN_DURATIONS, ["run_id"]),
     ("failed_runs", R.FAILED_RUNS, ["run_id"]),
+    ("export_summaries_text", R.LATEST_SUMMARIES, ["dataset_id", "cik"]),
 ]
 
 
