@@ -117,9 +117,34 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, fl
     return _bracketed(long, keys, probs, lower, accuracy)
 
 
+# Groups up to this size get the exact nearest-rank value in the approximate forms.
+SMALL_GROUP = 1000
+
+
 def approx_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,
-                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Actual values whose rank is within ``k / accuracy`` of ``q * (k - 1)``."""
-    arr = F.percentile_approx("value", [float(q) for q in probs.values()], accuracy)
-    agg = long.groupBy(*keys).agg(arr.alias("__q"))
-    return agg.select(*keys, *[F.col("__q")[i].alias(n) for i, n in enumerate(probs)])
+                     accuracy: int = DEFAULT_ACCURACY, small_group: int = SMALL_GROUP) -> DataFrame:
+    """Actual values whose 0-based rank is close to ``q * (k - 1)``.
+
+    Large groups use the ``percentile_approx`` sketch (rank error at most
+    ``k / accuracy`` plus its own rank convention, well inside 1 % of ``k``).
+    Groups of at most ``small_group`` values take the value at the nearest rank
+    exactly, from a window over their few rows.
+    """
+    from ..operators.statements import small_side
+
+    long = long.select(*keys, "value").where(F.col("value").isNotNull())
+    names = list(probs)
+    qs = [float(probs[n]) for n in names]
+    sketch = long.groupBy(*keys).agg(F.count("value").alias("__k"),
+                                     F.percentile_approx("value", qs, accuracy).alias("__q"))
+    sketch = small_side(sketch)
+    small = sketch.where(F.col("__k") <= small_group).select(*keys, "__k")
+    w = Window.partitionBy(*keys).orderBy("value")
+    ranked = (long.join(small, list(keys), "inner")
+                  .withColumn("__r", F.row_number().over(w) - 1))
+    picks = ranked.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("__r") == F.round(F.lit(q) * (F.col("__k") - 1)), F.col("value")))
+         .alias(f"__x{i}") for i, q in enumerate(qs)])
+    out = sketch.join(picks, list(keys), "left")
+    return out.select(*keys, *[F.coalesce(F.col(f"__x{i}"), F.col("__q")[i]).alias(n)
+                               for i, n in enumerate(names)])

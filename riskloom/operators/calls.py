@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import approx_quantiles
 from .narrative import distinct_calls
 
 
@@ -34,11 +35,14 @@ def model_usage_daily(calls: DataFrame) -> DataFrame:
 
 
 def approx_latency_quantiles(calls: DataFrame, accuracy: int = 10000) -> DataFrame:
-    q = F.percentile_approx("latency", [0.5, 0.9, 0.99], accuracy)
-    agg = distinct_calls(calls).groupBy("model", "stage").agg(
-        F.count(F.lit(1)).alias("calls"), q.alias("__q"))
-    return agg.select("model", "stage", "calls", F.col("__q")[0].alias("p50"),
-                      F.col("__q")[1].alias("p90"), F.col("__q")[2].alias("p99"))
+    """Call count and rank-bounded latency quantiles per model and stage."""
+    distinct = distinct_calls(calls)
+    counts = distinct.groupBy("model", "stage").agg(F.count(F.lit(1)).alias("calls"))
+    long = distinct.select("model", "stage", F.col("latency").alias("value"))
+    qs = approx_quantiles(long, ["model", "stage"], {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+                          accuracy=accuracy)
+    return counts.join(qs, ["model", "stage"], "left").select(
+        "model", "stage", "calls", "p50", "p90", "p99")
 
 
 def hour_start(ts):

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import GROUP_LIMIT, exact_quantiles
+from ..functions.quantiles import GROUP_LIMIT, approx_quantiles, exact_quantiles
 from ..functions.sqltext import EPS_SQL, finite, ratio, run_sql
 from ..sources.tables import AMOUNTS
 
@@ -280,8 +280,7 @@ def dataset_stats(features: DataFrame, *, approx: bool = False, accuracy: int =
         aggs += [f"count({f}) AS k_{f}", f"avg({f}) AS mean_{f}", f"var_pop({f}) AS var_{f}",
                  f"min({f}) AS min_{f}", f"max({f}) AS max_{f}"]
     if approx:
-        meds = [f"percentile_approx({f}, 0.5D, {accuracy}) AS med_{f}" for f in ANOMALY_FEATURES]
-        single = True
+        meds, single = [], False
     else:
         biggest = features.groupBy("dataset_id").count().agg(F.max("count")).first()[0] or 0
         single = biggest <= group_limit
@@ -292,7 +291,10 @@ def dataset_stats(features: DataFrame, *, approx: bool = False, accuracy: int =
         return stats
     long = features.select("dataset_id", *ANOMALY_FEATURES).unpivot(
         ["dataset_id"], list(ANOMALY_FEATURES), "feature", "value")
-    med = exact_quantiles(long, ["dataset_id", "feature"], {"med": 0.5}, group_limit=0)
+    if approx:
+        med = approx_quantiles(long, ["dataset_id", "feature"], {"med": 0.5}, accuracy=accuracy)
+    else:
+        med = exact_quantiles(long, ["dataset_id", "feature"], {"med": 0.5}, group_limit=0)
     wide = med.groupBy("dataset_id").pivot("feature", list(ANOMALY_FEATURES)).agg(F.first("med"))
     wide = wide.select("dataset_id", *[F.col(f).alias(f"med_{f}") for f in ANOMALY_FEATURES])
     return stats.join(wide, "dataset_id", "left")
