@@ -31,10 +31,6 @@ def ratio(num: Column | str, den: Column | str, guard: float = EPS) -> Column:
     return F.try_divide(col_of(num), col_of(den) + F.lit(guard))
 
 
-def round2(c: Column | str) -> Column:
-    """Round to two decimals (half away from zero on the decimal text of the double)."""
-    return F.round(col_of(c), 2)
-
 
 def unix_day_seconds(c: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 UTC at the start of a date, as a double."""

@@ -38,7 +38,3 @@ def run_sql(text: str, **frames: DataFrame) -> DataFrame:
     """Run ``text`` with each ``{name}`` bound to the DataFrame passed as ``name``."""
     spark = next(iter(frames.values())).sparkSession
     return spark.sql(text, **frames)
-
-
-def select_list(cols) -> str:
-    return ", ".join(cols)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from ..functions.rules import (RULES_WITH_ANOMALY, RULES_WITHOUT_ANOMALY, drivers_sql,
                                m_score_band_sql, risk_level_sql, rule_hits_sql, score_sql)
 from ..functions.sqltext import run_sql
-from .forest import Z_COLUMNS
 from .statements import ANOMALY_FEATURES
 
 ASSESSMENT_COLUMNS = ("dataset_id", "cik", "company", "risk_score", "risk_level", "drivers",
@@ -98,6 +97,3 @@ def assess(latest: DataFrame, signals: DataFrame) -> DataFrame:
     """The assessment record per company."""
     return verdict_table(latest, signals).select(*ASSESSMENT_COLUMNS)
 
-
-__all__ = ["anomaly_inputs", "assess", "verdict_table", "rule_risk_table", "score_rules",
-           "confidence_sql", "Z_COLUMNS", "ASSESSMENT_COLUMNS"]

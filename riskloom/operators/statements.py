@@ -339,8 +339,3 @@ def fill_indices(df: DataFrame) -> DataFrame:
     cols = [f"coalesce({c}, med_{c}) AS {c}" if c in INDICES else f"`{c}`" for c in df.columns]
     filled = run_sql(f"SELECT {', '.join(cols)} FROM {{d}}", d=df)
     return filled.selectExpr("*", f"{m_score_sql()} AS m_score")
-
-
-def manipulation_table(features: DataFrame, stats: DataFrame) -> DataFrame:
-    """Indices filled with dataset medians and the M-score, per panel row."""
-    return fill_indices(attach_dataset_stats(features, stats))

@@ -19,9 +19,8 @@ from ..operators import insights as insight_ops
 from ..operators import narrative as narrative_ops
 from ..operators import quality
 from ..operators import runs as run_ops
-from ..operators.assessment import ASSESSMENT_COLUMNS, anomaly_inputs, verdict_table
-from ..operators.statements import (ANOMALY_FEATURES, COMPANY, build_panel, feature_table,
-                                    sanitize_amounts)
+from ..operators.assessment import anomaly_inputs, verdict_table
+from ..operators.statements import ANOMALY_FEATURES, COMPANY, feature_table, sanitize_amounts
 from ..session import fresh_path
 from ..sources import tables
 from ..sources.sinks import write_json_records, write_table
@@ -392,5 +391,3 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
     summary = run_ops.run_summary(tables.run_events(spark, base))
     return write_json_records(summary, fresh_path(spark, "run_summary"))
 
-
-__all__ = ["build_panel", "ASSESSMENT_COLUMNS"]

@@ -49,10 +49,6 @@ def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
-def write_text_by_group(df: DataFrame, path: str, group: str, text: str) -> None:
-    """Plain-text files, one folder per value of ``group``, one line per row."""
-    df.select(group, text).write.mode("overwrite").partitionBy(group).text(path)
-
 
 def write_table(df: DataFrame, path: str, *, partition_by: str | None = None,
                 mode: str = "overwrite") -> DataFrame:

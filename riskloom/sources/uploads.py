@@ -75,16 +75,6 @@ def split_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, data
 
 
-def bind_fields(data: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines with their header attached."""
-    return data.join(headers, "dataset_id", "inner")
-
-
-def field_of(name: str) -> Column:
-    """Raw text of the field named ``name`` (NULL when absent, missing or empty)."""
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
-    return F.when(value != "", value)
 
 
 def parse_cik(v: Column) -> Column:
