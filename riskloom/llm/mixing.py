@@ -95,8 +95,8 @@ def with_mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
         "last")).groupBy("source").agg(F.collect_list("last").alias("last"))
     limits = scratch.keep("limits", sources.join(
         reach.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")),
-        "left").select(F.struct("source", "source_size", "target", "last").alias("limit")))
-    copies = F.size(F.filter(F.coalesce(F.col("limit.last"), F.array()), lambda last: last >= place))
-    return docs.join(limits, F.col(source_column).eqNullSafe(F.col("limit.source"))).withColumn(
-        "mix", F.struct(size.alias("size"), "limit.source_size", "limit.target",
-                        copies.alias("copies"))).drop("limit")
+        "left").select(F.struct("source", "source_size", "target", "last").alias("__limit")))
+    copies = F.size(F.filter(F.coalesce(F.col("__limit.last"), F.array()), lambda last: last >= place))
+    return docs.join(limits, F.col(source_column).eqNullSafe(F.col("__limit.source"))).withColumn(
+        "mix", F.struct(size.alias("size"), "__limit.source_size", "__limit.target",
+                        copies.alias("copies"))).drop("__limit")
