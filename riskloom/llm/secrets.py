@@ -127,11 +127,9 @@ def random_tokens(text: str, known: str) -> Column:
 def _cuts(tokens: DataFrame, share: float) -> dict[int, float]:
     """For each length band the least ``z`` that keeps the false discovery rate."""
     counts = tokens.groupBy("band", F.least("z", F.lit(12.0)).alias("z")).count()
-    counts = counts.where("z > 0").join(
-        tokens.groupBy("band").agg(F.count("*").alias("all")), "band")
-    ranked = counts.selectExpr(
-        "band", "z", "all", "sum(count) OVER (PARTITION BY band ORDER BY z DESC) AS better")
-    passing = ranked.where(f"exp(-0.717 * z - 0.416 * z * z) / 2 * all <= {share} * better")
+    ranked = counts.selectExpr("band", "z", "sum(count) OVER (PARTITION BY band) AS all",
+                               "sum(count) OVER (PARTITION BY band ORDER BY z DESC) AS better")
+    passing = ranked.where(f"z > 0 AND exp(-0.717 * z - 0.416 * z * z) / 2 * all <= {share} * better")
     return {r["band"]: r["z"] for r in passing.groupBy("band").agg(F.min("z").alias("z")).collect()}
 
 
