@@ -354,18 +354,23 @@ def approx_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_summaries_text(spark: SparkSession, base: str) -> DataFrame:
-    """Each company's latest summary text as a plain-text file, one folder per dataset
-    and company; returns the files read back."""
+    """Each company's latest summary text in plain-text files, one folder per dataset; returns
+    the texts read back.
+
+    A line holds one company: its number, a tab, and the text.  Line breaks inside a text are
+    written as ``%0A`` and ``%0D``, and ``%`` as ``%25``.
+    """
     summaries = narrative_ops.latest_summaries(tables.model_calls(spark, base))
     path = fresh_path(spark, "summaries_text")
-    # Companies spread over all cores, each file written by exactly one task.
-    tasks = 2 * spark.sparkContext.defaultParallelism
-    (summaries.repartition(tasks, "dataset_id", "cik")
-              .write.mode("overwrite").partitionBy("dataset_id", "cik").text(path))
-    back = (spark.read.schema("value string, dataset_id string, cik bigint")
-                 .text(path, wholetext=True))
-    return back.select("dataset_id", "cik",
-                       F.regexp_replace("value", "\n$", "").alias("summary"))
+    line = ("concat(coalesce(string(cik), ''), '\t', replace(replace(replace("
+            "summary, '%', '%25'), '\n', '%0A'), '\r', '%0D'))")
+    summaries.select("dataset_id", F.expr(line).alias("value")).hint("rebalance", "dataset_id").write.partitionBy(
+        "dataset_id").text(path)
+    back = spark.read.schema("value string, dataset_id string").text(path)
+    text = "substring(value, instr(value, '\t') + 1)"
+    return back.select(
+        "dataset_id", F.expr("CAST(nullif(substring_index(value, '\t', 1), '') AS bigint)").alias("cik"),
+        F.expr(f"replace(replace(replace({text}, '%0A', '\n'), '%0D', '\r'), '%25', '%')").alias("summary"))
 
 
 def build_prompts(spark: SparkSession, base: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Statement CSV files read directly: header row, quoted commas, day-first dates.
 
-The files are read with every column as text (an explicit schema would bind by
-position, and headers vary in order), then each statement column present in
-the header is typed by name with the same rules as analyst uploads; absent
-columns are NULL and unknown columns are kept as text.
+Headers differ between files in order and number, and a CSV read binds columns by
+position.  Files are therefore grouped by header and each group is read on its own, with
+every column as text.  Each statement column in the header is then typed by name with the
+same rules as analyst uploads; absent columns are NULL and unknown columns are kept as text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +24,22 @@ def read_financials(spark: SparkSession, path: str, dataset_id: str | None = Non
     ``dataset_id`` defaults to the file name, so a folder of files becomes a set
     of datasets.  Comma-only lines are kept as all-NULL rows.
     """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                        F.monotonically_increasing_id().alias("line"))
+    groups = lines.where("file_block_start = 0").groupBy("file_path").agg(
+        F.min_by("value", "line").alias("header")).groupBy("header").agg(
+        F.sort_array(F.collect_list("file_path")).alias("paths")).orderBy("header").collect()
+    if not groups:
+        return _read_group(spark, path, dataset_id)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [_read_group(spark, [unquote(p) for p in g["paths"]], dataset_id) for g in groups])
+
+
+def _read_group(spark: SparkSession, paths: str | list[str], dataset_id: str | None) -> DataFrame:
+    """Files that share one header."""
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
                 .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False).csv(path))
+                .option("ignoreTrailingWhiteSpace", False).csv(paths))
     present = set(raw.columns)
     typed = []
     for c in STATEMENT_COLUMNS:

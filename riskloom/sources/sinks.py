@@ -12,6 +12,11 @@ from pyspark.sql.types import (ArrayType, DataType, DoubleType, FloatType, MapTy
                                StructType)
 
 
+# Times keep their microseconds in JSON.
+_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+          "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _sanitize(col, dtype: DataType):
     """Replace NaN and infinities by NULL at any nesting depth."""
     if isinstance(dtype, (DoubleType, FloatType)):
@@ -36,12 +41,12 @@ def write_json_records(df: DataFrame, path: str, *, partition_by: str | None = N
     """Write one JSON object per row with every field present (NULL as null) and no
     non-finite numbers; return the documents read back with the same schema."""
     clean = sanitize_non_finite(df)
-    writer = clean.write.mode("overwrite").option("ignoreNullFields", "false")
+    writer = clean.write.mode("overwrite").option("ignoreNullFields", "false").options(**_TIMES)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
     spark: SparkSession = df.sparkSession
-    reader = spark.read.schema(_nullable(clean.schema))
+    reader = spark.read.schema(_nullable(clean.schema)).options(**_TIMES)
     return reader.json(path).select(*df.columns)
 
 
@@ -49,12 +54,11 @@ def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
-
 def write_table(df: DataFrame, path: str, *, partition_by: str | None = None,
                 mode: str = "overwrite") -> DataFrame:
-    """Write parquet and return the table read back."""
+    """Write parquet and return the table read back, with the types it was written with."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

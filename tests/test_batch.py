@@ -13,7 +13,7 @@ from tests.compare import data_dir
 
 def _folder_with_bad_upload(src: str, dst: str) -> None:
     for name in ("statement_rows", "datasets", "upload_lines"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(dst, f"{name}.parquet"))
     datasets = pd.read_parquet(os.path.join(dst, "datasets.parquet"))
     extra = datasets.iloc[[0]].copy()
     extra["dataset_id"], extra["kind"], extra["file_name"] = "ds_bad_upload", "csv", "bad.csv"
