@@ -30,6 +30,7 @@ DIMENSIONS = 8
 PASSAGE_WORDS = 12
 WARM_UP, EPOCHS = 30, 70
 LEARNING_RATE = 0.2
+STEP_TEXTS = 1000
 THRESHOLD = 0.7
 
 
@@ -113,41 +114,52 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, seed: int = 1) -> SubwordSof
     owner = np.searchsorted(offsets, sample, "right") - 1
     distinct = split_words([b" ".join(parts[p].word(i - offsets[p])
                                       for p, i in zip(owner, sample, strict=True))])
-    pairs = [np.stack(x) for x in _grams(distinct)]
-    pairs = np.concatenate(pairs, axis=1)
-    pairs = pairs[:, np.argsort(pairs[0], kind="stable")]
-    buckets = pairs[1].astype(np.int64)
-    first = np.searchsorted(pairs[0], np.arange(len(sample) + 1))
+    del parts, hashes
+    owners, grams = zip(*((o.astype(np.int32), g.astype(np.int32)) for o, g in _grams(distinct)),
+                        strict=True)
+    owners, buckets = np.concatenate(owners), np.concatenate(grams)
+    order = np.argsort(owners, kind="stable")
+    buckets, first = buckets[order], np.append(0, np.cumsum(np.bincount(owners, minlength=len(sample))))
+    del owners, grams, order
 
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     softmax, bias = rng.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     speeds = [np.zeros_like(x) for x in (vectors, softmax, bias)]
     used = np.flatnonzero(np.diff(bounds))
     target = np.eye(2)[labels[used]]
-    for epoch in range(1, WARM_UP + EPOCHS + 1):
-        rate = LEARNING_RATE * (1.2 - epoch / (WARM_UP + EPOCHS))
-        if epoch <= WARM_UP:
-            length = np.minimum(np.diff(bounds), 4 * PASSAGE_WORDS)
-            start = bounds[:-1] + (rng.random(len(length)) * (np.diff(bounds) - length + 1)).astype(int)
-        else:
-            table = vectors @ (softmax[:, 1] - softmax[:, 0])
-            values = np.add.reduceat(table[buckets], first[:-1]) / np.diff(first)
-            start, length, _ = strongest_passages(values[word], bounds)
-        start, length = start[used], length[used]
-        text = np.repeat(np.arange(len(used)), length)
+
+    def slopes_of(start: np.ndarray, length: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Gradients of the summed loss over one passage a text."""
+        text = np.repeat(np.arange(len(start)), length)
         token = word[np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())]
         grams = first[token + 1] - first[token]
         at = np.repeat(first[token] - np.cumsum(grams) + grams, grams) + np.arange(grams.sum())
         bucket, row = buckets[at], np.repeat(text, grams)
         share = np.repeat(1.0 / (length[text] * grams), grams)
-        mean = np.stack([np.bincount(row, vectors[bucket, d] * share, len(used))
+        mean = np.stack([np.bincount(row, vectors[bucket, d] * share, len(start))
                          for d in range(DIMENSIONS)], 1)
         logits = mean @ softmax + bias
         p = np.exp(logits - logits.max(1, keepdims=True))
-        error = (p / p.sum(1, keepdims=True) - target) / len(used)
+        error = p / p.sum(1, keepdims=True) - wanted
         back = error @ softmax.T
-        slopes = (np.stack([np.bincount(bucket, back[row, d] * share, len(vectors))
-                            for d in range(DIMENSIONS)], 1), mean.T @ error, error.sum(0))
+        return (np.stack([np.bincount(bucket, back[row, d] * share, len(vectors))
+                          for d in range(DIMENSIONS)], 1), mean.T @ error, error.sum(0))
+
+    for epoch in range(1, WARM_UP + EPOCHS + 1):
+        rate = LEARNING_RATE * (1.2 - epoch / (WARM_UP + EPOCHS))
+        if epoch <= WARM_UP:
+            length = np.minimum(np.diff(bounds), 4 * PASSAGE_WORDS)
+            start = bounds[:-1] + (rng.random(len(length)) * (np.diff(bounds) - length + 1)).astype(int)
+        else:
+            table = vectors @ (softmax[:, 1] - softmax[:, 0])
+            values = np.add.reduceat(table[buckets], first[:-1]) / np.diff(first)
+            start, length, _ = strongest_passages(values[word], bounds)
+        slopes = [np.zeros(x.shape) for x in (vectors, softmax, bias)]
+        for low in range(0, len(used), STEP_TEXTS):
+            some = used[low:low + STEP_TEXTS]
+            parts = slopes_of(start[some], length[some], target[low:low + STEP_TEXTS])
+            for slope, part in zip(slopes, parts, strict=True):
+                slope += part / len(used)
         for value, slope, speed in zip((vectors, softmax, bias), slopes, speeds, strict=True):
             speed *= 0.9
             speed += slope
