@@ -1,21 +1,14 @@
-"""Per-group order statistics: exact interpolated quantiles, exact lower quantiles and
-rank-bounded approximate quantiles, in a form that holds for very large groups.
-
-Spark's exact ``percentile`` aggregate merges a group's distinct values in one
-task.  That is fine for ordinary groups; for a group too large for one task the
-exact value is found by **bracketing**:
-
-1. one aggregation gives each group's size and a ``percentile_approx`` sketch
-   (bounded memory per group, mergeable map-side) at ``q -/+ 2/accuracy``;
-2. one pass over the values counts, per group and probability, the values below
-   the lower bracket and keeps the few values inside the bracket;
-3. the candidates (about ``4 k / accuracy`` per group) are ranked by a window,
-   which finds the values at the exact target ranks.
-
-A group whose bracket misses the target rank (possible only if the sketch
-exceeds its error bound) falls back to the exact aggregate.  ``exact_quantiles``
-picks the plain aggregate when every group is below ``group_limit`` values, so
-small data keeps a single pass.
+"""Exact and approximate quantiles per group, for groups of any size.
+
+Exact values come from two passes with map-side aggregation:
+
+1. a mergeable sketch gives each group's size and, for every quantile, two values that
+   bracket it closely;
+2. values inside a bracket are counted per distinct value, and those outside it only as one
+   number a side with the nearest value kept.  Running totals of these few counts then tell
+   which value stands at a rank.
+
+Tied values are one row after the first aggregation, so they never meet in one task.
 """
 
 from __future__ import annotations
@@ -25,126 +18,76 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# percentile_approx accuracy: rank error at most k / accuracy.
+# The sketch's rank error is at most (number of values) / accuracy.
 DEFAULT_ACCURACY = 10000
 BRACKET_ACCURACY = 100_000
-# Largest group that the plain exact aggregate handles.
-GROUP_LIMIT = 2_000_000
-
-
-def lower_quantile(column: str, q: float):
-    """Exact lower quantile: the sorted value at 0-based rank ``ceil(q * k) - 1``.
-
-    At most a fraction ``q`` of the values lie strictly below it, which makes it
-    the right cut for a contamination share.
-    """
-    return F.expr(f"percentile_disc({float(q)!r}) WITHIN GROUP (ORDER BY `{column}`)")
-
-
-def _plain(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float],
-           lower: bool) -> DataFrame:
-    if lower:
-        aggs = [lower_quantile("value", q).alias(n) for n, q in probs.items()]
-        return long.groupBy(*keys).agg(*aggs)
-    arr = F.percentile(F.col("value"), F.array(*[F.lit(float(q)) for q in probs.values()]))
-    agg = long.groupBy(*keys).agg(arr.alias("__q"))
-    return agg.select(*keys, *[F.col("__q")[i].alias(n) for i, n in enumerate(probs)])
-
-
-def _bracketed(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], lower: bool,
-               accuracy: int) -> DataFrame:
-    names = list(probs)
-    eps = 2.0 / accuracy
-    edges = []
-    for n in names:
-        q = float(probs[n])
-        edges += [max(0.0, q - eps), min(1.0, q + eps)]
-    sketch = long.groupBy(*keys).agg(F.count("value").alias("k"),
-                                     F.percentile_approx("value", edges, accuracy).alias("b"))
-    per_prob = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("name"), F.lit(float(probs[n])).alias("q"),
-                 F.col("b")[2 * i].alias("lo"), F.col("b")[2 * i + 1].alias("hi"))
-        for i, n in enumerate(names)]))
-    brackets = sketch.select(*keys, "k", per_prob.alias("p")).select(*keys, "k", "p.*")
-    k = F.col("k").cast("double")
-    q = F.col("q")
-    pos = (F.ceil(q * k) - 1) if lower else (q * (k - 1))
-    brackets = brackets.select(*keys, "name", "q", "lo", "hi", "k",
-                               F.greatest(F.lit(0.0), pos.cast("double")).alias("pos"))
-    joined = long.join(brackets, list(keys), "inner")
-    below = joined.groupBy(*keys, "name").agg(
-        F.count_if(F.col("value") < F.col("lo")).alias("below"))
-    inside = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    w = Window.partitionBy(*keys, "name").orderBy("value")
-    ranked = (inside.withColumn("r", F.row_number().over(w) - 1)
-                    .join(below, [*keys, "name"], "inner")
-                    .withColumn("rank", F.col("r") + F.col("below")))
-    r0 = F.floor(F.col("pos")).cast("long")
-    r1 = F.ceil(F.col("pos")).cast("long")
-    picked = ranked.groupBy(*keys, "name", "pos").agg(
-        F.max(F.when(F.col("rank") == r0, F.col("value"))).alias("v0"),
-        F.max(F.when(F.col("rank") == r1, F.col("value"))).alias("v1"))
-    frac = F.col("pos") - F.floor(F.col("pos"))
-    value = F.col("v0") + (F.col("v1") - F.col("v0")) * frac
-    found = picked.where(F.col("v0").isNotNull() & F.col("v1").isNotNull())
-    wide = found.groupBy(*keys).pivot("name", names).agg(F.first(value))
-    # Groups whose bracket missed (sketch outside its bound): exact aggregate.
-    complete = F.lit(True)
-    for n in names:
-        complete = complete & F.col(f"`{n}`").isNotNull()
-    done = wide.where(complete)
-    rest = long.join(done.select(*keys), list(keys), "left_anti")
-    return done.unionByName(_plain(rest, keys, probs, lower))
+# Steps of the grid of percentages from which approximate quantiles are picked.
+GRID = 256
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,
-                    lower: bool = False, group_limit: int = GROUP_LIMIT,
-                    accuracy: int = BRACKET_ACCURACY,
-                    largest_group: int | None = None) -> DataFrame:
+                    lower: bool = False, accuracy: int = BRACKET_ACCURACY) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (NULL values ignored).
 
     Interpolated at position ``q * (k - 1)`` of the ``k`` sorted values, or with
-    ``lower=True`` the value at rank ``ceil(q * k) - 1``.  Groups without values
-    are absent from the result.  ``largest_group`` (an upper bound on any group's
-    size, when the caller knows one) saves the job that measures it.
+    ``lower=True`` the value at rank ``ceil(q * k) - 1``, below which at most a share ``q``
+    of the values lies.  Groups without values are absent from the result.
     """
+    from ..operators.statements import small_side
+
     long = long.select(*keys, "value").where(F.col("value").isNotNull())
-    biggest = largest_group
-    if biggest is None:
-        biggest = long.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if biggest <= group_limit:
-        return _plain(long, keys, probs, lower)
-    return _bracketed(long, keys, probs, lower, accuracy)
+    margin = 4.0 / accuracy
+    edges = [edge for q in probs.values() for edge in (max(0.0, q - margin), min(1.0, q + margin))]
+    sketch = long.groupBy(*keys).agg(F.count("value").alias("k"),
+                                     F.percentile_approx("value", edges, accuracy).alias("b"))
 
+    def position(q: float):
+        return F.greatest(F.lit(0.0), F.ceil(F.lit(q) * F.col("k")) - 1.0) if lower \
+            else F.lit(q) * (F.col("k") - 1)
 
-# Groups up to this size get the exact nearest-rank value in the approximate forms.
-SMALL_GROUP = 1000
+    brackets = sketch.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), position(float(q)).alias("pos"),
+                 F.col("b")[2 * i].alias("lo"), F.col("b")[2 * i + 1].alias("hi"))
+        for i, (name, q) in enumerate(probs.items())])))
+    value = F.col("value")
+    zone = F.when(value < F.col("lo"), 0).when(value <= F.col("hi"), 1).otherwise(2)
+    counts = (long.join(small_side(brackets), list(keys))
+                  .withColumn("zone", zone)
+                  .groupBy(*keys, "name", "pos", "zone", F.when(F.col("zone") == 1, value).alias("inside"))
+                  .agg(F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")))
+    upto = Window.partitionBy(*keys, "name").orderBy("zone", "inside").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("last", F.sum("n").over(upto) - 1).withColumn(
+        "first", F.col("last") - F.col("n") + 1)
+
+    def standing_at(rank):
+        return (F.when((F.col("zone") == 1) & rank.between(F.col("first"), F.col("last")), F.col("inside"))
+                 .when((F.col("zone") == 0) & (rank == F.col("last")), F.col("most"))
+                 .when((F.col("zone") == 2) & (rank == F.col("first")), F.col("least")))
+
+    pos = F.col("pos")
+    found = ranked.groupBy(*keys, "name", "pos").agg(F.max(standing_at(F.floor(pos))).alias("v0"),
+                                                     F.max(standing_at(F.ceil(pos))).alias("v1"))
+    result = F.col("v0") + (F.col("v1") - F.col("v0")) * (pos - F.floor(pos))
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("name") == name, result)).alias(name)
+                                      for name in probs])
 
 
 def approx_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,
-                     accuracy: int = DEFAULT_ACCURACY, small_group: int = SMALL_GROUP) -> DataFrame:
-    """Actual values whose 0-based rank is close to ``q * (k - 1)``.
+                     accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Actual values whose 0-based rank is close to ``q * (k - 1)``, in one pass.
 
-    Large groups use the ``percentile_approx`` sketch (rank error at most
-    ``k / accuracy`` plus its own rank convention, well inside 1 % of ``k``).
-    Groups of at most ``small_group`` values take the value at the nearest rank
-    exactly, from a window over their few rows.
+    The sketch is asked for an even grid of percentages, and the entry nearest to the middle
+    of the wanted rank is taken.  A group of fewer values than the grid has steps gets the
+    value at the nearest rank; in others the rank is off by less than 1 % of ``k``.
     """
-    from ..operators.statements import small_side
-
     long = long.select(*keys, "value").where(F.col("value").isNotNull())
-    names = list(probs)
-    qs = [float(probs[n]) for n in names]
-    sketch = long.groupBy(*keys).agg(F.count("value").alias("__k"),
-                                     F.percentile_approx("value", qs, accuracy).alias("__q"))
-    sketch = small_side(sketch)
-    small = sketch.where(F.col("__k") <= small_group).select(*keys, "__k")
-    w = Window.partitionBy(*keys).orderBy("value")
-    ranked = (long.join(small, list(keys), "inner")
-                  .withColumn("__r", F.row_number().over(w) - 1))
-    picks = ranked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("__r") == F.round(F.lit(q) * (F.col("__k") - 1)), F.col("value")))
-         .alias(f"__x{i}") for i, q in enumerate(qs)])
-    out = sketch.join(picks, list(keys), "left")
-    return out.select(*keys, *[F.coalesce(F.col(f"__x{i}"), F.col("__q")[i]).alias(n)
-                               for i, n in enumerate(names)])
+    grid = [i / GRID for i in range(GRID + 1)]
+    sketch = long.groupBy(*keys).agg(F.count("value").alias("k"),
+                                     F.percentile_approx("value", grid, accuracy).alias("b"))
+
+    def nearest(q: float):
+        rank = F.round(F.lit(q) * (F.col("k") - 1))
+        return F.col("b")[F.round((rank + 0.5) / F.col("k") * GRID).cast("int")]
+
+    return sketch.select(*keys, *[nearest(float(q)).alias(name) for name, q in probs.items()])

@@ -2,14 +2,12 @@
 
 Spark layout:
 
-* **Sampling.**  Every row gets a seeded hash ``u`` in [0, 1).  A dataset of
-  ``rows`` rows keeps the rows with ``u < 1.5 * trees * max_samples / rows`` as
-  its sampling pool, so a pool never exceeds a few tens of thousands of rows
-  however large the dataset is.
-* **Fitting.**  ``groupBy("dataset_id").applyInPandas`` receives one bounded pool
-  and grows all trees level by level with numpy.  Every random draw comes from a
-  generator seeded by ``(seed, dataset_id)`` and the pool is ordered by
-  ``(u, cik, seq)``, so the forest does not depend on partitioning.
+* **Sampling.**  Every tree draws its rows from the whole dataset: a seeded hash of tree and
+  row decides whether the row is a candidate, for about 1.5 times the wanted number.
+* **Fitting.**  ``groupBy("dataset_id").applyInPandas`` receives the candidates (their number
+  depends on the trees, not on the dataset) and grows all trees level by level with numpy.
+  Every random draw comes from a generator seeded by ``(seed, dataset_id)`` and the candidates
+  are ordered by ``(cik, seq)``, so the forest does not depend on partitioning.
 * **Scoring.**  Rows are spread over ``ceil(rows / rows_per_bucket)`` buckets per
   dataset; the dataset's trees are replicated to each bucket and the two sides
   are co-grouped by ``(dataset_id, bucket)``.  A hot dataset is therefore split
@@ -40,7 +38,7 @@ N_TREES = 200
 MAX_SAMPLES = 256
 CONTAMINATION = 0.02
 SEED = 42
-POOL_FACTOR = 1.5
+CANDIDATES = 1.5
 ROWS_PER_BUCKET = 25_000
 _SCORE_CHUNK = 512
 EULER_GAMMA = 0.5772156649
@@ -72,23 +70,34 @@ def depth_limit(m: int) -> int:
     return int(math.ceil(math.log2(max(m, 2))))
 
 
-def grow_forest(X: np.ndarray, usable: np.ndarray, m: int, n_trees: int,
-                rng: np.random.Generator):
-    """Grow ``n_trees`` isolation trees on ``m``-row subsamples of ``X``, all trees per level at once.
+def draw_samples(trees: pd.Series, n_trees: int, m: int, rng: np.random.Generator) -> np.ndarray:
+    """At most ``m`` rows for each tree, all trees the same number; row ``i`` is a candidate
+    of the trees in ``trees[i]``."""
+    row = np.repeat(np.arange(len(trees)), trees.map(len))
+    tree = np.concatenate(trees.to_numpy())
+    row = row[np.argsort(tree, kind="stable")]
+    counts = np.bincount(tree, minlength=n_trees)
+    m = min(m, int(counts.min()))
+    return np.stack([rng.choice(own, size=m, replace=False)
+                     for own in np.split(row, np.cumsum(counts)[:-1])])
+
+
+def grow_forest(X: np.ndarray, usable: np.ndarray, samples: np.ndarray, rng: np.random.Generator):
+    """Grow an isolation tree on the rows of ``X`` that each row of ``samples`` names, all trees
+    per level at once.
 
     Returns (split_feature, threshold, leaf_size), each of shape (n_trees, nodes).
     """
-    P, d = X.shape
+    n_trees, m = samples.shape
     D = depth_limit(m)
     nodes = 2 ** (D + 1) - 1
     feat = np.full((n_trees, nodes), -2, dtype=np.int32)
     thr = np.zeros((n_trees, nodes), dtype=float)
     size = np.zeros((n_trees, nodes), dtype=np.int32)
 
-    sample = np.concatenate([rng.choice(P, size=m, replace=False) for _ in range(n_trees)])
     tree = np.repeat(np.arange(n_trees, dtype=np.int64), m)
-    node = np.zeros(len(sample), dtype=np.int64)
-    Xs = X[sample]
+    node = np.zeros(n_trees * m, dtype=np.int64)
+    Xs = X[samples.ravel()]
     Xs = np.where(usable[None, :], Xs, 0.0)
     for depth in range(D + 1):
         if len(Xs) == 0:
@@ -140,14 +149,15 @@ def _fit_dataset_fn(n_trees: int, max_samples: int, seed: int):
             return empty
         ds = pdf["dataset_id"].iat[0]
         rows = int(pdf["rows"].iat[0])
-        pdf = pdf.sort_values(["u", "cik", "seq"], kind="mergesort")
+        pdf = pdf.sort_values(["cik", "seq"], kind="mergesort")
         X = pdf[list(Z_COLUMNS)].to_numpy(dtype=float)
         usable = ~np.isnan(X).any(axis=0)
-        m = min(max_samples, rows, len(X))
-        if m < 2 or not usable.any():
+        if rows < 2 or not usable.any():
             return empty
         rng = np.random.Generator(np.random.PCG64(_seed_words(seed, ds)))
-        feat, thr, size = grow_forest(X, usable, m, n_trees, rng)
+        samples = draw_samples(pdf["trees"], n_trees, min(max_samples, rows), rng)
+        m = samples.shape[1]
+        feat, thr, size = grow_forest(X, usable, samples, rng)
         return pd.DataFrame({
             "dataset_id": ds,
             "tree_id": np.arange(n_trees, dtype=np.int32),
@@ -160,40 +170,39 @@ def _fit_dataset_fn(n_trees: int, max_samples: int, seed: int):
     return fit
 
 
-def row_hash_unit(seed: int):
-    """A seeded uniform number in [0, 1) per row, from the row's key."""
-    h = F.xxhash64(F.lit(seed), F.col("dataset_id"), F.col("cik"), F.col("seq"))
-    return (F.shiftright(h, 11).cast("double") + F.lit(2.0 ** 52)) / F.lit(2.0 ** 53)
+def sample_candidates(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
+                      seed: int = SEED) -> DataFrame:
+    """Rows that some tree may sample, with those trees; needs ``rows`` (dataset row count)."""
+    share = F.least(F.lit(1.0), F.lit(CANDIDATES * max_samples) / F.col("rows").cast("double"))
 
+    def drawn(tree):
+        bits = F.shiftright(F.xxhash64(F.col("_row"), tree), 11)
+        return (bits.cast("double") + F.lit(2.0 ** 52)) / F.lit(2.0 ** 53) < F.col("_share")
 
-def sampling_pool(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
-                  seed: int = SEED) -> DataFrame:
-    """Rows eligible for tree subsamples; needs ``rows`` (dataset row count) on every row."""
-    keep_share = F.least(F.lit(1.0), F.lit(POOL_FACTOR * n_trees * max_samples)
-                         / F.col("rows").cast("double"))
-    return (z.withColumn("u", row_hash_unit(seed))
-             .where(F.col("u") < keep_share)
-             .select("dataset_id", "cik", "seq", "rows", "u", *Z_COLUMNS))
+    hashed = z.select("dataset_id", "cik", "seq", "rows", *Z_COLUMNS, share.alias("_share"),
+                      F.xxhash64(F.lit(seed), "dataset_id", "cik", "seq").alias("_row"))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), drawn)
+    return hashed.withColumn("trees", trees).where(F.size("trees") > 0).drop("_share", "_row")
 
 
-def _python_partitions(df: DataFrame) -> int:
-    """Task count for the Python stages: four tasks per core of the cluster.
+def _python_partitions(df: DataFrame, buckets: int = 0) -> int:
+    """Task count for the Python stages: one for each bucket of rows, and at least four per
+    core of the cluster.
 
     The shuffles feeding them use an explicit ``repartition(n, keys)``, which
     adaptive execution does not coalesce: the forest work is CPU-bound, so it
     should spread over all cores even when the shuffled bytes are few, and
     several small tasks per core even out datasets of unequal size.
     """
-    return 4 * max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return max(buckets, 4 * df.sparkSession.sparkContext.defaultParallelism)
 
 
 def fit_forest(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
                seed: int = SEED) -> DataFrame:
     """One forest per dataset: a row per (dataset_id, tree_id)."""
     ship_package(z.sparkSession)
-    pool = sampling_pool(z, n_trees=n_trees, max_samples=max_samples, seed=seed)
-    pool = pool.repartition(_python_partitions(z), "dataset_id")
-    return pool.groupBy("dataset_id").applyInPandas(
+    candidates = sample_candidates(z, n_trees=n_trees, max_samples=max_samples, seed=seed)
+    return candidates.repartition(_python_partitions(z), "dataset_id").groupBy("dataset_id").applyInPandas(
         _fit_dataset_fn(n_trees, max_samples, seed), TREE_SCHEMA)
 
 
@@ -263,7 +272,8 @@ def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
     ``dataset_rows`` is the small ``(dataset_id, rows)`` table (one row per dataset).
     """
     ship_package(z.sparkSession)
-    n = _python_partitions(z)
+    total = dataset_rows.agg(F.sum("rows")).first()[0] or 0
+    n = _python_partitions(z, total // rows_per_bucket)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_bucket))).cast("int")
     rows = (z.withColumn("bucket", F.pmod(F.xxhash64("cik", "seq"), buckets).cast("int"))
              .select("dataset_id", "bucket", "cik", "seq", "is_latest", *Z_COLUMNS)
@@ -277,18 +287,15 @@ def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
                 .applyInPandas(_score_fn(), RAW_SCHEMA))
 
 
-def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION,
-                  largest_dataset: int | None = None) -> DataFrame:
+def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """Per dataset, the exact lower ``contamination`` quantile of the raw scores."""
     long = raw.select("dataset_id", F.col("raw").alias("value"))
-    return exact_quantiles(long, ["dataset_id"], {"offset": contamination}, lower=True,
-                           largest_group=largest_dataset)
+    return exact_quantiles(long, ["dataset_id"], {"offset": contamination}, lower=True)
 
 
-def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION,
-                   largest_dataset: int | None = None) -> DataFrame:
+def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
     """``anomaly_score = raw - offset`` (0 without a model) and ``anomaly_flag`` (-1 below 0, else 1)."""
-    offsets = small_side(score_offsets(raw, contamination, largest_dataset))
+    offsets = small_side(score_offsets(raw, contamination))
     scored = raw.join(offsets, "dataset_id", "left")
     score = F.coalesce(F.col("raw") - F.col("offset"), F.lit(0.0))
     return scored.select("dataset_id", "cik", "seq", "is_latest", score.alias("anomaly_score"),

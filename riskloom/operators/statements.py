@@ -5,9 +5,9 @@ A company is ``(dataset_id, cik)``.  Its rows are ordered by ``ddate``,
 first), so ties on the period end are settled the same way under any
 partitioning and a later-loaded restatement comes last.
 
-``feature_table`` computes everything that depends on a company's own history in
-one pass: one exchange by company and one sort; every window shares that
-partitioning and ordering.  Statistics that span a whole dataset (medians,
+``feature_table`` computes everything that depends on a company's own history:
+identical rows are grouped first, then one exchange by company and one sort
+serve every window.  Statistics that span a whole dataset (medians,
 means, spreads) come from a single ``GROUP BY dataset_id`` aggregate with a
 map-side partial phase, joined back through ``attach_dataset_stats``.
 """
@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import GROUP_LIMIT, approx_quantiles, exact_quantiles
+from ..functions.quantiles import approx_quantiles, exact_quantiles
 from ..functions.sqltext import EPS_SQL, finite, ratio, run_sql
 from ..sources.tables import AMOUNTS
 
@@ -56,33 +56,12 @@ def build_panel(rows: DataFrame) -> DataFrame:
     return sanitize_amounts(rows).where("cik IS NOT NULL AND ddate IS NOT NULL")
 
 
-# A company history longer than this is treated as possibly hot (see ``feature_table``).
-HOT_COMPANY_ROWS = 1_000_000
-# Copies of one row expanded per task on the collapsed path.
+# Copies of one row expanded per task.
 COPIES_PER_CHUNK = 100_000
 
 
-def largest_company(rows: DataFrame) -> int:
-    """Row count of the largest company history (a two-column scan and a partial aggregate)."""
-    sizes = rows.where("cik IS NOT NULL AND ddate IS NOT NULL").groupBy("dataset_id", "cik").count()
-    return int(sizes.agg(F.max("count")).first()[0] or 0)
-
-
 def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
-                  hot_company_rows: int | None = HOT_COMPANY_ROWS) -> DataFrame:
-    """Every panel row with its features, raw manipulation indices and company aggregates.
-
-    When some company history exceeds ``hot_company_rows`` (``None`` skips the
-    check), the history windows run over distinct rows with copy counts and the
-    copies are expanded afterwards (``collapsed_feature_table``), so a company
-    made of a huge group of repeated rows does not land in one task.
-    """
-    if hot_company_rows is not None and largest_company(rows) > hot_company_rows:
-        return collapsed_feature_table(rows, lookback=lookback, ffill=ffill)
-    return windowed_feature_table(rows, lookback=lookback, ffill=ffill)
-
-
-def windowed_feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True) -> DataFrame:
+                  copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Every panel row with its features, raw manipulation indices and company aggregates.
 
     Added columns: ``seq`` (1-based position in the company history), ``n``
@@ -92,64 +71,9 @@ def windowed_feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool =
     revenue), ``revenue_volatility`` and ``revenue_trend`` over the last
     ``lookback`` rows, ``stability_score`` over the whole history, ``curr_gm``,
     ``prev_gm`` and the unfilled indices ``dsri``, ``gmi``, ``sgi``, ``tata``.
-    """
-    base_cols = [c for c in rows.columns]
-    clean = ", ".join(f"{finite(c)} AS {c}" if c in AMOUNTS else c for c in base_cols)
-    filled = "last(revenue, true) OVER upto" if ffill else "revenue"
-    text = f"""
-WITH panel AS (
-  SELECT {clean} FROM {{rows}} WHERE cik IS NOT NULL AND ddate IS NOT NULL
-),
-step1 AS (
-  SELECT *,
-    row_number() OVER w AS seq,
-    count(1) OVER whole AS n,
-    (lead(1) OVER w) IS NULL AS is_latest,
-    lag(revenue) OVER w AS prev_revenue,
-    {filled} AS filled_revenue,
-    {ratio('revenue - cogs', 'revenue')} AS curr_gm,
-    lag({ratio('revenue - cogs', 'revenue')}) OVER w AS prev_gm,
-    {ratio('receivables', 'revenue')} AS rr,
-    lag({ratio('receivables', 'revenue')}) OVER w AS prev_rr
-  FROM panel
-  {_windows(lookback)}
-),
-step2 AS (
-  SELECT *,
-    try_divide(filled_revenue, lag(filled_revenue) OVER w) - 1.0D AS pct,
-    (lag(filled_revenue) OVER w = 0 AND filled_revenue != 0) AS zero_jump
-  FROM step1
-  {_windows(lookback)}
-),
-step3 AS (
-  SELECT *,
-    stddev_samp(pct) OVER recent AS revenue_volatility,
-    avg(pct) OVER recent AS revenue_trend,
-    greatest(0.0D, 1.0D - CASE WHEN max(CAST(zero_jump AS INT)) OVER whole = 1 THEN 0.0D
-                              ELSE coalesce(stddev_samp(pct) OVER whole, 0.0D) END)
-      AS stability_score
-  FROM step2
-  {_windows(lookback)}
-)
-SELECT {', '.join(base_cols)}, seq, n, is_latest, prev_revenue, filled_revenue, curr_gm, prev_gm,
-  pct, revenue_volatility, revenue_trend, stability_score,
-  try_divide(revenue - prev_revenue, abs(prev_revenue) + {EPS_SQL}) AS revenue_growth,
-  {ratio('net_income', 'revenue')} AS profit_margin,
-  {ratio('debt', 'equity')} AS debt_to_equity,
-  {ratio('cash_flow', 'revenue')} AS cash_flow_ratio,
-  {ratio('liabilities', 'assets')} AS liability_ratio,
-  {finite(ratio('rr', 'prev_rr'))} AS dsri,
-  {finite(ratio('prev_gm', 'curr_gm'))} AS gmi,
-  {finite(ratio('revenue', 'prev_revenue'))} AS sgi,
-  {finite(ratio('net_income - cash_flow', 'assets'))} AS tata
-FROM step3"""
-    return run_sql(text, rows=rows)
-
-
-def collapsed_feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
-                            copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """``windowed_feature_table`` computed over distinct rows with copy counts.
 
+    The history windows run over distinct rows with copy counts, so a company
+    made of a huge group of repeated rows does not land in one task.
     Exact copies of a row are adjacent in company order, so every per-row value
     of the j-th copy follows from its distinct row: its previous row is the
     previous distinct row for j = 1 and the row itself afterwards; its change of
@@ -157,7 +81,7 @@ def collapsed_feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool =
     afterwards; its trailing frame is the tail of the expanded sequence before
     the distinct row followed by the copies so far.  The copies are grouped
     map-side before the shuffle, and large copy groups are expanded in chunks
-    spread over tasks.  Results equal ``windowed_feature_table``.
+    spread over tasks.
     """
     L = int(lookback)
     base_cols = list(rows.columns)
@@ -266,35 +190,22 @@ def m_score_sql(prefix: str = "") -> str:
     return " + ".join(f"{w!r}D * {prefix}{k}" for k, w in M_SCORE_WEIGHTS.items())
 
 
-def dataset_stats(features: DataFrame, *, approx: bool = False, accuracy: int = 10000,
-                  group_limit: int = GROUP_LIMIT) -> DataFrame:
+def dataset_stats(features: DataFrame, *, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per dataset, for each anomaly feature before filling: median, count, mean,
     population variance, min and max, plus the dataset row count.
 
-    Medians are exact (interpolated) unless ``approx``.  When every dataset has at
-    most ``group_limit`` rows they come from the same single aggregation;
-    otherwise from the bracketed exact order statistic, joined by dataset.
+    Medians are exact (interpolated) unless ``approx``.
     """
     aggs = ["count(1) AS rows"]
     for f in ANOMALY_FEATURES:
         aggs += [f"count({f}) AS k_{f}", f"avg({f}) AS mean_{f}", f"var_pop({f}) AS var_{f}",
                  f"min({f}) AS min_{f}", f"max({f}) AS max_{f}"]
-    if approx:
-        meds, single = [], False
-    else:
-        biggest = features.groupBy("dataset_id").count().agg(F.max("count")).first()[0] or 0
-        single = biggest <= group_limit
-        meds = [f"median({f}) AS med_{f}" for f in ANOMALY_FEATURES] if single else []
-    stats = run_sql(f"SELECT dataset_id, {', '.join(aggs + meds)} FROM {{f}} GROUP BY dataset_id",
-                    f=features)
-    if single:
-        return stats
+    stats = run_sql(f"SELECT dataset_id, {', '.join(aggs)} FROM {{f}} GROUP BY dataset_id", f=features)
     long = features.select("dataset_id", *ANOMALY_FEATURES).unpivot(
         ["dataset_id"], list(ANOMALY_FEATURES), "feature", "value")
-    if approx:
-        med = approx_quantiles(long, ["dataset_id", "feature"], {"med": 0.5}, accuracy=accuracy)
-    else:
-        med = exact_quantiles(long, ["dataset_id", "feature"], {"med": 0.5}, group_limit=0)
+    keys, middle = ["dataset_id", "feature"], {"med": 0.5}
+    med = approx_quantiles(long, keys, middle, accuracy=accuracy) if approx \
+        else exact_quantiles(long, keys, middle)
     wide = med.groupBy("dataset_id").pivot("feature", list(ANOMALY_FEATURES)).agg(F.first("med"))
     wide = wide.select("dataset_id", *[F.col(f).alias(f"med_{f}") for f in ANOMALY_FEATURES])
     return stats.join(wide, "dataset_id", "left")

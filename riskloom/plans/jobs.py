@@ -172,15 +172,16 @@ def assess_companies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assess_targets(spark: SparkSession, base: str) -> DataFrame:
-    """Assess each requested company against its whole dataset.
+    """Assess each requested company against its whole dataset; written as one record a request.
 
     The anomaly features of the requested company's rows are filled with the
     company's own medians (then the dataset's) before the dataset's forest
     scores them; everything else comes from the whole dataset.  Unknown
     companies are reported as errors and never stop the job.
     """
-    p = pipeline(spark, base)
     requests = tables.target_requests(spark, base)
+    p = RiskPipeline(tables.statement_rows(spark, base).join(
+        requests.select("dataset_id").distinct(), "dataset_id", "left_semi"))
     wanted = requests.select("dataset_id", "cik").where(F.col("cik").isNotNull()).distinct()
     rows = p.filled.join(wanted, list(COMPANY), "left_semi")
     long = rows.select(*COMPANY, *ANOMALY_FEATURES).unpivot(
@@ -205,13 +206,17 @@ def assess_targets(spark: SparkSession, base: str) -> DataFrame:
     found = F.col("risk_level").isNotNull()
     cik_text = F.coalesce(F.col("cik").cast("string"), F.lit("NULL"))
     out = requests.join(verdicts, list(COMPANY), "left")
-    return out.select(
+    records = out.select(
         "request_id", "dataset_id", "cik",
         F.when(found, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         F.when(found, F.lit(None).cast("string"))
          .otherwise(F.concat(F.lit("No rows found for CIK "), cik_text)).alias("error"),
         "company", "risk_score", "risk_level", "drivers", "is_anomaly", "anomaly_score",
         "m_score", "confidence_score", "decision")
+    try:
+        return write_table(records, fresh_path(spark, "target_assessments"))
+    finally:
+        p.unpersist()
 
 
 # ---------------------------------------------------------------- insights and reports

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import forest as forest_ops
 from ..operators.assessment import (ASSESSMENT_COLUMNS, anomaly_inputs, rule_risk_table,
                                      verdict_table)
-from ..operators.statements import (COMPANY, dataset_stats, feature_table, fill_indices,
+from ..operators.statements import (ANOMALY_FEATURES, COMPANY, dataset_stats, feature_table, fill_indices,
                                     filled_moments, small_side)
 from ..session import delete_path, fresh_path
 
@@ -87,7 +87,9 @@ class RiskPipeline:
     def anomaly_rows(self) -> DataFrame:
         """Filled and standardised anomaly features, with the dataset row count; written
         once, read by the forest fit and by the scoring."""
-        return self._materialize(anomaly_inputs(self.filled), "anomaly_rows")
+        rows = anomaly_inputs(self.filled).select(
+            *COMPANY, "seq", "is_latest", "rows", *ANOMALY_FEATURES, *forest_ops.Z_COLUMNS)
+        return self._materialize(rows, "anomaly_rows")
 
     @cached_property
     def forest(self) -> DataFrame:
@@ -100,18 +102,13 @@ class RiskPipeline:
         return self._materialize(
             forest_ops.raw_scores(self.anomaly_rows, self.forest, self.moments), "raw_scores")
 
-    @cached_property
-    def largest_dataset(self) -> int:
-        """Row count of the largest dataset, read from the cached statistics."""
-        return int(self.moments.agg(F.max("rows")).first()[0] or 0)
-
     @cached_property
     def anomaly_scores(self) -> DataFrame:
-        return forest_ops.anomaly_scores(self.raw, self.contamination, self.largest_dataset)
+        return forest_ops.anomaly_scores(self.raw, self.contamination)
 
     @cached_property
     def offsets(self) -> DataFrame:
-        return forest_ops.score_offsets(self.raw, self.contamination, self.largest_dataset)
+        return forest_ops.score_offsets(self.raw, self.contamination)
 
     @cached_property
     def signals(self) -> DataFrame:

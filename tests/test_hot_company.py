@@ -1,11 +1,12 @@
-"""A company made of many repeated rows: the collapsed path equals the windowed path."""
+"""A company made of many repeated rows: grouping the copies first changes no value."""
 
 import math
 
 import pytest
 
-from riskloom.operators.statements import collapsed_feature_table, windowed_feature_table
+from riskloom.operators.statements import feature_table
 from tests.conftest import statement_frame
+from tests.plain_features import windowed_feature_table
 
 COLUMNS = ["dataset_id", "cik", "seq", "n", "is_latest", "prev_revenue", "filled_revenue", "pct",
            "revenue_volatility", "revenue_trend", "stability_score", "revenue_growth",
@@ -45,8 +46,7 @@ def test_collapsed_equals_windowed(spark, lookback):
     df = statement_frame(spark, rows)
     a = {(r.cik, r.seq): r for r in windowed_feature_table(df, lookback=lookback)
          .select(*COLUMNS).collect()}
-    b = {(r.cik, r.seq): r for r in collapsed_feature_table(df, lookback=lookback,
-                                                             copies_per_chunk=2)
+    b = {(r.cik, r.seq): r for r in feature_table(df, lookback=lookback, copies_per_chunk=2)
          .select(*COLUMNS).collect()}
     assert a.keys() == b.keys()
     for k in a:

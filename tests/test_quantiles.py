@@ -1,43 +1,47 @@
-"""Exact order statistics: the bracketed path for large groups equals the exact aggregate."""
+"""Quantiles of groups with many ties, of tiny groups and of large ones, against a plain sort."""
+
+import math
 
 import numpy as np
 import pytest
 
-from riskloom.functions.quantiles import exact_quantiles
+from riskloom.functions.quantiles import approx_quantiles, exact_quantiles
+
+PROBS = {"p00": 0.0, "p02": 0.02, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0}
+
+
+@pytest.fixture(scope="module")
+def groups():
+    rng = np.random.default_rng(5)
+    sizes = {f"n{n}": rng.normal(size=n) for n in (1, 2, 3, 4, 5, 49, 50, 51, 100, 255, 256, 257, 3000)}
+    return sizes | {"ties": rng.integers(0, 5, 20000).astype(float), "one value": np.full(3000, 7.0),
+                    "rounded": np.round(rng.normal(size=20000) * 100, 1)}
 
 
-def _long(spark, n=20000, seed=5):
-    rng = np.random.default_rng(seed)
-    big = [("big", float(v)) for v in np.round(rng.normal(size=n) * 100, 1)]  # many ties
-    small = [("small", float(v)) for v in [1.0, 2.0, 4.0, 10.0]]
-    return spark.createDataFrame(big + small, "g string, value double")
+@pytest.fixture(scope="module")
+def long(spark, groups):
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    return spark.createDataFrame([*rows, ("n3", None), ("empty", None)], "g string, value double")
 
 
+@pytest.mark.parametrize("accuracy", [1000, 100_000])
 @pytest.mark.parametrize("lower", [False, True])
-def test_bracketed_equals_exact(spark, lower):
-    df = _long(spark)
-    probs = {"p02": 0.02, "p25": 0.25, "p50": 0.5, "p75": 0.75}
-    exact = {r.g: r for r in exact_quantiles(df, ["g"], probs, lower=lower).collect()}
-    bracketed = {r.g: r for r in exact_quantiles(df, ["g"], probs, lower=lower, group_limit=10,
-                                                 accuracy=2000).collect()}
-    assert exact.keys() == bracketed.keys() == {"big", "small"}
-    for g in exact:
-        for n in probs:
-            assert bracketed[g][n] == pytest.approx(exact[g][n], abs=1e-9)
-    if not lower:
-        assert exact["small"].p50 == 3.0
-
-
-def test_dataset_medians_same_on_both_paths(spark, data_root):
-    from riskloom.operators.statements import ANOMALY_FEATURES, dataset_stats, feature_table
-    from riskloom.sources.tables import statement_rows
-    from tests.compare import data_dir
-
-    features = feature_table(statement_rows(spark, data_dir("sf0.001")))
-    one = {r.dataset_id: r for r in dataset_stats(features).collect()}
-    two = {r.dataset_id: r for r in dataset_stats(features, group_limit=0).collect()}
-    assert one.keys() == two.keys()
-    for ds in one:
-        for f in ANOMALY_FEATURES:
-            a, b = one[ds][f"med_{f}"], two[ds][f"med_{f}"]
-            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12)
+def test_exact_quantiles_equal_a_plain_sort(long, groups, lower, accuracy):
+    got = {r.g: r for r in exact_quantiles(long, ["g"], PROBS, lower=lower, accuracy=accuracy).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        for name, q in PROBS.items():
+            wanted = np.sort(values)[max(math.ceil(q * len(values)) - 1, 0)] if lower \
+                else np.quantile(values, q)
+            assert got[g][name] == pytest.approx(wanted, abs=1e-12), (g, name)
+
+
+def test_approximate_quantiles_have_a_close_rank(long, groups):
+    got = {r.g: r for r in approx_quantiles(long, ["g"], PROBS).collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        for name, q in PROBS.items():
+            low, high = np.searchsorted(np.sort(values), got[g][name], "left"), np.searchsorted(
+                np.sort(values), got[g][name], "right") - 1
+            wanted = q * (len(values) - 1)
+            assert low - max(0.5, 0.01 * len(values)) <= wanted <= high + max(0.5, 0.01 * len(values)), (g, name)
