@@ -173,16 +173,15 @@ def _fit_dataset_fn(n_trees: int, max_samples: int, seed: int):
 def sample_candidates(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
                       seed: int = SEED) -> DataFrame:
     """Rows that some tree may sample, with those trees; needs ``rows`` (dataset row count)."""
-    share = F.least(F.lit(1.0), F.lit(CANDIDATES * max_samples) / F.col("rows").cast("double"))
-
-    def drawn(tree):
-        bits = F.shiftright(F.xxhash64(F.col("_row"), tree), 11)
-        return (bits.cast("double") + F.lit(2.0 ** 52)) / F.lit(2.0 ** 53) < F.col("_share")
-
-    hashed = z.select("dataset_id", "cik", "seq", "rows", *Z_COLUMNS, share.alias("_share"),
+    share = F.lit(CANDIDATES * max_samples) / F.col("rows")
+    # Hashes are even over all 64-bit integers; a share of them lies below this bound.
+    bound = F.when(share >= 1, F.lit(2 ** 63 - 1)).otherwise(
+        ((2 * share - 1) * F.lit(2.0 ** 63)).cast("bigint"))
+    hashed = z.select("dataset_id", "cik", "seq", "rows", *Z_COLUMNS, bound.alias("_bound"),
                       F.xxhash64(F.lit(seed), "dataset_id", "cik", "seq").alias("_row"))
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), drawn)
-    return hashed.withColumn("trees", trees).where(F.size("trees") > 0).drop("_share", "_row")
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
+                     lambda tree: F.xxhash64("_row", tree) <= F.col("_bound"))
+    return hashed.withColumn("trees", trees).where(F.size("trees") > 0).drop("_bound", "_row")
 
 
 def _python_partitions(df: DataFrame, buckets: int = 0) -> int:

@@ -1,8 +1,11 @@
 """Streaming jobs equal their batch counterparts; restarts neither repeat nor lose input;
 sinks round-trip."""
 
+import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from riskloom.operators.calls import hourly_call_metrics
 from riskloom.operators.narrative import distinct_calls
 from riskloom.plans import jobs, refresh
@@ -22,7 +25,7 @@ def test_stream_latest_period_equals_batch_and_restarts(spark, data_root):
     store = fresh_path(spark, "test_stream_latest")
     first = stream_jobs.stream_latest_period(spark, base, store=store)
     batch = jobs.latest_period(spark, base).select(*first.columns)
-    key = lambda r: r[:2]
+    key = lambda r: r[:2]
     assert _rows(first, key) == _rows(batch, key)
     again = stream_jobs.stream_latest_period(spark, base, store=store)
     assert _rows(again, key) == _rows(batch, key)
@@ -51,7 +54,7 @@ def test_stream_ingest_uploads_equals_batch(spark, data_root):
     base = data_dir("sf0.001")
     got = stream_jobs.stream_ingest_uploads(spark, base)
     batch = jobs.ingest_uploads(spark, base).select(*got.columns)
-    key = lambda r: r[:2]
+    key = lambda r: r[:2]
     assert _rows(got, key) == _rows(batch, key)
 
 
@@ -60,13 +63,30 @@ def test_refresh_equals_full_rule_scores(spark, data_root):
     store = fresh_path(spark, "test_refresh")
     got = refresh.refresh_rule_scores(spark, base, store=store)
     full = jobs.rule_risk_score(spark, base).select(*got.columns)
-    key = lambda r: r[:2]
+    key = lambda r: r[:2]
     assert _rows(got, key) == _rows(full, key)
     assert refresh.committed_versions(spark, store)[-1] >= 1
     resumed = refresh.refresh_rule_scores(spark, base, store=store)
     assert _rows(resumed, key) == _rows(full, key)
 
 
+def test_rows_that_arrive_later_reach_the_stored_tables(spark, data_root, tmp_path):
+    """A table kept as a folder gains a second file, with rows of an already applied period."""
+    rows = tables.statement_rows(spark, data_dir("sf0.001")).where("loaded_at IS NOT NULL")
+    last = rows.selectExpr("max(loaded_at)").first()[0]
+    middle = last - dt.timedelta(days=20)
+    folder, stores = f"{tmp_path}/statement_rows.parquet", fresh_path(spark, "test_arrivals")
+    key = lambda r: r[:2]
+    for part in (rows.where(F.col("loaded_at") < F.lit(middle)), rows.where(F.col("loaded_at") >= F.lit(middle))):
+        assert part.count() > 0
+        part.coalesce(1).write.mode("append").parquet(folder)
+        spark.catalog.refreshByPath(folder)
+        streamed = stream_jobs.stream_latest_period(spark, str(tmp_path), store=f"{stores}/latest")
+        assert _rows(streamed, key) == _rows(jobs.latest_period(spark, str(tmp_path)).select(*streamed.columns), key)
+        scores = refresh.refresh_rule_scores(spark, str(tmp_path), store=f"{stores}/scores")
+        assert _rows(scores, key) == _rows(jobs.rule_risk_score(spark, str(tmp_path)).select(*scores.columns), key)
+
+
 def test_json_sink_keeps_nulls_and_drops_non_finite(spark):
     df = spark.createDataFrame([("a", float("nan"), None, [1.0, float("inf")])],
                                "k string, x double, y string, arr array<double>")
