@@ -3,8 +3,8 @@
 Known formats are found by pattern.  Any other long token is put through three tests, each
 asking whether ordinary text could look like this: a chi-squared test of how evenly it uses
 the alphabet of its encoding, a runs test of how often it switches between digits, capitals
-and small letters, and a serial correlation test that ordered sequences fail.  The weakest
-of the three decides, so a token counts only if it looks random in every respect.
+and small letters, and a serial correlation test that ordered sequences fail.  The evidence
+of the first two is added up (Stouffer), so short keys stand out too; the third is a veto.
 
 Long tokens give the tests more to go by than short ones.  The false discovery rate is
 therefore held (Benjamini-Hochberg) within bands of length, over the tokens of all
@@ -77,7 +77,7 @@ def _by_place(spans: str) -> str:
 
 def _chi_squared(token: str) -> str:
     """How many deviations the letter counts are more even than those of ordinary text."""
-    cases = []
+    cases, token = [], f"translate({token}, '-_', '+/')"
     for _, pattern, alphabet, two, three in _ENCODINGS:
         k = len(alphabet)
         letters = f"split('{alphabet}', '')"
@@ -94,12 +94,12 @@ def _chi_squared(token: str) -> str:
 
 def _runs(token: str) -> str:
     """How many deviations more often the kind of letter changes than in ordinary text."""
-    kinds = token
-    for letters, mark in (("[0-9]", "0"), ("[A-Z]", "A"), ("[a-z]", "a"), ("[^0Aa]", "-")):
-        kinds = f"regexp_replace({kinds}, '{letters}', '{mark}')"
+    letters = kinds = f"regexp_replace({token}, '[^0-9A-Za-z]', '')"
+    for group, mark in (("[0-9]", "0"), ("[A-Z]", "A"), ("[a-z]", "a")):
+        kinds = f"regexp_replace({kinds}, '{group}', '{mark}')"
     runs = f"length(regexp_replace({kinds}, '(.)\\\\1+', '$1'))"
-    pairs = f"(length({token}) - 1)"
-    return f"({runs} - 1.5 - 0.1 * {pairs}) / sqrt(0.09 * {pairs})"
+    pairs = f"greatest(1, length({letters}) - 1)"
+    return f"({runs} - 1.5 - 0.1 * {pairs}) / sqrt(0.2 * {pairs})"
 
 
 def _serial(token: str) -> str:
@@ -119,7 +119,9 @@ def random_tokens(text: str, known: str) -> Column:
     tokens = _places(f"coalesce({text}, '')", "random", TOKEN)
     free = f"filter({tokens}, t -> NOT exists({known}, k -> k.start < t.end AND t.start < k.end))"
     band = " + ".join(f"int(length(t.hit) >= {b})" for b in BANDS[1:])
-    z = f"least({_chi_squared('t.hit')}, {_runs('t.hit')}, {_serial('t.hit')})"
+    # Paths and identifiers use their letters about one deviation more evenly than prose.
+    both = f"({_chi_squared('t.hit')} - 1 + {_runs('t.hit')}) / sqrt(2)"
+    z = f"CASE WHEN {_serial('t.hit')} > 0 THEN {both} ELSE 0D END"
     return F.expr(f"transform({free}, t -> struct(t.start, t.end, t.kind, t.hit, "
                   f"round({z}, 2) AS z, {band} AS band))")
 
