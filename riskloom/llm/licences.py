@@ -3,12 +3,16 @@
 A template of ``n`` bigrams is compared with passages of ``n`` bigrams.  Size bounds prune
 first: two texts of ``a`` and ``b`` bigrams reach at most ``2 * min(a, b) / (a + b)``, so a
 document with too few bigrams, or with too few that the template knows, is never compared.
+
+The full texts of the longer licences lie in ``licence_texts``, one file each.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -20,6 +24,19 @@ from .words import batches, shingles, split_words
 
 DICE = 0.8
 
+_GNU = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU "
+        "{2}General Public License as published by the Free Software Foundation, either version {3} of the "
+        "License, or (at your option) any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+        "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+        "binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+              "endorse or promote products derived from this software without specific prior written permission.")
+_BSD_END = " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+_CC = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+
 # Notices as projects commonly word them, and the permission texts of short licences.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -37,23 +54,43 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this permission "
         "notice appear in all copies."],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD + _BSD_END],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD + _BSD_NAMES + _BSD_END],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                _GNU.format("program", ":", "", "2")],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                _GNU.format("program", ":", "", "3")],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 _GNU.format("library", ";", "Lesser ", "2.1")],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 _GNU.format("library", ":", "Lesser ", "3")],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 _GNU.format("program", ":", "Affero ", "3")],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+                  _CC.format("")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", _CC.format("-ShareAlike")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", _CC.format("-NonCommercial")],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", _CC.format("-NoDerivatives")],
 }
+_TERMS = "TERMS AND CONDITIONS"
 _FOUND = "array<struct<licence:string,dice:double,start:int,end:int>>"
 
 
+@cache
+def all_templates() -> dict[str, list[str]]:
+    """The notices and short texts, and the full texts of the longer licences."""
+    texts = {name: list(notices) for name, notices in TEMPLATES.items()}
+    for path in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        texts[path.stem].append(path.read_text(encoding="utf-8"))
+    # The AGPL's terms are those of the GPL under another name, but for one section.
+    terms = texts["GPL-3.0"][-1].partition(_TERMS)[2]
+    texts["GPL-3.0"].append(terms)
+    texts["AGPL-3.0"].append(terms.replace("GNU General", "GNU Affero General"))
+    return texts
+
+
 class Templates:
     """Bigram counts of licence templates, ready to scan texts."""
 
@@ -65,6 +102,7 @@ class Templates:
                 if len(hashes) > 1:
                     self.items.append((name, Counter(shingles(hashes, 2).tolist())))
         self.known = np.unique(np.array([b for _, c in self.items for b in c], np.uint64))
+        self.members = np.array([np.isin(self.known, np.array(list(c), np.uint64)) for _, c in self.items])
 
     def scan(self, hashes: np.ndarray) -> list[tuple[str, float, int, int]]:
         """Licence, Dice similarity, and first and past-last word of each passage found.
@@ -78,23 +116,28 @@ class Templates:
         at = np.minimum(np.searchsorted(self.known, bigrams), len(self.known) - 1)
         marks = np.flatnonzero(self.known[at] == bigrams)
         found = []
-        for name, template in self.items:
+        for (name, template), members in zip(self.items, self.members, strict=True):
             size = sum(template.values())
             least = self.dice * size / (2 - self.dice)
-            places = [i for i in marks.tolist() if int(bigrams[i]) in template]
-            if len(bigrams) < least or len(places) < least:
+            if min(len(bigrams), len(marks)) < least:
+                continue
+            places = marks[members[at[marks]]]
+            if len(places) < least:
                 continue
-            done = -1
+            places, own = places.tolist(), bigrams[places].tolist()
+            held, common, end, done = Counter(), 0, 0, -1
             for order, first in enumerate(places):
-                last = places[min(order + int(np.ceil(least)), len(places)) - 1]
-                if first <= done or last - first >= size or order + least > len(places):
-                    continue
-                passage = Counter(bigrams[first:first + size].tolist())
-                held = sum(passage.values())
-                score = 2 * (passage & template).total() / (held + size)
-                if score >= self.dice:
-                    found.append((name, score, first, first + held + 1))
-                    done = first + held - 1
+                while end < len(places) and places[end] < first + size:
+                    held[own[end]] += 1
+                    common += held[own[end]] <= template[own[end]]
+                    end += 1
+                length = min(size, len(bigrams) - first)
+                score = 2 * common / (length + size)
+                if first > done and score >= self.dice:
+                    found.append((name, score, first, first + length + 1))
+                    done = first + length - 1
+                common -= held[own[order]] <= template[own[order]]
+                held[own[order]] -= 1
         kept = []
         for one in sorted(found, key=lambda f: (-f[1], f[2], f[0])):
             if all(one[3] <= k[2] or k[3] <= one[2] for k in kept):
@@ -102,11 +145,12 @@ class Templates:
         return sorted(kept, key=lambda f: f[2])
 
 
-def with_licences(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES,
+def with_licences(docs: DataFrame, templates: Mapping[str, Sequence[str]] | None = None,
                   dice: float = DICE, text_column: str = "text",
                   found_column: str = "licences") -> DataFrame:
     """Add the licence passages of every whole text, by place; NULL texts have none."""
     ship_package(docs.sparkSession)
+    templates = templates or all_templates()
 
     @F.pandas_udf(_FOUND)
     def scan(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
