@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_path
 from ..sources.tables import read_table
+from .copies import exact_copies
 from .decontamination import benchmark_hits, is_contaminated
 from .labelled import held_out
 from .licences import with_licences
+from .manifest import audit, field_digest
 from .mixing import with_mix
 from .neardup import near_duplicates
 from .quality import fit_quality, with_quality
@@ -24,6 +26,7 @@ from .token_counts import count_tokens
 from .topk import top_k
 from .toxicity import THRESHOLD, fit_toxicity, with_toxicity
 from .warc import read_records, write_archive
+from .whitening import whiten
 
 TOKEN_LIMIT = 512
 
@@ -118,3 +121,34 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text", "source")
     return with_mix(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target",
                                  F.expr("mix.size * mix.copies").alias("taken"))
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """For every document the one that stays of all with the same text, to drop exact copies."""
+    return exact_copies(read_table(spark, base, "documents")).select(
+        F.col("id").alias("doc_id"), "keep_id", "group_size", "kept",
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, in steps of 1/64."""
+    vectors = read_table(spark, base, "embeddings").where(
+        "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))").selectExpr(
+        "vec_id", "transform(embedding, x -> floor(64 * double(x)) + 1000000) AS vector")
+    return whiten(vectors).select(
+        F.col("id").alias("vec_id"), "component", "n", "deviation", "whitened", "explained", "identity_error")
+
+
+def manifest_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Prove every document against the root of a Merkle manifest, one tree for each language.
+
+    To show that changes are found, about a seventh of the documents is checked with a character
+    count that is one too high.
+    """
+    docs = read_table(spark, base, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0,
+                     F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("tree"),
+                       field_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                       field_digest("doc_id", "source", "lang", altered, "text").alias("found"))
+    return audit(rows).withColumnRenamed("id", "doc_id")
