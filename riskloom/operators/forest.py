@@ -292,10 +292,14 @@ def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION) -> DataF
     return exact_quantiles(long, ["dataset_id"], {"offset": contamination}, lower=True)
 
 
-def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+def with_scores(raw: DataFrame, offsets: DataFrame) -> DataFrame:
     """``anomaly_score = raw - offset`` (0 without a model) and ``anomaly_flag`` (-1 below 0, else 1)."""
-    offsets = small_side(score_offsets(raw, contamination))
-    scored = raw.join(offsets, "dataset_id", "left")
     score = F.coalesce(F.col("raw") - F.col("offset"), F.lit(0.0))
-    return scored.select("dataset_id", "cik", "seq", "is_latest", score.alias("anomaly_score"),
-                         F.when(score < 0, F.lit(-1)).otherwise(F.lit(1)).alias("anomaly_flag"))
+    return raw.join(offsets, "dataset_id", "left").select(
+        "dataset_id", "cik", "seq", "is_latest", score.alias("anomaly_score"),
+        F.when(score < 0, F.lit(-1)).otherwise(F.lit(1)).alias("anomaly_flag"))
+
+
+def anomaly_scores(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
+    """Scores of all rows against the offset of their own dataset."""
+    return with_scores(raw, small_side(score_offsets(raw, contamination)))

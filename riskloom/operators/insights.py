@@ -93,13 +93,17 @@ def insight_interpretation(verdicts: DataFrame) -> DataFrame:
                                f"{recommendation_sql('risk_score')} AS recommendations")
 
 
+def threshold_label_sql(score: str, threshold: str | int) -> str:
+    return f"CASE WHEN {score} < {threshold} THEN 'WITHIN THRESHOLD' ELSE 'ABOVE THRESHOLD' END"
+
+
 def report_scorecard(verdicts: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     below = f"risk_score < {int(threshold)}"
     return verdicts.selectExpr(
         "dataset_id", "cik", "risk_score", "confidence_score", "decision",
         "round(m_score_raw, 2) AS m_score", f"{m_score_label_sql('m_score_raw')} AS m_score_label",
         f"CASE WHEN {below} THEN 'below' ELSE 'above' END AS threshold_status",
-        f"CASE WHEN {below} THEN 'WITHIN THRESHOLD' ELSE 'ABOVE THRESHOLD' END AS threshold_label")
+        f"{threshold_label_sql('risk_score', int(threshold))} AS threshold_label")
 
 
 def trend_series(features: DataFrame) -> DataFrame:

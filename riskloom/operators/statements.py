@@ -36,11 +36,9 @@ _PARTITION = "PARTITION BY dataset_id, cik"
 _ORDER = "ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in ROW_ORDER)
 
 
-def _windows(lookback: int) -> str:
+def _windows() -> str:
     return (f"WINDOW w AS ({_PARTITION} {_ORDER}),\n"
             f"  upto AS ({_PARTITION} {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),\n"
-            f"  recent AS ({_PARTITION} {_ORDER} ROWS BETWEEN {lookback - 1} PRECEDING "
-            f"AND CURRENT ROW),\n"
             f"  whole AS ({_PARTITION} {_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING "
             f"AND UNBOUNDED FOLLOWING)")
 
@@ -60,7 +58,11 @@ def build_panel(rows: DataFrame) -> DataFrame:
 COPIES_PER_CHUNK = 100_000
 
 
-def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
+# The longest trailing window when the length comes from a column.
+MAX_LOOKBACK = 100
+
+
+def feature_table(rows: DataFrame, *, lookback: int | str = 3, ffill: bool = True,
                   copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Every panel row with its features, raw manipulation indices and company aggregates.
 
@@ -72,6 +74,9 @@ def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
     ``lookback`` rows, ``stability_score`` over the whole history, ``curr_gm``,
     ``prev_gm`` and the unfilled indices ``dsri``, ``gmi``, ``sgi``, ``tata``.
 
+    ``lookback`` may name a column of ``rows`` that has the same value, from 1 to
+    ``MAX_LOOKBACK``, on all rows of a company.
+
     The history windows run over distinct rows with copy counts, so a company
     made of a huge group of repeated rows does not land in one task.
     Exact copies of a row are adjacent in company order, so every per-row value
@@ -83,7 +88,7 @@ def feature_table(rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
     map-side before the shuffle, and large copy groups are expanded in chunks
     spread over tasks.
     """
-    L = int(lookback)
+    L = lookback if isinstance(lookback, str) else int(lookback)
     base_cols = list(rows.columns)
 
     def last(arr: str, k: int) -> str:
@@ -95,7 +100,7 @@ SELECT {', '.join(base_cols)}, count(1) AS copies
 FROM (SELECT {clean} FROM {{rows}} WHERE cik IS NOT NULL AND ddate IS NOT NULL)
 GROUP BY {', '.join(base_cols)}""", rows=rows)
     filled = "last(revenue, true) OVER upto" if ffill else "revenue"
-    tail_len = max(L - 1, 0)
+    tail_len = MAX_LOOKBACK - 1 if isinstance(L, str) else max(L - 1, 0)
     tail = (last(f"concat(array(p), array_repeat(z, CAST(least(copies, {L}) - 1 AS INT)))",
                  tail_len) if tail_len else "CAST(array() AS ARRAY<DOUBLE>)")
     before = (last(f"flatten(collect_list(own_tail) OVER (PARTITION BY dataset_id, cik {_ORDER} "
@@ -115,7 +120,7 @@ WITH step1 AS (
     {ratio('receivables', 'revenue')} AS rr,
     lag({ratio('receivables', 'revenue')}) OVER w AS prev_rr_d
   FROM {{d}}
-  {_windows(L)}
+  {_windows()}
 ),
 step2 AS (
   SELECT *,
@@ -123,7 +128,7 @@ step2 AS (
     try_divide(filled_revenue, filled_revenue) - 1.0D AS z,
     (lag(filled_revenue) OVER w = 0 AND filled_revenue != 0) AS zero_jump
   FROM step1
-  {_windows(L)}
+  {_windows()}
 ),
 step3 AS (
   SELECT *, {tail} AS own_tail FROM step2
@@ -134,7 +139,7 @@ SELECT *,
   sum(CASE WHEN z IS NOT NULL THEN copies - 1 ELSE 0 END) OVER whole AS n_z,
   max(CAST(zero_jump AS INT)) OVER whole AS any_jump
 FROM step3
-{_windows(L)}""", d=distinct)
+{_windows()}""", d=distinct)
     small = per_distinct.where(f"copies <= {int(copies_per_chunk)}").selectExpr(
         "*", "explode(sequence(1, CAST(copies AS INT))) AS j")
     chunked = (per_distinct.where(f"copies > {int(copies_per_chunk)}")

@@ -50,6 +50,18 @@ def dataset_outcomes(datasets: DataFrame, validation: DataFrame, rows: DataFrame
                           .cast("long").alias("companies"))
 
 
+def assessable_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """The statement rows of all panels and of the uploads that pass validation, and the outcome of
+    every dataset (see :func:`dataset_outcomes`)."""
+    lines = tables.upload_lines(spark, base)
+    validation = validate_uploads(lines)
+    passed = validation.where(F.col("status") == "success").select("dataset_id")
+    uploaded = (ingest(lines).join(passed, "dataset_id", "left_semi")
+                             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
+    rows = tables.statement_rows(spark, base).unionByName(uploaded.drop("line_no"))
+    return rows, dataset_outcomes(tables.datasets(spark, base), validation, rows)
+
+
 def assess_datasets(spark: SparkSession, base: str, batch_id: str | None = None,
                     store: str | None = None) -> DataFrame:
     """Run a batch over all datasets and return the per-dataset outcomes as stored."""
@@ -57,16 +69,8 @@ def assess_datasets(spark: SparkSession, base: str, batch_id: str | None = None,
     store = store or work_path(spark, "batches", batch_id)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    lines = tables.upload_lines(spark, base)
-    validation = validate_uploads(lines)
-    passed = validation.where(F.col("status") == "success").select("dataset_id")
-    uploaded = (ingest(lines).join(passed, "dataset_id", "left_semi")
-                             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
-    panels = tables.statement_rows(spark, base)
-    rows = panels.unionByName(uploaded.drop("line_no"))
-
-    outcomes = write_table(dataset_outcomes(tables.datasets(spark, base), validation, rows),
-                           f"{store}/outcomes")
+    rows, outcomes = assessable_rows(spark, base)
+    outcomes = write_table(outcomes, f"{store}/outcomes")
     pipeline = RiskPipeline(rows)
     try:
         assessed = pipeline.assessment.withColumn(

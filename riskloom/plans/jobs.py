@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.quantiles import exact_quantiles
 from ..functions.rules import m_score_band_sql
 from ..operators import calls as call_ops
 from ..operators import forest as forest_ops
@@ -19,7 +18,6 @@ from ..operators import insights as insight_ops
 from ..operators import narrative as narrative_ops
 from ..operators import quality
 from ..operators import runs as run_ops
-from ..operators.assessment import anomaly_inputs, verdict_table
 from ..operators.statements import ANOMALY_FEATURES, COMPANY, feature_table, sanitize_amounts
 from ..session import fresh_path
 from ..sources import tables
@@ -171,54 +169,6 @@ def assess_companies(spark: SparkSession, base: str) -> DataFrame:
         p.unpersist()
 
 
-def assess_targets(spark: SparkSession, base: str) -> DataFrame:
-    """Assess each requested company against its whole dataset; written as one record a request.
-
-    The anomaly features of the requested company's rows are filled with the
-    company's own medians (then the dataset's) before the dataset's forest
-    scores them; everything else comes from the whole dataset.  Unknown
-    companies are reported as errors and never stop the job.
-    """
-    requests = tables.target_requests(spark, base)
-    p = RiskPipeline(tables.statement_rows(spark, base).join(
-        requests.select("dataset_id").distinct(), "dataset_id", "left_semi"))
-    wanted = requests.select("dataset_id", "cik").where(F.col("cik").isNotNull()).distinct()
-    rows = p.filled.join(wanted, list(COMPANY), "left_semi")
-    long = rows.select(*COMPANY, *ANOMALY_FEATURES).unpivot(
-        list(COMPANY), list(ANOMALY_FEATURES), "feature", "value")
-    own = (exact_quantiles(long, [*COMPANY, "feature"], {"med": 0.5})
-           .groupBy(*COMPANY).pivot("feature", list(ANOMALY_FEATURES)).agg(F.first("med")))
-    own = own.select(*COMPANY, *[F.col(f).alias(f"own_{f}") for f in ANOMALY_FEATURES])
-    rows = rows.join(own, list(COMPANY), "left")
-    for f in ANOMALY_FEATURES:
-        rows = rows.withColumn(f"med_{f}", F.coalesce(F.col(f"own_{f}"), F.col(f"med_{f}")))
-    z = anomaly_inputs(rows.drop(*[f"own_{f}" for f in ANOMALY_FEATURES]))
-    raw = forest_ops.raw_scores(z, p.forest, p.moments)
-    scored = raw.join(p.offsets, "dataset_id", "left")  # offsets of the whole dataset
-    score = F.coalesce(F.col("raw") - F.col("offset"), F.lit(0.0))
-    signals = scored.where(F.col("is_latest")).select(
-        *COMPANY, score.alias("anomaly_score"),
-        F.when(score < 0, F.lit(-1)).otherwise(F.lit(1)).alias("anomaly_flag"))
-    latest = p.latest.join(wanted, list(COMPANY), "left_semi")
-    verdicts = verdict_table(latest, signals).select(
-        *COMPANY, "company", "risk_score", "risk_level", "drivers", "is_anomaly",
-        "anomaly_score", "m_score", "confidence_score", "decision")
-    found = F.col("risk_level").isNotNull()
-    cik_text = F.coalesce(F.col("cik").cast("string"), F.lit("NULL"))
-    out = requests.join(verdicts, list(COMPANY), "left")
-    records = out.select(
-        "request_id", "dataset_id", "cik",
-        F.when(found, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-        F.when(found, F.lit(None).cast("string"))
-         .otherwise(F.concat(F.lit("No rows found for CIK "), cik_text)).alias("error"),
-        "company", "risk_score", "risk_level", "drivers", "is_anomaly", "anomaly_score",
-        "m_score", "confidence_score", "decision")
-    try:
-        return write_table(records, fresh_path(spark, "target_assessments"))
-    finally:
-        p.unpersist()
-
-
 # ---------------------------------------------------------------- insights and reports
 
 def company_insights(spark: SparkSession, base: str) -> DataFrame:

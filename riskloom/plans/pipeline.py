@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.quantiles import exact_quantiles
 from ..operators import forest as forest_ops
 from ..operators.assessment import (ASSESSMENT_COLUMNS, anomaly_inputs, rule_risk_table,
                                      verdict_table)
@@ -29,7 +30,7 @@ class RiskPipeline:
     ``rows`` has the statement_rows schema (``dataset_id`` keys the datasets).
     """
 
-    def __init__(self, rows: DataFrame, *, lookback: int = 3, ffill: bool = True,
+    def __init__(self, rows: DataFrame, *, lookback: int | str = 3, ffill: bool = True,
                  approx_medians: bool = False, seed: int = forest_ops.SEED,
                  n_trees: int = forest_ops.N_TREES, max_samples: int = forest_ops.MAX_SAMPLES,
                  contamination: float = forest_ops.CONTAMINATION):
@@ -121,6 +122,27 @@ class RiskPipeline:
         """Latest rows with the full verdict (wide)."""
         return verdict_table(self.latest, self.signals)
 
+    def verdicts_for(self, companies: DataFrame) -> DataFrame:
+        """Verdicts of the given companies (``dataset_id, cik``), each judged by its own past.
+
+        The anomaly features that a company's rows lack are filled with medians over its own rows,
+        then with those of the dataset, before the dataset's forest scores them.  All else comes
+        from the whole dataset.
+        """
+        rows = self.filled.join(companies, list(COMPANY), "left_semi")
+        long = rows.select(*COMPANY, *ANOMALY_FEATURES).unpivot(
+            list(COMPANY), list(ANOMALY_FEATURES), "feature", "value")
+        own = exact_quantiles(long, [*COMPANY, "feature"], {"med": 0.5}).groupBy(*COMPANY).pivot(
+            "feature", list(ANOMALY_FEATURES)).agg(F.first("med"))
+        own = own.select(*COMPANY, *[F.col(f).alias(f"own_{f}") for f in ANOMALY_FEATURES])
+        rows = rows.join(own, list(COMPANY), "left").withColumns(
+            {f"med_{f}": F.coalesce(f"own_{f}", f"med_{f}") for f in ANOMALY_FEATURES})
+        inputs = anomaly_inputs(rows.drop(*[f"own_{f}" for f in ANOMALY_FEATURES]))
+        scored = forest_ops.with_scores(
+            forest_ops.raw_scores(inputs, self.forest, self.moments), self.offsets)
+        signals = scored.where("is_latest").select(*COMPANY, "anomaly_score", "anomaly_flag")
+        return verdict_table(self.latest.join(companies, list(COMPANY), "left_semi"), signals)
+
     @cached_property
     def assessment(self) -> DataFrame:
         return self.verdicts.select(*ASSESSMENT_COLUMNS)

@@ -1,13 +1,15 @@
 """The feature table with its windows run over every single row, to compare the library with."""
 
 from riskloom.functions.sqltext import EPS_SQL, finite, ratio, run_sql
-from riskloom.operators.statements import _windows
+from riskloom.operators.statements import _ORDER, _PARTITION, _windows
 from riskloom.sources.tables import AMOUNTS
 
 
 def windowed_feature_table(rows, *, lookback: int = 3, ffill: bool = True):
     base_cols = [c for c in rows.columns]
     clean = ", ".join(f"{finite(c)} AS {c}" if c in AMOUNTS else c for c in base_cols)
+    windows = (f"{_windows()},\n  recent AS ({_PARTITION} {_ORDER} ROWS BETWEEN {lookback - 1} PRECEDING "
+               "AND CURRENT ROW)")
     filled = "last(revenue, true) OVER upto" if ffill else "revenue"
     text = f"""
 WITH panel AS (
@@ -25,14 +27,14 @@ step1 AS (
     {ratio('receivables', 'revenue')} AS rr,
     lag({ratio('receivables', 'revenue')}) OVER w AS prev_rr
   FROM panel
-  {_windows(lookback)}
+  {windows}
 ),
 step2 AS (
   SELECT *,
     try_divide(filled_revenue, lag(filled_revenue) OVER w) - 1.0D AS pct,
     (lag(filled_revenue) OVER w = 0 AND filled_revenue != 0) AS zero_jump
   FROM step1
-  {_windows(lookback)}
+  {windows}
 ),
 step3 AS (
   SELECT *,
@@ -42,7 +44,7 @@ step3 AS (
                               ELSE coalesce(stddev_samp(pct) OVER whole, 0.0D) END)
       AS stability_score
   FROM step2
-  {_windows(lookback)}
+  {windows}
 )
 SELECT {', '.join(base_cols)}, seq, n, is_latest, prev_revenue, filled_revenue, curr_gm, prev_gm,
   pct, revenue_volatility, revenue_trend, stability_score,
