@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.quantiles import approx_quantiles, exact_quantiles
 from ..functions.sqltext import EPS_SQL, finite, ratio, run_sql
 from ..sources.tables import AMOUNTS
+from .long_history import ROWS_PER_SLICE, long_companies, sliced_history
 
 COMPANY = ("dataset_id", "cik")
 ROW_ORDER = ("ddate", "loaded_at", *AMOUNTS, "name")
@@ -63,7 +64,8 @@ MAX_LOOKBACK = 100
 
 
 def feature_table(rows: DataFrame, *, lookback: int | str = 3, ffill: bool = True,
-                  copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+                  copies_per_chunk: int = COPIES_PER_CHUNK,
+                  rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Every panel row with its features, raw manipulation indices and company aggregates.
 
     Added columns: ``seq`` (1-based position in the company history), ``n``
@@ -86,7 +88,8 @@ def feature_table(rows: DataFrame, *, lookback: int | str = 3, ffill: bool = Tru
     afterwards; its trailing frame is the tail of the expanded sequence before
     the distinct row followed by the copies so far.  The copies are grouped
     map-side before the shuffle, and large copy groups are expanded in chunks
-    spread over tasks.
+    spread over tasks.  A company with more than ``rows_per_slice`` rows is handled in
+    slices (see ``long_history``).
     """
     L = lookback if isinstance(lookback, str) else int(lookback)
     base_cols = list(rows.columns)
@@ -106,6 +109,8 @@ GROUP BY {', '.join(base_cols)}""", rows=rows)
     before = (last(f"flatten(collect_list(own_tail) OVER (PARTITION BY dataset_id, cik {_ORDER} "
                    f"ROWS BETWEEN {tail_len} PRECEDING AND 1 PRECEDING))", tail_len)
               if tail_len else "CAST(array() AS ARRAY<DOUBLE>)")
+    long = long_companies(rows, rows_per_slice)
+    usual = distinct if long is None else distinct.join(long, list(COMPANY), "left_anti")
     per_distinct = run_sql(f"""
 WITH step1 AS (
   SELECT *,
@@ -139,7 +144,11 @@ SELECT *,
   sum(CASE WHEN z IS NOT NULL THEN copies - 1 ELSE 0 END) OVER whole AS n_z,
   max(CAST(zero_jump AS INT)) OVER whole AS any_jump
 FROM step3
-{_windows()}""", d=distinct)
+{_windows()}""", d=usual)
+    if long is not None:
+        per_distinct = per_distinct.unionByName(sliced_history(
+            distinct.join(long, list(COMPANY), "left_semi"), ROW_ORDER, ffill=ffill, own_tail=tail,
+            tail_len=tail_len, last=last, rows_per_slice=rows_per_slice))
     small = per_distinct.where(f"copies <= {int(copies_per_chunk)}").selectExpr(
         "*", "explode(sequence(1, CAST(copies AS INT))) AS j")
     chunked = (per_distinct.where(f"copies > {int(copies_per_chunk)}")

@@ -1,6 +1,8 @@
 """A company made of many repeated rows: grouping the copies first changes no value."""
 
+import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -39,7 +41,6 @@ def _same(a, b):
 
 @pytest.mark.parametrize("lookback", [1, 3, 4])
 def test_collapsed_equals_windowed(spark, lookback):
-    import datetime as dt
     rows = _rows()
     for r in rows:
         r["loaded_at"] = dt.datetime(2025, 1, 1)
@@ -52,3 +53,26 @@ def test_collapsed_equals_windowed(spark, lookback):
     for k in a:
         for c in COLUMNS:
             assert _same(a[k][c], b[k][c]), (k, c, a[k][c], b[k][c])
+
+
+@pytest.mark.parametrize("lookback, ffill", [(1, True), (3, True), (5, False)])
+def test_slices_of_a_long_history_equal_the_whole(spark, lookback, ffill):
+    """Long gaps without revenue and slices that hold a single company's middle."""
+    rng = random.Random(lookback)
+    rows = []
+    for cik, size in ((1, 900), (2, 30), (3, 400)):
+        for i in range(size):
+            revenue = None if i % 300 > 200 else rng.choice((0.0, 10.0, 20.0, -5.0, rng.uniform(1, 99)))
+            row = dict(cik=cik, ddate=f"20{10 + i // 90}-12-31", revenue=revenue, net_income=rng.choice((None, 5.0)),
+                       assets=100.0, receivables=10.0, cogs=3.0, cash_flow=float(i), name="A",
+                       loaded_at=dt.datetime(2025, 1, 1) + dt.timedelta(hours=i // 7))
+            rows += [row] * rng.choice((1, 1, 1, 4))
+    df = statement_frame(spark, rows)
+    whole = windowed_feature_table(df, lookback=lookback, ffill=ffill).select(*COLUMNS)
+    sliced = feature_table(df, lookback=lookback, ffill=ffill, rows_per_slice=100).select(*COLUMNS)
+    expected = {(r.cik, r.seq): r for r in whole.collect()}
+    got = {(r.cik, r.seq): r for r in sliced.collect()}
+    assert sliced.count() == len(rows) and got.keys() == expected.keys()
+    for key, row in expected.items():
+        for c in COLUMNS:
+            assert _same(row[c], got[key][c]), (key, c, row[c], got[key][c])
