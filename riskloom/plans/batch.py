@@ -25,12 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import validate_uploads
-from ..session import work_path
+from ..session import fresh_path, work_path
 from ..sources import tables
 from ..sources.sinks import write_json_records, write_table
 from ..sources.uploads import REQUIRED_COLUMNS, ingest
 from .pipeline import RiskPipeline
 
+# The decisions of an assessment, by the name of their column in the report.
+DECISIONS = {"confirmed": "Confirmed Risk", "financial": "Financial Risk", "hidden": "Hidden Risk", "stable": "Stable"}
+
 _EMPTY_UPLOAD_ERROR = "Missing columns: [" + ", ".join(f"'{c}'" for c in REQUIRED_COLUMNS) + "]"
 
 
@@ -75,9 +78,10 @@ def assess_datasets(spark: SparkSession, base: str, batch_id: str | None = None,
     try:
         assessed = pipeline.assessment.withColumn(
             "run_id", F.concat(F.lit(batch_id + ":"), F.col("dataset_id")))
-        # One partition per run; a replayed run replaces exactly its own partition.
-        (assessed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("run_id").parquet(f"{store}/assessments"))
+        # The whole folder is replaced, so a dataset that fails on a rerun keeps no old rows.  The
+        # rows of a run are gathered in few files, and those of a large one split over tasks.
+        (assessed.hint("rebalance", "run_id").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "static").partitionBy("run_id").parquet(f"{store}/assessments"))
     finally:
         pipeline.unpersist()
     write_table(outcomes.where(F.col("status") == "failed")
@@ -93,3 +97,30 @@ def assess_datasets(spark: SparkSession, base: str, batch_id: str | None = None,
         F.lit(ended).cast("timestamp_ntz").alias("ended_at"))
     write_json_records(summary, f"{store}/summary")
     return outcomes
+
+
+def subtotals(assessed: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Companies and decisions by owner, kind of dataset and risk level, with every subtotal.
+
+    A column that is summed over is NULL.  Companies are first counted within each dataset, so the
+    subtotals are made from few rows.
+    """
+    counted = assessed.groupBy("dataset_id", "risk_level").agg(
+        F.count("*").alias("companies"), F.sum("risk_score").alias("score"),
+        *[F.count_if(F.col("decision") == label).alias(name) for name, label in DECISIONS.items()])
+    parts = counted.join(datasets.select("dataset_id", "owner", "kind"), "dataset_id")
+    return parts.cube("owner", "kind", "risk_level").agg(
+        F.countDistinct("dataset_id").alias("datasets"), F.sum("companies").alias("companies"),
+        *[F.sum(name).alias(name) for name in DECISIONS],
+        (F.sum("score") / F.sum("companies")).alias("mean_risk_score"))
+
+
+def decision_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """The batch report's counts of all assessed companies, panels and valid uploads alike."""
+    rows, _ = assessable_rows(spark, base)
+    pipeline = RiskPipeline(rows)
+    try:
+        return write_table(subtotals(pipeline.assessment, tables.datasets(spark, base)),
+                           fresh_path(spark, "decision_subtotals"))
+    finally:
+        pipeline.unpersist()

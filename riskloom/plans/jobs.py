@@ -300,6 +300,13 @@ def call_audit(spark: SparkSession, base: str) -> DataFrame:
     return call_ops.call_audit(tables.model_calls(spark, base))
 
 
+def call_figures(spark: SparkSession, base: str) -> DataFrame:
+    """For each model call its company's latest statement among those loaded before the call."""
+    calls = narrative_ops.distinct_calls(tables.model_calls(spark, base))
+    return call_ops.call_figures(calls.select("call_id", "dataset_id", "cik", "stage", "called_at"),
+                                 tables.statement_rows(spark, base))
+
+
 def model_usage_daily(spark: SparkSession, base: str) -> DataFrame:
     return call_ops.model_usage_daily(tables.model_calls(spark, base))
 

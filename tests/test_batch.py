@@ -6,7 +6,7 @@ import shutil
 
 import pandas as pd
 
-from riskloom.plans.batch import assess_datasets
+from riskloom.plans.batch import DECISIONS, assess_datasets, subtotals
 from riskloom.session import fresh_path
 from tests.compare import data_dir
 
@@ -48,3 +48,37 @@ def test_bad_dataset_does_not_stop_the_batch(spark, data_root, tmp_path):
     again = sorted(map(tuple, spark.read.parquet(f"{store}/assessments").drop("run_id")
                               .collect()), key=str)
     assert first == again
+
+
+def test_subtotals_are_the_sums_of_their_parts(spark):
+    owners = [("p1", "panel", "ann"), ("p2", "panel", "bo"), ("u1", "csv", "ann")]
+    companies = [("p1", 1, 80, "High", "Confirmed Risk"), ("p1", 2, 10, "Low", "Stable"), ("p1", 3, 0, "Low", "Stable"),
+                 ("p2", 1, 90, "High", "Financial Risk"), ("u1", 1, 20, "Low", "Hidden Risk")]
+    assessed = spark.createDataFrame(
+        companies, "dataset_id string, cik bigint, risk_score int, risk_level string, decision string")
+    got = {tuple(r[:3]): tuple(r[3:]) for r in subtotals(
+        assessed, spark.createDataFrame(owners, "dataset_id string, kind string, owner string")).collect()}
+    facts = {d: (owner, kind) for d, kind, owner in owners}
+    expected = {}
+    for mask in range(8):
+        for dataset, _, score, level, decision in companies:
+            key = tuple(v if mask >> i & 1 else None for i, v in enumerate((*facts[dataset], level)))
+            expected.setdefault(key, []).append((dataset, score, decision))
+    assert got == {key: (len({d for d, _, _ in own}), len(own), *[
+        sum(x == label for _, _, x in own) for label in DECISIONS.values()], sum(s for _, s, _ in own) / len(own))
+        for key, own in expected.items()}
+
+
+def test_a_dataset_that_fails_on_a_rerun_leaves_nothing_behind(spark, data_root, tmp_path):
+    _folder_with_bad_upload(data_dir("sf0.001"), str(tmp_path))
+    store = fresh_path(spark, "test_rerun")
+    first = assess_datasets(spark, str(tmp_path), batch_id="b", store=store).where("kind = 'csv' AND companies > 0")
+    broken = first.first()["dataset_id"]
+    files = spark.read.parquet(f"{store}/assessments").inputFiles()
+    assert len(files) <= 2 * spark.read.parquet(f"{store}/outcomes").count()
+    lines = pd.read_parquet(tmp_path / "upload_lines.parquet")
+    lines.loc[(lines.dataset_id == broken) & (lines.line_no == 0), "text"] = "cik"
+    lines.to_parquet(tmp_path / "upload_lines.parquet", index=False)
+    assess_datasets(spark, str(tmp_path), batch_id="b", store=store)
+    assessed = spark.read.parquet(f"{store}/assessments")
+    assert assessed.count() > 0 and assessed.where(f"dataset_id = '{broken}'").isEmpty()

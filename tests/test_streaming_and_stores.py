@@ -58,6 +58,22 @@ def test_stream_ingest_uploads_equals_batch(spark, data_root):
     assert _rows(got, key) == _rows(batch, key)
 
 
+def test_an_upload_in_pieces_equals_the_whole(spark, data_root, tmp_path):
+    """Every upload is dealt over three files; the headers of half of them come last."""
+    lines = tables.upload_lines(spark, data_dir("sf0.001"))
+    part = "IF(line_no = 0 AND hash(dataset_id) % 2 = 0, 2, line_no % 3)"
+    store, folder = fresh_path(spark, "test_pieces"), f"{tmp_path}/upload_lines.parquet"
+    for i in range(3):
+        lines.where(f"{part} = {i}").coalesce(1).write.mode("append").parquet(folder)
+        spark.catalog.refreshByPath(folder)
+        got = stream_jobs.stream_ingest_uploads(spark, str(tmp_path), store=store)
+        assert got.count() == jobs.ingest_uploads(spark, str(tmp_path)).count()
+    key = lambda r: r[:2]
+    assert _rows(got, key) == _rows(jobs.ingest_uploads(spark, data_dir("sf0.001")).select(*got.columns), key)
+    records = stream_jobs.upload_validations(spark, store).drop("epoch")
+    assert _rows(records, key) == _rows(jobs.validate_uploads(spark, data_dir("sf0.001")).select(*records.columns), key)
+
+
 def test_refresh_equals_full_rule_scores(spark, data_root):
     base = data_dir("sf0.001")
     store = fresh_path(spark, "test_refresh")
