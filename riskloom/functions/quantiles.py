@@ -4,9 +4,9 @@ Exact values come from two passes with map-side aggregation:
 
 1. a mergeable sketch gives each group's size and, for every quantile, two values that
    bracket it closely;
-2. values inside a bracket are counted per distinct value, and those outside it only as one
-   number a side with the nearest value kept.  Running totals of these few counts then tell
-   which value stands at a rank.
+2. values inside a bracket are counted per distinct value, and those between two brackets only
+   as one number with the outermost values kept.  Running totals of these few counts then tell
+   which value stands at a rank.  Every row is read once, however many quantiles are asked for.
 
 Tied values are one row after the first aggregation, so they never meet in one task.
 """
@@ -14,6 +14,8 @@ Tied values are one row after the first aggregation, so they never meet in one t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,36 +43,32 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, fl
     sketch = long.groupBy(*keys).agg(F.count("value").alias("k"),
                                      F.percentile_approx("value", edges, accuracy).alias("b"))
 
+    value, edge = F.col("value"), F.col("b")
+    brackets = [(edge[2 * i], edge[2 * i + 1]) for i in range(len(probs))]
+    inside = reduce(or_, [value.between(low, high) for low, high in brackets])
+    counts = long.join(small_side(sketch), list(keys)).groupBy(
+        *keys, "k", F.when(inside, value).alias("inside"),
+        sum((value > high).cast("int") for _, high in brackets).alias("gap")).agg(
+        F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most"))
+    upto = Window.partitionBy(*keys).orderBy("least").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("last", F.sum("n").over(upto) - 1).withColumn(
+        "first", F.col("last") - F.col("n") + 1)
+
     def position(q: float):
         return F.greatest(F.lit(0.0), F.ceil(F.lit(q) * F.col("k")) - 1.0) if lower \
             else F.lit(q) * (F.col("k") - 1)
 
-    brackets = sketch.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(name).alias("name"), position(float(q)).alias("pos"),
-                 F.col("b")[2 * i].alias("lo"), F.col("b")[2 * i + 1].alias("hi"))
-        for i, (name, q) in enumerate(probs.items())])))
-    value = F.col("value")
-    zone = F.when(value < F.col("lo"), 0).when(value <= F.col("hi"), 1).otherwise(2)
-    counts = (long.join(small_side(brackets), list(keys))
-                  .withColumn("zone", zone)
-                  .groupBy(*keys, "name", "pos", "zone", F.when(F.col("zone") == 1, value).alias("inside"))
-                  .agg(F.count("value").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")))
-    upto = Window.partitionBy(*keys, "name").orderBy("zone", "inside").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("last", F.sum("n").over(upto) - 1).withColumn(
-        "first", F.col("last") - F.col("n") + 1)
-
     def standing_at(rank):
-        return (F.when((F.col("zone") == 1) & rank.between(F.col("first"), F.col("last")), F.col("inside"))
-                 .when((F.col("zone") == 0) & (rank == F.col("last")), F.col("most"))
-                 .when((F.col("zone") == 2) & (rank == F.col("first")), F.col("least")))
-
-    pos = F.col("pos")
-    found = ranked.groupBy(*keys, "name", "pos").agg(F.max(standing_at(F.floor(pos))).alias("v0"),
-                                                     F.max(standing_at(F.ceil(pos))).alias("v1"))
-    result = F.col("v0") + (F.col("v1") - F.col("v0")) * (pos - F.floor(pos))
-    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("name") == name, result)).alias(name)
-                                      for name in probs])
+        # Outside the brackets only the value next to one can be asked for.
+        return F.max(F.when(rank.between(F.col("first"), F.col("last")) & F.col("inside").isNotNull(), F.col("inside"))
+                      .when(rank == F.col("last"), F.col("most")).when(rank == F.col("first"), F.col("least")))
+
+    def at(q: float):
+        pos = position(q)
+        low, high = standing_at(F.floor(pos)), standing_at(F.ceil(pos))
+        return low + (high - low) * (F.max(pos) - F.floor(F.max(pos)))
+
+    return ranked.groupBy(*keys).agg(*[at(float(q)).alias(name) for name, q in probs.items()])
 
 
 def approx_quantiles(long: DataFrame, keys: Sequence[str], probs: Mapping[str, float], *,

@@ -2,8 +2,8 @@
 
 Spark layout:
 
-* **Sampling.**  Every tree draws its rows from the whole dataset: a seeded hash of tree and
-  row decides whether the row is a candidate, for about 1.5 times the wanted number.
+* **Sampling.**  Every tree draws its rows from the whole dataset: seeded hashes decide which
+  trees may sample a row, for about 1.5 times the wanted number of rows a tree.
 * **Fitting.**  ``groupBy("dataset_id").applyInPandas`` receives the candidates (their number
   depends on the trees, not on the dataset) and grows all trees level by level with numpy.
   Every random draw comes from a generator seeded by ``(seed, dataset_id)`` and the candidates
@@ -172,16 +172,20 @@ def _fit_dataset_fn(n_trees: int, max_samples: int, seed: int):
 
 def sample_candidates(z: DataFrame, *, n_trees: int = N_TREES, max_samples: int = MAX_SAMPLES,
                       seed: int = SEED) -> DataFrame:
-    """Rows that some tree may sample, with those trees; needs ``rows`` (dataset row count)."""
-    share = F.lit(CANDIDATES * max_samples) / F.col("rows")
-    # Hashes are even over all 64-bit integers; a share of them lies below this bound.
-    bound = F.when(share >= 1, F.lit(2 ** 63 - 1)).otherwise(
-        ((2 * share - 1) * F.lit(2.0 ** 63)).cast("bigint"))
-    hashed = z.select("dataset_id", "cik", "seq", "rows", *Z_COLUMNS, bound.alias("_bound"),
-                      F.xxhash64(F.lit(seed), "dataset_id", "cik", "seq").alias("_row"))
-    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
-                     lambda tree: F.xxhash64("_row", tree) <= F.col("_bound"))
-    return hashed.withColumn("trees", trees).where(F.size("trees") > 0).drop("_bound", "_row")
+    """Rows that some tree may sample, with those trees; needs ``rows`` (dataset row count).
+
+    Every tree wants each row with the same small chance.  One hash of the row tells the first tree
+    that wants it, which for most rows of a large dataset is none; only for the rest the later
+    trees are tried one by one.
+    """
+    share = F.least(F.lit(1.0), F.lit(CANDIDATES * max_samples) / F.col("rows"))
+    even = (F.xxhash64(F.lit(seed), "dataset_id", "cik", "seq") / F.lit(2.0 ** 64) + 0.5)
+    first = F.when(share == 1, 0).otherwise(F.floor(F.log(F.greatest(even, F.lit(1e-300))) / F.log1p(-share)))
+    hashed = z.select("dataset_id", "cik", "seq", "rows", *Z_COLUMNS, share.alias("_share"),
+                      first.alias("_first")).where(F.col("_first") < n_trees)
+    later = F.expr(f"""filter(sequence(0, {n_trees - 1}), tree -> tree > _first AND (_share = 1 OR
+        xxhash64({seed}, dataset_id, cik, seq, tree) / {2.0 ** 64!r}D + 0.5D < _share))""")
+    return hashed.withColumn("trees", F.concat(F.array(F.col("_first").cast("int")), later)).drop("_share", "_first")
 
 
 def _python_partitions(df: DataFrame, buckets: int = 0) -> int:
