@@ -29,6 +29,8 @@ KNOWN = (
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 BANDS = (20, 28, 40, 64)
 FALSE_DISCOVERIES = 0.05
+# Items of an array that are gathered at a time.
+BLOCK = 256
 
 _DIGITS, _SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 # Encoding, pattern, alphabet, and how often two and three letters of ordinary text agree.
@@ -43,19 +45,34 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _running(items: str, value: str, start: str, merge: str) -> str:
+    """SQL for what all earlier items of an array come to, for each item.
+
+    ``value`` gives the number of item ``x``, and ``merge`` joins numbers ``a`` and ``v``.  Appending
+    to an array copies it, so results are gathered in blocks, which keeps long arrays in proportion.
+    """
+    merged = f"transform(array({value}), v -> {merge})[0]"
+
+    def gather(things: str, first: str, step: str) -> str:
+        return (f"aggregate({things}, struct({first} AS a, CAST(array() AS array<int>) AS out), (s, x) -> struct("
+                f"transform(array(s.a), a -> {step})[0] AS a, array_append(s.out, s.a) AS out), s -> s.out)")
+
+    block = f"slice(items, b * {BLOCK} + 1, {BLOCK})"
+    totals = f"transform(blocks, b -> aggregate({block}, {start}, (a, x) -> {merged}))"
+    before = gather(totals, start, f"transform(array(x), v -> {merge})[0]")
+    return f"""transform(array({items}), items -> transform(array(sequence(0, size(items) DIV {BLOCK})),
+        blocks -> flatten(zip_with(blocks, {before}, (b, first) -> {gather(block, 'first', merged)})))[0])[0]"""
+
+
 def _places(text: str, kind: str, pattern: str) -> str:
     """SQL for all matches of a pattern, as structs of start, end, kind and the match."""
     pattern = _quoted(pattern)
-    return f"""CASE WHEN {text} RLIKE {pattern} THEN aggregate(
-        zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0),
-                 (gap, hit) -> struct(gap AS gap, hit AS hit)),
-        struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,kind:string,hit:string>>) AS found),
-        (a, x) -> struct(
-            a.at + length(x.gap) + coalesce(length(x.hit), 0) AS at,
-            CASE WHEN x.hit IS NULL THEN a.found ELSE array_append(a.found, struct(
-                a.at + length(x.gap) AS start, a.at + length(x.gap) + length(x.hit) AS end,
-                '{kind}' AS kind, x.hit AS hit)) END AS found),
-        a -> a.found) ELSE CAST(array() AS array<struct<start:int,end:int,kind:string,hit:string>>) END"""
+    pieces = (f"zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0), "
+              "(gap, hit) -> struct(length(gap) AS gap, hit AS hit))")
+    at = _running("pieces", "x.gap + coalesce(length(x.hit), 0)", "0", "a + v")
+    return f"""CASE WHEN {text} RLIKE {pattern} THEN transform(array({pieces}), pieces -> filter(zip_with(pieces, {at},
+        (x, at) -> struct(at + x.gap AS start, at + x.gap + length(x.hit) AS end, '{kind}' AS kind, x.hit AS hit)),
+        x -> x.hit IS NOT NULL))[0] ELSE CAST(array() AS array<struct<start:int,end:int,kind:string,hit:string>>) END"""
 
 
 def known_secrets(text: str = "text") -> Column:
@@ -84,7 +101,7 @@ def _chi_squared(token: str) -> str:
         text = token if k == 64 else f"lower({token})"
         squares = (f"aggregate({letters}, 0D, (a, c) -> a + pow(length({token}) - "
                    f"length(replace({text}, c, '')), 2))")
-        n = f"length({token})"
+        n = f"double(length({token}))"
         spread = (f"{k} * ({n} - 1) * sqrt({2 * two * (1 - two)} / ({n} * ({n} - 1)) "
                   f"+ {4 * (three - two * two)} / {n})")
         value = f"({k} * (1 + ({n} - 1) * {two}) - {k} * {squares} / {n}) / ({spread})"
@@ -104,20 +121,29 @@ def _runs(token: str) -> str:
 
 def _serial(token: str) -> str:
     """How many deviations the correlation of neighbours stays below that of a sequence."""
-    order = "ascii(substring({t}, i, 1))".format(t=token)
-    codes = f"transform(sequence(1, length({token})), i -> CAST({order} AS double))"
-    centred = (f"transform(array({codes}), c -> transform(c, v -> v - aggregate(c, 0D, "
-               f"(a, w) -> a + w) / size(c)))[0]")
-    return f"""transform(array({centred}), c -> (0.8673 - atanh(least(0.999, abs(
-        aggregate(zip_with(c, slice(c, 2, size(c)), (v, w) -> v * coalesce(w, 0D)), 0D, (a, v) -> a + v)
-        / greatest(1e-9, aggregate(c, 0D, (a, v) -> a + v * v)))))) * sqrt(size(c) - 3))[0]"""
+    sums = f"""aggregate(split({token}, ''), struct(0D AS n, 0D AS sum, 0D AS squares, 0D AS pairs, 0D AS first, 0D AS last),
+        (s, c) -> transform(array(CAST(ascii(c) AS double)), v -> struct(s.n + 1 AS n, s.sum + v AS sum,
+            s.squares + v * v AS squares, s.pairs + s.last * v AS pairs, IF(s.n = 0, v, s.first) AS first, v AS last))[0])"""
+    spread = "greatest(1e-9, s.squares - s.sum * s.sum / s.n)"
+    together = "(s.pairs - s.sum / s.n * (2 * s.sum - s.first - s.last) + (s.n - 1) * pow(s.sum / s.n, 2))"
+    return (f"transform(array({sums}), s -> (0.8673 - atanh(least(0.999, abs({together} / {spread})))) "
+            "* sqrt(s.n - 3))[0]")
 
 
 def random_tokens(text: str, known: str) -> Column:
     """Long tokens outside known secrets, with their ``z`` (evidence of randomness) and
     length ``band``."""
     tokens = _places(f"coalesce({text}, '')", "random", TOKEN)
-    free = f"filter({tokens}, t -> NOT exists({known}, k -> k.start < t.end AND t.start < k.end))"
+    # In order of place, a token is free if no earlier secret reaches it and no later one starts in it.
+    spans = (f"array_sort(concat(transform({known}, k -> struct(k.start, k.end, 'known' AS kind, k.hit)), "
+             f"transform({tokens}, t -> struct(t.start, t.end, t.kind, t.hit))))")
+    reach = _running("spans", "IF(x.kind = 'known', x.end, 0)", "0", "greatest(a, v)")
+    ahead = _running("reverse(spans)", "IF(x.kind = 'known', x.start, 2147483647)", "2147483647", "least(a, v)")
+    free = f"""CASE WHEN {text} RLIKE {_quoted(TOKEN)} THEN transform(filter(transform(array({spans}), spans -> zip_with(
+        zip_with(spans, {reach}, (t, reach) -> struct(t, reach)), reverse({ahead}),
+        (x, ahead) -> struct(x.t AS t, x.reach <= x.t.start AND ahead >= x.t.end AS free)))[0],
+        x -> x.free AND x.t.kind = 'random'), x -> x.t)
+        ELSE CAST(array() AS array<struct<start:int,end:int,kind:string,hit:string>>) END"""
     band = " + ".join(f"int(length(t.hit) >= {b})" for b in BANDS[1:])
     # Paths and identifiers use their letters about one deviation more evenly than prose.
     both = f"({_chi_squared('t.hit')} - 1 + {_runs('t.hit')}) / sqrt(2)"
@@ -163,10 +189,10 @@ def joined_places(spans: str, where: str = "true") -> Column:
 
 
 def masked(text: str, spans: str, mask: str = "[SECRET]") -> Column:
-    """The text with every secret replaced by a mask."""
-    return F.expr(f"""CASE WHEN size({spans}) > 0 THEN aggregate({spans},
-        struct(0 AS at, '' AS done),
-        (a, x) -> CASE WHEN x.start < a.at THEN struct(greatest(a.at, x.end) AS at, a.done AS done)
-            ELSE struct(x.end AS at, concat(a.done, substring({text}, a.at + 1, x.start - a.at), '{mask}')
-            AS done) END,
-        a -> concat(a.done, substring({text}, a.at + 1))) ELSE {text} END""")
+    """The text with every secret replaced by a mask; secrets that overlap have one in common."""
+    reach = _running(spans, "x.end", "0", "greatest(a, v)")
+    return F.expr(f"""CASE WHEN size({spans}) > 0 THEN transform(array(split({text}, '')), letters -> concat(
+        array_join(zip_with({spans}, {reach}, (x, at) -> CASE WHEN x.start < at THEN ''
+            ELSE concat(array_join(slice(letters, at + 1, x.start - at), ''), '{mask}') END), ''),
+        array_join(slice(letters, array_max(transform({spans}, x -> x.end)) + 1, size(letters)), '')))[0]
+        ELSE {text} END""")
