@@ -4,6 +4,9 @@ A template of ``n`` bigrams is compared with passages of ``n`` bigrams.  Size bo
 first: two texts of ``a`` and ``b`` bigrams reach at most ``2 * min(a, b) / (a + b)``, so a
 document with too few bigrams, or with too few that the template knows, is never compared.
 
+Licences of one family have notices that differ in a word or two.  A passage with a pair of words
+that marks another member of the family, such as "version 1", is no match for this one.
+
 The full texts of the longer licences lie in ``licence_texts``, one file each.
 """
 
@@ -56,10 +59,23 @@ TEMPLATES = {
         "notice appear in all copies."],
     "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD + _BSD_END],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD + _BSD_NAMES + _BSD_END],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the "
+        "authors be held liable for any damages arising from the use of this software. Permission is granted "
+        "to anyone to use this software for any purpose, including commercial applications, and to alter it "
+        "and redistribute it freely, subject to the following restrictions:"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse "
+                "Public License 2.0"],
+    "GPL-1.0": ["This work is licensed under the GNU General Public License, version 1.",
+                _GNU.format("program", ";", "", "1")],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
                 _GNU.format("program", ":", "", "2")],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
                 _GNU.format("program", ":", "", "3")],
+    "LGPL-2.0": ["This work is licensed under the GNU Library General Public License, version 2.",
+                 _GNU.format("library", ";", "Library ", "2")],
     "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
                  _GNU.format("library", ";", "Lesser ", "2.1")],
     "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
@@ -73,7 +89,20 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", _CC.format("-ShareAlike")],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", _CC.format("-NonCommercial")],
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", _CC.format("-NoDerivatives")],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", _CC.format("-NonCommercial-ShareAlike")],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", _CC.format("-NonCommercial-NoDerivatives")],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or "
+                "neighboring rights to this work.", "Released under CC0 1.0 Universal."],
 }
+# Pairs of words that tell the members of a family of licences apart.
+MARKS = ("gnu general", "library general", "lesser general", "affero general", "version 1", "version 2", "version 3",
+         "attribution 4", "attribution noncommercial", "attribution sharealike", "attribution noderivatives",
+         "noncommercial 4", "noncommercial sharealike", "noncommercial noderivatives", "by 4", "by nc", "by sa",
+         "by nd", "nc 4", "nc sa", "nc nd", "2 clause", "3 clause",
+         *[f"{part} {version}" for part in ("attribution", "noncommercial", "sharealike", "noderivatives", "by", "nc",
+                                            "sa", "nd") for version in (1, 2, 3)])
+# Longer templates quote other licences, and have enough words of their own.
+NOTICE_BIGRAMS = 80
 _TERMS = "TERMS AND CONDITIONS"
 _FOUND = "array<struct<licence:string,dice:double,start:int,end:int>>"
 
@@ -101,6 +130,9 @@ class Templates:
                 hashes = split_words([text.encode()]).hashes
                 if len(hashes) > 1:
                     self.items.append((name, Counter(shingles(hashes, 2).tolist())))
+        marks = np.concatenate([shingles(split_words([mark.encode()]).hashes, 2) for mark in MARKS])
+        self.others = [marks[[m not in bigrams for m in marks.tolist()]] if sum(bigrams.values()) <= NOTICE_BIGRAMS
+                       else marks[:0] for _, bigrams in self.items]
         self.known = np.unique(np.array([b for _, c in self.items for b in c], np.uint64))
         self.members = np.array([np.isin(self.known, np.array(list(c), np.uint64)) for _, c in self.items])
 
@@ -116,7 +148,7 @@ class Templates:
         at = np.minimum(np.searchsorted(self.known, bigrams), len(self.known) - 1)
         marks = np.flatnonzero(self.known[at] == bigrams)
         found = []
-        for (name, template), members in zip(self.items, self.members, strict=True):
+        for (name, template), members, others in zip(self.items, self.members, self.others, strict=True):
             size = sum(template.values())
             least = self.dice * size / (2 - self.dice)
             if min(len(bigrams), len(marks)) < least:
@@ -133,7 +165,8 @@ class Templates:
                     end += 1
                 length = min(size, len(bigrams) - first)
                 score = 2 * common / (length + size)
-                if first > done and score >= self.dice:
+                if first > done and score >= self.dice and not np.isin(
+                        bigrams[first:first + size], others).any():
                     found.append((name, score, first, first + length + 1))
                     done = first + length - 1
                 common -= held[own[order]] <= template[own[order]]
