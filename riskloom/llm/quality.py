@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ..session import ship_package
-from .labelled import training_sample
+from .labelled import fitted, training_sample
 from .words import batches, split_words
 
 WORD_BITS = 15
@@ -122,7 +122,7 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, seed: int = 1) -> Factorisat
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> FactorisationMachine:
     """Fit on a bounded sample of the labelled documents; see :func:`training_sample`."""
-    return fit(*training_sample(docs, labels, label))
+    return fitted(training_sample(docs, labels, label), fit)
 
 
 def with_quality(docs: DataFrame, model: FactorisationMachine, text_column: str = "text",

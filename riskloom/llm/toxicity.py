@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ..session import ship_package
-from .labelled import training_sample
+from .labelled import fitted, training_sample
 from .words import Words, batches, pieces, split_words
 
 GRAMS = (3, 4, 5)
@@ -170,7 +170,7 @@ def fit(texts: Sequence[bytes], labels: np.ndarray, seed: int = 1) -> SubwordSof
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> SubwordSoftmax:
     """Fit on a bounded sample of the labelled documents; see :func:`training_sample`."""
-    return fit(*training_sample(docs, labels, label))
+    return fitted(training_sample(docs, labels, label), fit)
 
 
 def with_toxicity(docs: DataFrame, model: SubwordSoftmax, text_column: str = "text",
