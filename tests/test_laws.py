@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.plans import jobs, requests
+from riskloom.plans import jobs
+from riskloom.plans.requests import assess_targets
 from tests.compare import data_dir
 
 
@@ -81,7 +82,7 @@ def test_approximate_ranks(spark, base):
 
 
 def test_targets_agree_with_assessment_rule_part(spark, base):
-    targets = requests.assess_targets(spark, base).toPandas()
+    targets = assess_targets(spark, base).toPandas()
     requests = pd.read_parquet(os.path.join(base, "target_requests.parquet"))
     assert len(targets) == len(requests)
     errors = targets[targets.status == "error"]
