@@ -5,14 +5,16 @@ words is one window).  The windows are broadcast, the documents are scanned wher
 and a document word is hit when an occurrence of any window covers it.  Hashes find the
 candidates; the words themselves are compared before anything counts.
 
-A broadcast holds at most ``BROADCAST_BYTES`` of benchmark text.  A larger benchmark is cut
-into parts that scan the documents one after the other, each adding to the hits so far.
+The windows are kept as sorted hashes with places in the benchmark's text, about six times as
+large as that text, built once and broadcast.  A broadcast covers at most ``BROADCAST_BYTES`` of
+benchmark text.  A larger benchmark is cut into parts that scan the documents one after the other,
+each adding to the stored hits so far, so a worker holds one part at a time.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,55 +23,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from ..session import ship_package
-from .words import Words, batches, shingles, split_words
+from .scratch import Scratch
+from .words import Words, batches, fold, shingles, split_words
 
 WINDOW_WORDS = 13
-BROADCAST_BYTES = 32_000_000
+BROADCAST_BYTES = 16_000_000
+# Windows whose items a task remembers, as popular passages recur.
+_REMEMBERED = 1024
 _HITS = "n_words bigint, n_hit bigint, ranges array<int>, items array<string>"
 
 
 class WindowIndex:
-    """The windows of some benchmark items, by length and hash."""
+    """The windows of some benchmark items: by length, sorted hashes with each window's place and item."""
 
     def __init__(self, ids: Sequence[str | None], texts: Sequence[bytes | None],
                  size: int = WINDOW_WORDS):
-        self.windows = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        words = split_words(texts)
-        for item, low, high in zip(ids, words.bounds[:-1], words.bounds[1:], strict=True):
-            length = min(size, int(high - low))
-            if length:
-                for i, key in enumerate(shingles(words.hashes[low:high], length).tolist(), low):
-                    self.windows[length][key][_joined(words, i, length)].add(item)
-        self.windows = {n: {k: dict(v) for k, v in found.items()}
-                        for n, found in self.windows.items()}
-        self.maybe = {}
-        for length, found in self.windows.items():
+        words = split_words([b" ".join(fold(t).split()) for t in texts])
+        self.ids, self.text = list(ids), words.buffer
+        counts = np.diff(words.bounds)
+        item = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        left = words.bounds[1:][item] - np.arange(len(item))
+        self.windows, self.maybe = {}, {}
+        for length in np.unique(np.minimum(counts[counts > 0], size)).tolist():
+            whole = counts >= size if length == size else counts == length
+            at = np.flatnonzero(whole[item] & (left >= length))
+            keys = shingles(words.hashes, length)[at]
+            order = np.argsort(keys, kind="stable")
+            self.windows[length] = (keys[order], words.starts[at][order].astype(np.int32), item[at][order])
             self.maybe[length] = np.zeros(1 << 20, bool)
-            self.maybe[length][np.array(list(found), np.uint64) >> np.uint64(44)] = True
-
-    def hits(self, words: Words, low: int, high: int) -> Iterator[tuple[int, int, set]]:
-        """Start, length and items of every window that occurs in one document."""
-        for length, found in self.windows.items():
+            self.maybe[length][keys >> np.uint64(44)] = True
+
+    def items(self, length: int, key: int, window: bytes) -> frozenset:
+        """Ids of the items that hold a window of this length, hash and text."""
+        keys, starts, items = self.windows[length]
+        low, high = (np.searchsorted(keys, np.uint64(key), side) for side in ("left", "right"))
+        return frozenset(self.ids[item] for start, item in zip(starts[low:high].tolist(), items[low:high].tolist(),
+                                                               strict=True)
+                         if self.text.startswith(window + b" ", start))
+
+    def hits(self, words: Words, low: int, high: int, items: Callable) -> Iterator[tuple[int, int, frozenset]]:
+        """Start, length and items of every window that occurs in one document; ``items`` is
+        :meth:`items`, which may remember its answers."""
+        for length, (known, _, _) in self.windows.items():
             if high - low >= length:
                 keys = shingles(words.hashes[low:high], length)
-                for i in np.flatnonzero(self.maybe[length][keys >> np.uint64(44)]).tolist():
-                    items = found.get(int(keys[i]), {}).get(_joined(words, low + i, length))
-                    if items:
-                        yield i, length, items
-
-
-def _joined(words: Words, start: int, length: int) -> bytes:
-    return b" ".join(words.word(i) for i in range(start, start + length))
+                at = np.flatnonzero(self.maybe[length][keys >> np.uint64(44)])
+                place = np.minimum(np.searchsorted(known, keys[at]), len(known) - 1)
+                for i in at[known[place] == keys[at]].tolist():
+                    window = b" ".join(words.word(low + i + j) for j in range(length))
+                    found = items(length, int(keys[i]), window)
+                    if found:
+                        yield i, length, found
 
 
-def _scan(index: WindowIndex, texts: Sequence[bytes | None], before: pd.DataFrame | None
-          ) -> Iterator[tuple]:
+def _scan(index: WindowIndex, items_of: Callable, texts: Sequence[bytes | None],
+          before: pd.DataFrame | None) -> Iterator[tuple]:
     for part in batches(texts):
         words = split_words(texts[part])
         for row, low, high in zip(range(part.start, part.stop), words.bounds[:-1],
                                   words.bounds[1:], strict=True):
             change, items = None, set()
-            for start, length, found in index.hits(words, int(low), int(high)):
+            for start, length, found in index.hits(words, int(low), int(high), items_of):
                 if change is None:
                     change = np.zeros(high - low + 1, np.int32)
                 change[start] += 1
@@ -88,36 +102,43 @@ def _scan(index: WindowIndex, texts: Sequence[bytes | None], before: pd.DataFram
                    sorted(i for i in items if i is not None))
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
-                   item_column: str = "item_id", item_text: str = "text",
-                   window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES) -> Column:
-    """A column for ``docs`` with the words of each document that the benchmark covers.
+def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, hits_column: str = "hits",
+                        text_column: str = "text", item_column: str = "item_id", item_text: str = "text",
+                        window: int = WINDOW_WORDS, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``docs`` with a column that tells which words of each document the benchmark covers.
 
     Fields: ``n_words``, ``n_hit``, ``ranges`` (first and past-last word number of each
     covered stretch, one after the other) and ``items`` (ids of the items found, as sorted
     strings).  NULL texts have no words, on either side.  An item without an id still
-    covers words, but is not named.
+    covers words, but is not named.  Repeated documents and repeated items are each judged alike.
     """
     spark = docs.sparkSession
     ship_package(spark)
+    scratch = Scratch(spark, "benchmark_hits")
     items = benchmark.select(F.col(item_column).cast("string").alias("id"),
                              F.col(item_text).cast("binary").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = total // broadcast_bytes + 1
-    found = None
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toPandas()
-        shared = spark.sparkContext.broadcast((rows["id"].tolist(), rows["text"].tolist()))
-        text = F.col(text_column).cast("binary")
-        found = _hits_udf(shared, window)(*([text] if found is None else [text, found]))
-    return found
-
-
-def _hits_udf(shared, window: int):
+        shared = spark.sparkContext.broadcast(WindowIndex(rows["id"].tolist(), rows["text"].tolist(), window))
+        before = [F.col(hits_column)] if part else []
+        docs = docs.withColumn(hits_column, _hits_udf(shared, bool(part))(
+            F.col(text_column).cast("binary"), *before))
+        if part + 1 < parts:
+            docs = scratch.keep(f"part-{part}", docs)
+            if part:
+                scratch.drop(f"part-{part - 1}")
+    return docs
+
+
+def _hits_udf(shared, adds: bool):
+    """The function that scans texts for one part; ``adds`` to the hits given beside them."""
     def scan(columns: Iterator[tuple]) -> Iterator[pd.DataFrame]:
-        index = WindowIndex(*shared.value, window)
+        index = shared.value
+        items_of = lru_cache(_REMEMBERED)(index.items)
         for texts, *before in columns:
-            yield pd.DataFrame(list(_scan(index, texts.tolist(), before[0] if before else None)),
+            yield pd.DataFrame(list(_scan(index, items_of, texts.tolist(), before[0] if before else None)),
                                columns=["n_words", "n_hit", "ranges", "items"])
 
     def first(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -126,8 +147,7 @@ def _hits_udf(shared, window: int):
     def later(columns: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         yield from scan(columns)
 
-    chosen = {1: F.pandas_udf(first, _HITS), 2: F.pandas_udf(later, _HITS)}
-    return lambda *columns: chosen[len(columns)](*columns)
+    return F.pandas_udf(later if adds else first, _HITS)
 
 
 def is_contaminated(hits: str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..session import fresh_path
 from ..sources.tables import read_table
 from .copies import exact_copies
-from .decontamination import benchmark_hits, is_contaminated
+from .decontamination import is_contaminated, with_benchmark_hits
 from .labelled import held_out
 from .licences import with_licences
 from .manifest import audit, field_digest
@@ -68,8 +68,7 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    hits = benchmark_hits(docs, read_table(spark, base, "benchmark"))
-    return docs.select("doc_id", hits.alias("hits")).select(
+    return with_benchmark_hits(docs, read_table(spark, base, "benchmark")).select(
         "doc_id", "hits.n_words", "hits.n_hit",
         F.size("hits.items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("hits.items", ","), 256).alias("items_sha256"),
