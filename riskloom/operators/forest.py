@@ -245,6 +245,16 @@ def mean_path_lengths(X: np.ndarray, feat: np.ndarray, thr: np.ndarray,
     return np.concatenate(out) if out else np.zeros(0)
 
 
+def tree_scores(X: np.ndarray, trees: pd.DataFrame) -> np.ndarray:
+    """Raw isolation score of each row of standardised features under one dataset's trees."""
+    trees = trees.sort_values("tree_id")
+    feat = np.stack(trees["split_feature"].to_numpy()).astype(np.int64)
+    thr = np.stack(trees["threshold"].to_numpy()).astype(float)
+    size = np.stack(trees["leaf_size"].to_numpy()).astype(np.int64)
+    cm = float(average_path_length(np.array([int(trees["sample_size"].iat[0])]))[0])
+    return -np.power(2.0, -mean_path_lengths(X, feat, thr, size) / cm)
+
+
 def _score_fn():
     def score(key, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame({"dataset_id": rows["dataset_id"].astype(str),
@@ -255,21 +265,13 @@ def _score_fn():
             return out.assign(raw=pd.Series([], dtype=float))
         if trees.empty:
             return out.assign(raw=np.nan)
-        trees = trees.sort_values("tree_id")
-        feat = np.stack(trees["split_feature"].to_numpy()).astype(np.int64)
-        thr = np.stack(trees["threshold"].to_numpy()).astype(float)
-        size = np.stack(trees["leaf_size"].to_numpy()).astype(np.int64)
-        m = int(trees["sample_size"].iat[0])
-        X = rows[list(Z_COLUMNS)].to_numpy(dtype=float)
-        h = mean_path_lengths(X, feat, thr, size)
-        cm = float(average_path_length(np.array([m]))[0])
-        return out.assign(raw=-np.power(2.0, -h / cm))
+        return out.assign(raw=tree_scores(rows[list(Z_COLUMNS)].to_numpy(dtype=float), trees))
     return score
 
 
-def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Raw isolation score ``-2^(-E[h]/c(m))`` per row (NULL where the dataset has no trees).
+def beside_trees(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, score, schema: str, *,
+                 columns: tuple[str, ...], rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Apply ``score(key, rows, trees)`` to buckets of rows, each with the trees of its dataset.
 
     ``z`` needs ``rows`` (the dataset's row count) to size the buckets;
     ``dataset_rows`` is the small ``(dataset_id, rows)`` table (one row per dataset).
@@ -279,7 +281,7 @@ def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
     n = _python_partitions(z, total // rows_per_bucket)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(rows_per_bucket))).cast("int")
     rows = (z.withColumn("bucket", F.pmod(F.xxhash64("cik", "seq"), buckets).cast("int"))
-             .select("dataset_id", "bucket", "cik", "seq", "is_latest", *Z_COLUMNS)
+             .select("dataset_id", "bucket", "cik", "seq", *columns)
              .repartition(n, "dataset_id", "bucket"))
     replicated = (trees.join(dataset_rows.select("dataset_id", buckets.alias("_nb")), "dataset_id")
                        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
@@ -287,7 +289,15 @@ def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
                        .repartition(n, "dataset_id", "bucket"))
     return (rows.groupBy("dataset_id", "bucket")
                 .cogroup(replicated.groupBy("dataset_id", "bucket"))
-                .applyInPandas(_score_fn(), RAW_SCHEMA))
+                .applyInPandas(score, schema))
+
+
+def raw_scores(z: DataFrame, trees: DataFrame, dataset_rows: DataFrame, *,
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Raw isolation score ``-2^(-E[h]/c(m))`` per row (NULL where the dataset has no trees); see
+    :func:`beside_trees` for the arguments."""
+    return beside_trees(z, trees, dataset_rows, _score_fn(), RAW_SCHEMA, columns=("is_latest", *Z_COLUMNS),
+                        rows_per_bucket=rows_per_bucket)
 
 
 def score_offsets(raw: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:

@@ -140,6 +140,11 @@ def score_anomalies(spark: SparkSession, base: str) -> DataFrame:
                                                        "anomaly_flag")
 
 
+def explain_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Every flagged statement's features with their part in its anomaly score."""
+    return pipeline(spark, base).explanations
+
+
 def anomaly_signal(spark: SparkSession, base: str) -> DataFrame:
     signals = pipeline(spark, base).signals
     return signals.select(*COMPANY, F.when(F.col("anomaly_flag") == -1, 1).otherwise(0)

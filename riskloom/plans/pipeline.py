@@ -19,6 +19,7 @@ from ..functions.quantiles import exact_quantiles
 from ..operators import forest as forest_ops
 from ..operators.assessment import (ASSESSMENT_COLUMNS, anomaly_inputs, rule_risk_table,
                                      verdict_table)
+from ..operators.explanations import feature_contributions
 from ..operators.statements import (ANOMALY_FEATURES, COMPANY, dataset_stats, feature_table, fill_indices,
                                     filled_moments, small_side)
 from ..session import delete_path, fresh_path
@@ -111,6 +112,13 @@ class RiskPipeline:
     def offsets(self) -> DataFrame:
         return forest_ops.score_offsets(self.raw, self.contamination)
 
+    @cached_property
+    def explanations(self) -> DataFrame:
+        """What each feature adds to the anomaly score of the flagged rows."""
+        flagged = self.anomaly_scores.where("anomaly_flag = -1").select(*COMPANY, "seq")
+        rows = self._materialize(self.anomaly_rows.join(flagged, [*COMPANY, "seq"], "left_semi"), "flagged_rows")
+        return feature_contributions(rows, self.forest, self.moments, self.offsets)
+
     @cached_property
     def signals(self) -> DataFrame:
         """Anomaly score and flag of each company's latest row."""
