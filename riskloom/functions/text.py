@@ -110,6 +110,14 @@ def json_text_list(variant: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(v).startswith("ARRAY"), texts)
 
 
+def json_string_list(variant: Column, field: str) -> Column:
+    """The strings in a top-level array field; NULL when the field is absent or not an array."""
+    v = F.try_variant_get(variant, f"$.{field}", "variant")
+    arr = F.try_variant_get(variant, f"$.{field}", "array<variant>")
+    texts = F.transform(arr, lambda x: F.when(F.schema_of_variant(x) == "STRING", F.variant_get(x, "$", "string")))
+    return F.when(F.schema_of_variant(v).startswith("ARRAY"), F.array_compact(texts))
+
+
 def fallback_summary(cleaned: Column, empty_text: str = NO_NARRATIVE) -> Column:
     """Plain text from an unparsed response: heading marks, backticks, '*' and '"'
     removed, anything from 'JSON Response:' on dropped, trimmed."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import m_score_band_sql
 from ..operators import calls as call_ops
+from ..operators import claims as claim_ops
 from ..operators import forest as forest_ops
 from ..operators import insights as insight_ops
 from ..operators import narrative as narrative_ops
@@ -312,6 +313,12 @@ def call_figures(spark: SparkSession, base: str) -> DataFrame:
                                  tables.statement_rows(spark, base))
 
 
+def narrative_check(spark: SparkSession, base: str) -> DataFrame:
+    """Compare the risk drivers that model narratives name with what the figures showed at the time."""
+    return claim_ops.narrative_check(tables.model_calls(spark, base), tables.statement_rows(spark, base),
+                                     pipeline(spark, base).moments)
+
+
 def model_usage_daily(spark: SparkSession, base: str) -> DataFrame:
     return call_ops.model_usage_daily(tables.model_calls(spark, base))
 
