@@ -5,7 +5,7 @@ words is one window).  The windows are broadcast, the documents are scanned wher
 and a document word is hit when an occurrence of any window covers it.  Hashes find the
 candidates; the words themselves are compared before anything counts.
 
-The windows are kept as sorted hashes with places in the benchmark's text, about six times as
+The windows are kept as sorted hashes with places in the benchmark's text, a few times as
 large as that text, built once and broadcast.  A broadcast covers at most ``BROADCAST_BYTES`` of
 benchmark text.  A larger benchmark is cut into parts that scan the documents one after the other,
 each adding to the stored hits so far, so a worker holds one part at a time.
