@@ -13,10 +13,12 @@ all their pairs, and the number of comparisons grows in proportion to the member
    of other classes, which joins the copies of one original.
 3. What is still divided is ordered anew, several times and by other coordinates each time, and
    each member is compared with the nearest one of another class.
+4. An exact join finds the links that are left between different classes, whether or not the two
+   documents share a band.  Similar sets have several of their rarest shingles in common, so only
+   documents that do are compared.
 
-A pair can escape only if it is far apart in every order of every band that it shares.  With
-``every_pair`` the members of divided bands are compared in full; that may take the square of a
-group's size.
+The first three steps alone are an estimate: a pair can escape if it shares no band, or is far apart in
+every order of the bands that it shares.  ``every_pair=False`` stops there.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -44,6 +46,11 @@ NEIGHBOURS = 2
 PIVOT_TURNS = 2
 # How far each further order of a band turns the eight coordinates that follow it.
 ORDERS = (2, 4, 6)
+# Frequent shingles are found in about this many documents; they only settle the order of comparison.
+SAMPLE_DOCUMENTS = 10_000
+FREQUENT = 1 << 17
+# Similar sets must have one more of their rarest shingles in common for each so many shingles.
+SIZE_PER_NEEDED = 15
 
 _SKETCH = ("id bigint, content binary, shingles array<int>, "
            "bands array<bigint>, places array<bigint>")
@@ -145,59 +152,132 @@ def _divided(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _compared(divided: DataFrame, turn: int) -> DataFrame:
     """The pairs ``(a, b)`` of different classes that a turn compares within divided bands."""
-    if PIVOT_TURNS <= turn < PIVOT_TURNS + len(ORDERS):
+    if turn >= PIVOT_TURNS:
         bits = 8 * ORDERS[turn - PIVOT_TURNS]
         order = F.expr(f"shiftleft(place, {bits}) | shiftrightunsigned(place, {64 - bits})")
         ordered = divided.select("band", order.alias("place"), "id", "label").repartitionByRange(
             "band", "place", "id").sortWithinPartitions("band", "place", "id")
         return ordered.select("band", "label", "id").mapInPandas(_next_classes, "a bigint, b bigint").distinct()
-    if turn < PIVOT_TURNS:
-        pivots = divided.groupBy("band", F.expr("label = main")).agg(F.max_by(
-            F.struct("id", "label"), F.struct("links", "id")).alias("p")).select("band", "p")
-    else:
-        pivots = divided.where("label <> main").select("band", F.struct("id", "label").alias("p"))
+    pivots = divided.groupBy("band", F.expr("label = main")).agg(F.max_by(
+        F.struct("id", "label"), F.struct("links", "id")).alias("p")).select("band", "p")
     return pivots.join(divided, "band").where("p.label <> label").select(
         F.least("p.id", "id").alias("a"), F.greatest("p.id", "id").alias("b")).distinct()
 
 
+def _frequent(sets: DataFrame) -> pd.DataFrame:
+    """The most frequent shingles of a sample of the sets, rarest first, as ``shingle``."""
+    share = min(1.0, SAMPLE_DOCUMENTS / max(sets.count(), 1))
+    sample = sets.where(F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5 < share)
+    top = sample.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(
+        "count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT)
+    return top.toPandas().sort_values(["count", "shingle"], ignore_index=True)
+
+
+def _rarest(frequent: np.ndarray, similarity: float):
+    """For each set its rarest shingles, so many that similar sets have ``needed`` of them in common.
+
+    Two sets that reach the similarity share at least ``least`` shingles, by the size of either.  In an
+    order that is the same for all sets, the first ``needed`` of these lie before the last
+    ``least - needed`` shingles of both.  Any order will do; rare shingles first gives few candidates.
+    """
+    known = np.argsort(frequent)
+    values = frequent[known]
+
+    def rarest(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            bounds = batch.column(2).offsets.to_numpy()
+            flat = batch.column(2).values.to_numpy(zero_copy_only=False)
+            keys = flat.view(np.uint32).astype(np.uint64)
+            if len(values):
+                at = np.minimum(np.searchsorted(values, flat), len(values) - 1)
+                keys |= np.where(values[at] == flat, known[at] + 1, 0).astype(np.uint64) << np.uint64(32)
+            sizes = np.diff(bounds)
+            needed = 1 + sizes // SIZE_PER_NEEDED
+            least = np.ceil(similarity * sizes - 1e-6).astype(np.int64)
+            firsts = [np.unique(keys[low:high]) for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
+            firsts = [s[:max(len(s) - o + n, 0)] for s, o, n in zip(firsts, least, needed, strict=True)]
+            owner = np.repeat(np.arange(len(sizes)), [len(s) for s in firsts])
+            shingle = np.concatenate([np.zeros(0, np.uint64), *firsts]).astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle), batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)),
+                 pa.array(sizes[owner].astype(np.int32))], names=["shingle", "id", "label", "size"])
+    return rarest
+
+
+def _unjoined(sets: DataFrame, labels: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes that may be similar: all that are, and few others."""
+    frequent = _frequent(sets)["shingle"].to_numpy(np.int32)
+    labelled = sets.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "shingles")
+    rarest = scratch.keep("rarest", labelled.mapInArrow(
+        _rarest(frequent, similarity), "shingle int, id bigint, label bigint, size int"))
+    several = rarest.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("divided")).where("divided")
+    shared = scratch.keep("shared-rarest", rarest.join(several.drop("divided"), "shingle"))
+    # Similar sets have several of these in common, so one of them is left without each set's most frequent.
+    place = Window.partitionBy("id").orderBy("holders", "shingle")
+    needed = F.expr(f"1 + int({similarity} * size - 1e-6) div {SIZE_PER_NEEDED}")
+    enough = scratch.keep("fewest-holders", shared.withColumns({
+        "place": F.row_number().over(place), "held": F.count("*").over(Window.partitionBy("id"))}).where(
+        F.col("place") <= F.col("held") - needed + 1).select("shingle", "id", "label", "size"))
+    main = enough.groupBy("shingle", "label").count().groupBy("shingle").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("classes")).where(
+        "classes > 1").drop("classes")
+    others = enough.join(main, "shingle").where("label <> main").toDF("shingle", "p", "p_label", "p_size", "main")
+    return others.join(enough, "shingle").where(
+        (F.col("label") != F.col("p_label")) &
+        (F.least("size", "p_size") >= F.lit(similarity) * F.greatest("size", "p_size") - 1e-6)).select(
+        F.least("p", "id").alias("a"), F.greatest("p", "id").alias("b")).distinct()
+
+
+def _merged(labels: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch,
+            turn: int) -> DataFrame:
+    """The labels after the classes of all similar ``pairs`` were joined."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    found = _similar(pairs, sets.join(needed, "id", "left_semi"), similarity)
+    for end in "ab":
+        found = found.join(labels.toDF(end, f"{end}_label"), end, "left").withColumn(
+            end, F.coalesce(f"{end}_label", end)).select("a", "b")
+    bridges = scratch.keep(f"bridges-{turn}", found.distinct())
+    if bridges.isEmpty():
+        return labels
+    merged = components(bridges, Scratch(labels.sparkSession, "near_duplicates")).toDF("label", "merged")
+    known = labels.union(merged.selectExpr("label", "label")).distinct()
+    return scratch.keep(f"classes-{turn}", known.join(merged, "label", "left").select(
+        "id", F.coalesce("merged", "label").alias("label")))
+
+
 def join_classes(members: DataFrame, sets: DataFrame, tried: DataFrame, links: DataFrame,
                  similarity: float, scratch: Scratch, every_pair: bool = False) -> DataFrame:
-    """Labels of the linked ids after similar classes that share a band were joined."""
-    spark = members.sparkSession
+    """Labels of the linked ids after similar classes were joined: those that share a band, or all."""
     labels = components(links, scratch)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(
         F.count("*").alias("links"))
     members = scratch.keep("ranked", members.join(degrees, "id", "left").select(
         "band", "place", "id", F.coalesce("links", F.lit(0)).alias("links")))
-    for turn in range(PIVOT_TURNS + len(ORDERS) + every_pair):
+    turns = PIVOT_TURNS + len(ORDERS)
+    for turn in range(turns):
         divided = scratch.keep(f"divided-{turn}", _divided(members, labels))
         if divided.isEmpty():
             break
         pairs = scratch.keep(f"pairs-{turn}", _compared(divided, turn).join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        found = _similar(pairs, sets.join(needed, "id", "left_semi"), similarity)
-        for end in "ab":
-            found = found.join(labels.toDF(end, f"{end}_label"), end, "left").withColumn(
-                end, F.coalesce(f"{end}_label", end)).select("a", "b")
-        bridges = scratch.keep(f"bridges-{turn}", found.distinct())
-        if bridges.isEmpty():
-            continue
-        merged = components(bridges, Scratch(spark, "near_duplicates")).toDF("label", "merged")
-        known = labels.union(merged.selectExpr("label", "label")).distinct()
-        labels = scratch.keep(f"classes-{turn}", known.join(merged, "label", "left").select(
-            "id", F.coalesce("merged", "label").alias("label")))
+        labels = _merged(labels, pairs, sets, similarity, scratch, turn)
+    if every_pair:
+        rest = _unjoined(sets, labels, similarity, scratch).join(tried, ["a", "b"], "left_anti")
+        labels = _merged(labels, scratch.keep("pairs-rest", rest), sets, similarity, scratch, turns)
+        scratch.drop("rarest", "shared-rarest", "fewest-holders")
     return labels
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    similarity: float = SIMILARITY, every_pair: bool = False) -> DataFrame:
+                    similarity: float = SIMILARITY, every_pair: bool = True) -> DataFrame:
     """The near-duplicate class of every document, as ``(id, class_id, copy_of)``.
 
     ``class_id`` is the smallest id of the class and ``copy_of`` the smallest id with the
     same set of shingles.  A text of one to four words is one shingle.  A document without
     words, or with a NULL text, is a class of its own; rows without an id are left out,
-    and rows that repeat an id count as one document.
+    and rows that repeat an id count as one document.  Any two documents that reach the similarity share
+    a class, unless ``every_pair`` is false: that is faster, and misses a few links.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -210,8 +290,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min("id").alias("copy_of")))
     copies = scratch.keep("copies", sketches.select("id", "content").join(
         firsts, "content", "left").select("id", F.coalesce("copy_of", "id").alias("copy_of")))
-    leaders = sketches.join(firsts.withColumnRenamed("copy_of", "id"), ["id", "content"],
-                            "left_semi")
+    leaders = scratch.keep("leaders", sketches.join(
+        firsts.withColumnRenamed("copy_of", "id"), ["id", "content"], "left_semi").drop("content"))
+    scratch.drop("sketches", "firsts")
     members = scratch.keep("members", leaders.select(
         "id", F.explode(F.arrays_zip("bands", "places")).alias("m")).select(
         "id", F.col("m.bands").alias("band"), F.col("m.places").alias("place")))
@@ -227,6 +308,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = scratch.keep("links", _similar(pairs, sets, similarity))
     labels = join_classes(shared.where("size > 2").select("band", "place", "id"), sets, pairs, links,
                           similarity, scratch, every_pair)
-    scratch.drop("sketches", "shared", "firsts")
+    scratch.drop("leaders", "shared")
     return copies.join(labels.withColumnRenamed("id", "copy_of"), "copy_of", "left").select(
         "id", F.coalesce("label", "copy_of").alias("class_id"), "copy_of")
