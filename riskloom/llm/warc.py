@@ -57,24 +57,40 @@ def write_archive(pages: DataFrame, path: str, id_column: str = "page_id",
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record with its header fields and the facts of its verified payload.
+    """Every record with its header fields and the facts of its payload, read from the rebuilt records.
 
-    ``payload_bytes`` and ``payload_digest`` are measured on the stored payload.  A payload
-    that doesn't match its digest is damaged: both are then NULL.
+    ``payload_bytes`` and ``payload_digest`` are measured on the block that follows a response's
+    header; a revisit has those of the response that it refers to.  A response without its whole payload
+    is damaged: both are then NULL, also for its revisits.
     """
-    records = spark.read.parquet(f"{path}/records").select(
-        "id", "digest", F.col("header").cast("string").alias("header"))
-    facts = Scratch(spark, "warc").keep("facts", spark.read.parquet(f"{path}/payloads").where(
-        F.sha2("payload", 256) == F.col("digest")).select(
-        "digest", F.length("payload").cast("bigint").alias("payload_bytes")))
     field = "nullif(regexp_extract(header, '\\\\r\\\\n{}: ([^\\\\r]*)', 1), '')".format
-    named = records.select(
-        "id", F.expr(f"substring({field('WARC-Payload-Digest')}, 8)").alias("digest"),
-        F.expr(field("WARC-Type")).alias("record_type"),
-        F.expr(field("WARC-Target-URI")).alias("url"),
-        F.expr("nullif(regexp_extract(header, 'WARC-Refers-To: <urn:page:([^>]*)>', 1), '')").alias(
-            "refers_to"))
-    return named.join(facts.withColumn("payload_digest", F.col("digest")), "digest", "left").drop("digest")
+    block = "substring(record, length(header) + 1, length(record) - length(header) - 4)"
+    size = F.expr(field("Content-Length")).cast("bigint")
+    read = _rebuilt(spark, path).select("id", F.col("header").cast("string").alias("header"), F.expr(
+        f"length({block})").cast("bigint").alias("bytes"), F.expr(f"sha2({block}, 256)").alias("measured"))
+    records = Scratch(spark, "warc").keep("read", read.select(
+        "id", F.expr(field("WARC-Type")).alias("record_type"), F.expr(field("WARC-Target-URI")).alias("url"),
+        F.expr("nullif(regexp_extract(header, 'WARC-Refers-To: <urn:page:([^>]*)>', 1), '')").alias("refers_to"),
+        F.expr(f"substring({field('WARC-Payload-Digest')}, 8)").alias("named"),
+        F.when(F.col("bytes") == size, F.col("bytes")).alias("payload_bytes"),
+        F.when(F.col("bytes") == size, F.col("measured")).alias("payload_digest")))
+    columns = ["id", "record_type", "url", "refers_to", "payload_bytes", "payload_digest"]
+    responses = records.where("record_type = 'response'")
+    facts = responses.groupBy(F.col("id").cast("string").alias("refers_to"), "named").agg(
+        F.max("payload_bytes").alias("payload_bytes"), F.max("payload_digest").alias("payload_digest"))
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(
+        facts, ["refers_to", "named"], "left")
+    return responses.select(columns).union(revisits.select(columns))
+
+
+def _rebuilt(spark: SparkSession, path: str) -> DataFrame:
+    """Every record with its header, as ``(id, header, record)``; only responses need their payload."""
+    records = spark.read.parquet(f"{path}/records")
+    payloads = spark.read.parquet(f"{path}/payloads").where(F.sha2("payload", 256) == F.col("digest"))
+    revisit = F.expr("string(header) LIKE 'WARC/1.1\\r\\nWARC-Type: revisit\\r\\n%'")
+    return records.where(~revisit).join(payloads, "digest", "left").select(
+        "id", "header", F.expr("concat(header, payload, X'0D0A0D0A')").alias("record")).union(
+        records.where(revisit).select("id", "header", F.expr("concat(header, X'0D0A0D0A')").alias("record")))
 
 
 def rebuild(spark: SparkSession, path: str) -> DataFrame:
@@ -83,9 +99,4 @@ def rebuild(spark: SparkSession, path: str) -> DataFrame:
     The type is read from the field that every header starts with, so no address can pass for it.
     A response whose stored payload doesn't match its digest is damaged: its record is NULL.
     """
-    records = spark.read.parquet(f"{path}/records")
-    payloads = spark.read.parquet(f"{path}/payloads")
-    body = ("CASE WHEN string(header) LIKE 'WARC/1.1\\r\\nWARC-Type: revisit\\r\\n%' THEN X'' "
-            "WHEN sha2(payload, 256) = digest THEN payload END")
-    return records.join(payloads, "digest").select(
-        "id", F.expr(f"concat(header, {body}, X'0D0A0D0A')").alias("record"))
+    return _rebuilt(spark, path).select("id", "record")

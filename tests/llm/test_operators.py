@@ -21,7 +21,7 @@ from riskloom.llm.scratch import Scratch
 from riskloom.llm.secrets import masked, with_secrets
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.topk import top_k
-from riskloom.llm.warc import rebuild, write_archive
+from riskloom.llm.warc import read_records, rebuild, write_archive
 from riskloom.llm.words import mix
 
 
@@ -247,6 +247,19 @@ def test_an_address_cannot_pass_for_a_record_type(spark, tmp_path):
     assert {r["id"]: r["record"] is None for r in rebuild(spark, path).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_facts_are_read_from_the_rebuilt_records(spark, tmp_path):
+    """One made-up header announces more bytes than follow it, so its payload isn't whole."""
+    path, body = str(tmp_path / "archive"), "<p>text</p>" * 20
+    pages = [(1, None, body), (2, None, body), (3, None, "short")]
+    write_archive(spark.createDataFrame(pages, "page_id bigint, url string, html string"), path)
+    cut = spark.read.parquet(f"{path}/records").selectExpr(
+        "id", "digest", "binary(replace(string(header), 'Length: 220', 'Length: 221')) AS header").collect()
+    assert {r["id"]: r["payload_bytes"] for r in read_records(spark, path).collect()} == {1: 220, 2: 220, 3: 5}
+    spark.createDataFrame(cut, "id bigint, digest string, header binary").write.mode("overwrite").parquet(
+        f"{path}/records")
+    assert {r["id"]: r["payload_bytes"] for r in read_records(spark, path).collect()} == {1: None, 2: None, 3: 5}
+
+
 def test_a_query_given_twice_gets_all_its_results_twice(spark):
     vectors = spark.createDataFrame([(i, [i, 1]) for i in range(10)], "vec_id bigint, vector array<bigint>")
     query = vectors.where("vec_id = 4")
