@@ -28,6 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each near-duplicate class, that of smallest id.
 
+    No two rows that are left reach the similarity, however large the groups of copies.
     Rows are told apart by a stored key, so ids may repeat or be NULL; a row with an id is preferred.
     """
     scratch = Scratch(spark, "near_duplicate_rows")

@@ -99,13 +99,8 @@ def test_similar_pairs_share_a_class(spark, every_pair):
     assert len(set(classes.values())) >= 60
 
 
-def test_no_pair_at_the_threshold_is_missed(spark):
-    """Two thousand pairs of texts with a similarity of exactly 0.8; a few of them share no band."""
-    docs = []
-    for pair in range(2000):
-        words = [f"own{pair}x{i}" for i in range(94)]
-        docs += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:84] + [f"edit{i}x{pair}" for i in range(10)]))]
-    classes = near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()
+def test_no_pair_at_the_threshold_is_missed(threshold_pairs):
+    classes = near_duplicates(threshold_pairs).collect()
     assert {r["id"]: r["class_id"] for r in classes} == {i: i - i % 2 for i in range(4000)}
 
 
