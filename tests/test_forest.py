@@ -62,3 +62,15 @@ def test_same_seed_same_scores_under_any_partitioning(spark):
     b = _scores(spark, z, 5)
     assert a.keys() == b.keys()
     assert all(a[k][0] == pytest.approx(b[k][0], abs=1e-12) for k in a)
+
+
+def test_trees_want_the_rows_that_hashes_of_row_and_tree_choose(spark):
+    z = _z_frame(spark, n=2000)
+    hashes = ", ".join(f"xxhash64(42, dataset_id, cik, seq, {tree}) / {2.0 ** 64!r}D + 0.5D" for tree in range(200))
+    rows = fo.sample_candidates(z).selectExpr("first_tree", "row_hash", f"array({hashes}) AS even").toPandas()
+    share = fo.CANDIDATES * fo.MAX_SAMPLES / 2000
+    wanted = fo.wanted_rows(rows.first_tree.to_numpy(), rows.row_hash.to_numpy().view(np.uint64), share, 200)
+    even = np.stack(rows.even)
+    for tree, own in enumerate(wanted):
+        later = (rows.first_tree < tree) & (even[:, tree] < share)
+        assert list(own) == list(np.flatnonzero(later | (rows.first_tree == tree)))
