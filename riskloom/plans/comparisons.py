@@ -58,18 +58,27 @@ def restatement_impact(spark: SparkSession, base: str) -> DataFrame:
     the dataset's name keeps them apart, so each has its own histories and medians.
     """
     versions = statement_versions(tables.statement_rows(spark, base))
-    views = versions.select("cik", "ddate", F.explode(F.array(*[
+    views = versions.select("cik", "ddate", "restated", F.explode(F.array(*[
         F.struct(F.concat(F.lit(mark), "dataset_id").alias("dataset_id"), F.col(version).alias("row"))
         for mark, version in (("o", "first"), ("c", "last"))])).alias("v"))
-    scores = RiskPipeline(views.select("v.dataset_id", "cik", "ddate", "v.row.*")).rule_scores.withColumns({
-        "view": F.substring("dataset_id", 1, 1), "dataset_id": F.expr("substring(dataset_id, 2)")})
+    # A company has one row for each period here.  Its history can be gathered before anything else, and
+    # neither load times nor names are needed to order it.
+    p = RiskPipeline(views.select("v.dataset_id", "cik", "ddate", *[f"v.row.{a}" for a in AMOUNTS], "restated")
+                     .repartition(*COMPANY).withColumns({"name": F.lit(None).cast("string"),
+                                                         "loaded_at": F.lit(None).cast("timestamp_ntz")}))
+
+    def unmarked(table: DataFrame) -> DataFrame:
+        return table.withColumns({
+            "view": F.substring("dataset_id", 1, 1), "dataset_id": F.expr("substring(dataset_id, 2)")})
+
+    scores = unmarked(p.rule_scores)
 
     def scored(view: str, prefix: str) -> DataFrame:
         return scores.where(F.col("view") == view).select(*COMPANY, *[
             F.col(c).alias(f"{prefix}_{name}") for c, name in (
                 ("risk_score", "score"), ("risk_level", "level"), ("drivers", "drivers"))])
 
-    restated = versions.where("restated").groupBy(*COMPANY).agg(F.count("*").alias("restated_periods"))
+    restated = unmarked(p.features.where("restated")).where("view = 'c'").groupBy(*COMPANY).agg(F.count("*").alias("restated_periods"))
     return restated.join(scored("o", "original"), list(COMPANY)).join(
         scored("c", "current"), list(COMPANY)).withColumn(
         "score_change", F.col("current_score") - F.col("original_score"))

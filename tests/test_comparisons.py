@@ -63,6 +63,13 @@ def test_restated_figures_change_the_score(spark, tmp_path):
     assert (one["current_score"], one["current_level"], one["score_change"]) == (55, "Medium", 40)
 
 
+def test_restated_periods_are_counted_without_reading_the_statements_again(spark, tmp_path):
+    statement_frame(spark, _restated_rows()).write.parquet(table_path(str(tmp_path), "statement_rows"))
+    found = restatement_impact(spark, str(tmp_path))
+    assert found.count() == 2
+    assert not [file for file in found.inputFiles() if "statement_rows" in file]
+
+
 def test_versions_follow_the_order_of_loading(spark):
     rows = [dict(cik=1, ddate="2022-12-31", revenue=r) for r in (5.0, math.nan, 3.0)]
     version = statement_versions(statement_frame(spark, rows)).first()
