@@ -76,3 +76,8 @@ def test_slices_of_a_long_history_equal_the_whole(spark, lookback, ffill):
     for key, row in expected.items():
         for c in COLUMNS:
             assert _same(row[c], got[key][c]), (key, c, row[c], got[key][c])
+
+
+def test_histories_without_large_copy_groups_are_sorted_once(spark, capsys):
+    feature_table(statement_frame(spark, _rows())).explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1

@@ -45,3 +45,11 @@ def test_approximate_quantiles_have_a_close_rank(long, groups):
                 np.sort(values), got[g][name], "right") - 1
             wanted = q * (len(values) - 1)
             assert low - max(0.5, 0.01 * len(values)) <= wanted <= high + max(0.5, 0.01 * len(values)), (g, name)
+
+
+def test_the_sketches_of_an_unpivoted_table_are_computed_once(spark, capsys):
+    wide = spark.createDataFrame([("a", 1.0, 2.0), ("a", 3.0, 5.0)], "g string, x double, y double")
+    found = exact_quantiles(wide.unpivot(["g"], ["x", "y"], "feature", "value"), ["g", "feature"], {"middle": 0.5})
+    found.explain()
+    assert "InMemoryTableScan" in capsys.readouterr().out
+    assert {(r.feature, r.middle) for r in found.collect()} == {("x", 2.0), ("y", 3.5)}
