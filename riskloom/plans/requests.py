@@ -65,8 +65,10 @@ def assess_requests(spark: SparkSession, base: str) -> DataFrame:
 
     named = runs.where("cik IS NOT NULL").select("dataset_id", "cik")
     whole = runs.where("cik IS NULL").select("dataset_id")
-    verdicts = p.verdicts.join(whole, "dataset_id", "left_semi").select("dataset_id", "cik", *RESULTS).unionByName(
-        p.verdicts_for(named).select("dataset_id", "cik", *RESULTS))
+    # Stored, since they are read twice: for the records, and to tell which datasets have none.
+    verdicts = write_table(p.verdicts.join(whole, "dataset_id", "left_semi").select(
+        "dataset_id", "cik", *RESULTS).unionByName(p.verdicts_for(named).select("dataset_id", "cik", *RESULTS)),
+        fresh_path(spark, "request_verdicts"))
     found = runs.where("status = 'success'").withColumnRenamed("cik", "wanted").join(verdicts, "dataset_id")
     missing = runs.join(found.select("dataset_id").distinct(), "dataset_id", "left_anti").where(
         "status = 'failed' OR cik IS NOT NULL")

@@ -3,8 +3,10 @@
 import pytest
 
 from riskloom.operators.statements import feature_table
+from riskloom.plans import requests
 from riskloom.plans.requests import assess_requests, request_settings
 from riskloom.sources import tables
+from riskloom.sources.sinks import write_table
 from tests.conftest import statement_frame
 
 
@@ -66,3 +68,21 @@ def test_runs_with_their_own_settings(spark, tmp_path):
     assert (found["lost"]["status"], found["lost"]["error"]) == ("error", "No rows found for CIK 9")
     assert found["broken"]["error"].startswith("Missing columns: ['ddate', 'revenue'")
     assert found["broken"]["risk_score"] is None and found["broken"]["cik"] == 1
+
+
+def test_statements_are_not_scored_again_for_the_records(spark, tmp_path, monkeypatch, capsys):
+    def explained(df, path):
+        df.explain()
+        scored.append("FlatMapCoGroups" in capsys.readouterr().out)
+        return write_table(df, path)
+
+    scored = []
+    monkeypatch.setattr(requests, "write_table", explained)
+    statement_frame(spark, history("named", 8, [10.0, 20.0, 40.0])).write.parquet(
+        tables.table_path(str(tmp_path), "statement_rows"))
+    spark.createDataFrame([], "dataset_id string, line_no bigint, text string").write.parquet(
+        tables.table_path(str(tmp_path), "upload_lines"))
+    spark.createDataFrame([("named", "panel", "CIK 8")], "dataset_id string, kind string, request string").write.parquet(
+        tables.table_path(str(tmp_path), "datasets"))
+    assert [r["cik"] for r in assess_requests(spark, str(tmp_path)).collect()] == [8]
+    assert scored.count(True) == 1 and not scored[-1]
