@@ -56,7 +56,7 @@ class AnomalyModel:
 
 
 def fitted_model(pipeline: RiskPipeline) -> AnomalyModel:
-    return AnomalyModel(pipeline.forest, pipeline.moments, pipeline.offsets)
+    return AnomalyModel(pipeline.forests, pipeline.moments, pipeline.offsets)
 
 
 def flagged_shares(rows: DataFrame, cutoff: dt.datetime, model_path: str) -> DataFrame:

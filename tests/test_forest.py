@@ -74,3 +74,16 @@ def test_trees_want_the_rows_that_hashes_of_row_and_tree_choose(spark):
     for tree, own in enumerate(wanted):
         later = (rows.first_tree < tree) & (even[:, tree] < share)
         assert list(own) == list(np.flatnonzero(later | (rows.first_tree == tree)))
+
+
+def test_the_trees_of_a_dataset_travel_as_one_small_row(spark):
+    fitted = fo.fit_forest(_z_frame(spark, n=600)).toArrow()
+    assert fitted.num_rows == 1 and fitted.nbytes < 200 * 511 * 4
+    trees = fo.Trees.read(fitted)
+    rows = fo.tree_rows(spark.createDataFrame(fitted)).orderBy("tree_id").collect()
+    assert [r.tree_id for r in rows] == list(range(200)) and {r.sample_size for r in rows} == {256}
+    for name in ("split_feature", "threshold", "leaf_size"):
+        assert (np.array([r[name] for r in rows]) == getattr(trees, name)).all()
+    # Every sampled row ends in one leaf, and every split has two children.
+    assert (trees.leaf_size.sum(axis=1) == 256).all()
+    assert ((trees.split_feature >= 0).sum(axis=1) + 1 == (trees.split_feature == -1).sum(axis=1)).all()
