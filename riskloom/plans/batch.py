@@ -55,13 +55,17 @@ def dataset_outcomes(datasets: DataFrame, validation: DataFrame, rows: DataFrame
 
 def assessable_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """The statement rows of all panels and of the uploads that pass validation, and the outcome of
-    every dataset (see :func:`dataset_outcomes`)."""
+    every dataset (see :func:`dataset_outcomes`).
+
+    The uploads are read several times afterwards, so their lines are checked and parsed once and stored.
+    """
     lines = tables.upload_lines(spark, base)
-    validation = validate_uploads(lines)
+    validation = write_table(validate_uploads(lines), fresh_path(spark, "upload_validation"))
     passed = validation.where(F.col("status") == "success").select("dataset_id")
-    uploaded = (ingest(lines).join(passed, "dataset_id", "left_semi")
-                             .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
-    rows = tables.statement_rows(spark, base).unionByName(uploaded.drop("line_no"))
+    uploaded = write_table(ingest(lines).join(passed, "dataset_id", "left_semi").drop("line_no"),
+                           fresh_path(spark, "valid_uploads"))
+    rows = tables.statement_rows(spark, base).unionByName(
+        uploaded.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")))
     return rows, dataset_outcomes(tables.datasets(spark, base), validation, rows)
 
 

@@ -6,7 +6,7 @@ import shutil
 
 import pandas as pd
 
-from riskloom.plans.batch import DECISIONS, assess_datasets, subtotals
+from riskloom.plans.batch import DECISIONS, assess_datasets, assessable_rows, subtotals
 from riskloom.session import fresh_path
 from tests.compare import data_dir
 
@@ -82,3 +82,9 @@ def test_a_dataset_that_fails_on_a_rerun_leaves_nothing_behind(spark, data_root,
     assess_datasets(spark, str(tmp_path), batch_id="b", store=store)
     assessed = spark.read.parquet(f"{store}/assessments")
     assert assessed.count() > 0 and assessed.where(f"dataset_id = '{broken}'").isEmpty()
+
+
+def test_uploads_are_parsed_once(spark, data_root):
+    rows, outcomes = assessable_rows(spark, data_dir("sf0.001"))
+    for table in (rows, outcomes):
+        assert table.inputFiles() and not [f for f in table.inputFiles() if "upload_lines" in f]
