@@ -126,3 +126,9 @@ def test_tied_periods_resolve_the_same_under_any_partitioning(spark):
         f = feature_table(shuffled).where("is_latest").collect()[0]
         results.add((f.revenue, f.name, f.n))
     assert len(results) == 1
+
+
+def test_statements_are_shuffled_once(spark, capsys):
+    rows = [dict(cik=c, ddate=f"202{y}-12-31", revenue=10.0 * c + y) for c in range(5) for y in range(3)]
+    feature_table(statement_frame(spark, rows)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
